@@ -1,9 +1,13 @@
-"""Geohash as a closed-form column expression.
+"""Geohash as closed-form column arithmetic.
 
 Each axis is cut into 2^30 equal cells; the cell index of a value is the
 number of bisection steps that went right. The two 30-bit indexes are
 interleaved (longitude bit first) and read five bits at a time through the
 base-32 alphabet. Everything stays in JVM code; no Python runs per row.
+
+The expressions are meant to be applied in stages, each stage reading the
+previous stage's columns (see :func:`contrail.operators.enrich.add_geohash`);
+nesting them in one expression would repeat the inner work many times.
 """
 
 from __future__ import annotations
@@ -18,57 +22,45 @@ BITS_PER_AXIS = 30
 MAX_PRECISION = 12
 _CELLS = 1 << BITS_PER_AXIS
 
-# Masks that spread the low 32 bits of a number onto the even bit positions.
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _cell(v: Column, half_range: float) -> Column:
+def valid_point(lat: str | Column, lon: str | Column) -> Column:
+    """True for a point within +-90 / +-180; false for null, NaN or out of range."""
+    return F.coalesce(_col(lat).between(-90.0, 90.0) & _col(lon).between(-180.0, 180.0), F.lit(False))
+
+
+def axis_cell(v: str | Column, half_range: float) -> Column:
     """Index of the bisection cell holding ``v`` on an axis of [-h, h].
 
     ``floor((v + h) / w)`` can round up across a cell edge, so a value found
     below its cell's lower edge moves down one cell; the edge itself is an
     exact double because w = 2h / 2^30 is a short binary fraction.
     """
+    v = _col(v)
     width = 2.0 * half_range / _CELLS
     q = F.least(F.floor((v + F.lit(half_range)) / F.lit(width)), F.lit(_CELLS - 1))
-    return F.when(v < q * F.lit(width) - F.lit(half_range), q - 1).otherwise(q)
+    return F.when(v < q * F.lit(width) - F.lit(half_range), q - 1).otherwise(q).cast("long")
 
 
-def _spread(x: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        x = F.shiftleft(x, shift).bitwiseOR(x).bitwiseAND(F.lit(mask))
-    return x
+def interleave(lon_cell: str | Column, lat_cell: str | Column) -> Column:
+    """The 60 geohash bits: longitude and latitude bits alternating, longitude first."""
+    lon_cell, lat_cell = _col(lon_cell), _col(lat_cell)
+    bits = F.lit(0).cast("long")
+    for i in range(BITS_PER_AXIS):
+        bits = (bits
+                .bitwiseOR(F.shiftleft(F.shiftright(lon_cell, i).bitwiseAND(F.lit(1)), 2 * i + 1))
+                .bitwiseOR(F.shiftleft(F.shiftright(lat_cell, i).bitwiseAND(F.lit(1)), 2 * i)))
+    return bits
 
 
-def geohash_bits(lat: str | Column, lon: str | Column) -> Column:
-    """The 60 interleaved geohash bits as a long (null for invalid points)."""
-    lat, lon = _col(lat), _col(lon)
-    valid = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    lon_cell = _cell(lon, 180.0).cast("long")
-    lat_cell = _cell(lat, 90.0).cast("long")
-    bits = F.shiftleft(_spread(lon_cell), 1).bitwiseOR(_spread(lat_cell))
-    return F.when(valid, bits)
-
-
-def geohash(lat: str | Column, lon: str | Column, precision: int = MAX_PRECISION) -> Column:
-    """Base-32 geohash of (lat, lon) with ``precision`` characters (1..12).
-
-    Null when either coordinate is null, NaN or outside +-90 / +-180.
-    A shorter geohash of a point is always a prefix of a longer one.
-    """
+def bits_to_text(bits: str | Column, precision: int = MAX_PRECISION) -> Column:
+    """The first ``precision`` base-32 characters of 60 interleaved bits."""
     if not 1 <= precision <= MAX_PRECISION:
         raise ValueError(f"precision must be between 1 and {MAX_PRECISION}")
-    bits = geohash_bits(lat, lon)
+    bits = _col(bits)
     top = 5 * MAX_PRECISION - 5
     chars = [
         F.substring(F.lit(GEOHASH_ALPHABET),

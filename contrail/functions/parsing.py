@@ -45,7 +45,7 @@ def field(fields: str | Column, i: int) -> Column:
 def parse_date(text: str | Column) -> Column:
     """A yyyy/M/d date; anything else, or an impossible day, gives null."""
     c = _col(text)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy/M/d")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy/M/d"))
 
 
 def parse_int(text: str | Column, trim: bool = True) -> Column:

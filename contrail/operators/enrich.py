@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.geo import MAX_PRECISION, geohash
+from contrail.functions.geo import MAX_PRECISION, axis_cell, bits_to_text, interleave, valid_point
 from contrail.functions.text import pad_right, pair
 
 
@@ -32,5 +32,16 @@ def pad_column(df: DataFrame, column: str, width: int = 10, name: str | None = N
 
 def add_geohash(df: DataFrame, lat: str = "latitude", lon: str = "longitude",
                 precision: int = MAX_PRECISION, name: str = "geohash") -> DataFrame:
-    """Append the base-32 geohash of (lat, lon); null for invalid points."""
-    return df.withColumn(name, geohash(lat, lon, precision))
+    """Append the base-32 geohash of (lat, lon); null for invalid points.
+
+    Computed in three projections (cells, bits, text), each reading the
+    previous one's columns, so every stage's work is done once per row.
+    """
+    cols = df.columns
+    cells = df.withColumns({
+        "__gh_ok": valid_point(lat, lon),
+        "__gh_x": F.when(valid_point(lat, lon), axis_cell(lon, 180.0)),
+        "__gh_y": F.when(valid_point(lat, lon), axis_cell(lat, 90.0)),
+    })
+    bits = cells.withColumn("__gh_bits", F.when(F.col("__gh_ok"), interleave("__gh_x", "__gh_y")))
+    return bits.select(*[F.col(c) for c in cols], bits_to_text("__gh_bits", precision).alias(name))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.geo import geohash
 from contrail.functions.text import airport_day_key, day_label, flight_key_text, pad_right, pair
 from contrail.operators import aggregate, dedup, enrich, joins, sequence
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_JOIN_KEY, FLIGHT_KEY, WEATHER_COLUMNS, WEATHER_JOIN_KEY, WEATHER_KEY
@@ -70,7 +69,7 @@ def flights_per_airport_pair_day(spark: SparkSession, data_dir: str) -> DataFram
 def flights_per_geohash_cell(spark: SparkSession, data_dir: str, precision: int = 5) -> DataFrame:
     """Distinct flights per geohash cell (5 characters by default)."""
     distinct = dedup.distinct_rows(_flights(spark, data_dir))
-    cells = distinct.select(geohash("latitude", "longitude", precision).alias("cell"))
+    cells = enrich.add_geohash(distinct.select("latitude", "longitude"), precision=precision, name="cell")
     return aggregate.count_per_key(cells, ["cell"], "n_flights")
 
 
