@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import airport_day_key, day_label, flight_key_text, pad_right, pair
-from contrail.operators import aggregate, dedup, enrich, joins, sequence
+from contrail.operators import aggregate, dedup, enrich, graph, joins, sample, sequence
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_JOIN_KEY, FLIGHT_KEY, WEATHER_COLUMNS, WEATHER_JOIN_KEY, WEATHER_KEY
+from contrail.session import scratch_path
 from contrail.sources import tables
 
 
@@ -203,3 +204,69 @@ def enriched_flight_records(flights: DataFrame) -> DataFrame:
 def write_enriched_flight_records(spark: SparkSession, data_dir: str, output_path: str) -> None:
     """Write the enriched flight table as Parquet into a new folder."""
     enriched_flight_records(tables.flight_records(spark, data_dir)).write.mode("errorifexists").parquet(output_path)
+
+
+def enrich_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flight table (one row per key), written as Parquet and read back."""
+    out = scratch_path(spark, "enrich_flight_records")
+    write_enriched_flight_records(spark, data_dir, out)
+    return spark.read.parquet(out)
+
+
+# --- approximate aggregates and sampling -----------------------------------------
+
+def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str,
+                                   relative_error: float = 0.001) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of arrival delay per airline."""
+    return aggregate.approx_quantiles_per_key(_flights(spark, data_dir), ["airline"], "arrival_delay",
+                                              [0.5, 0.9, 0.99], ["p50", "p90", "p99"], relative_error)
+
+
+def approx_median_date_per_airline(spark: SparkSession, data_dir: str,
+                                   relative_error: float = 0.001) -> DataFrame:
+    """Approximate middle flight date per airline in one pass."""
+    return aggregate.approx_quantiles_per_key(_flights(spark, data_dir), ["airline"], "flight_date",
+                                              [0.5], ["median_approx"], relative_error)
+
+
+def approx_distinct_flights_per_airline(spark: SparkSession, data_dir: str,
+                                        relative_sd: float = 0.01) -> DataFrame:
+    """Row count and an estimate of distinct flight rows per airline."""
+    f = _flights(spark, data_dir)
+    return aggregate.approx_distinct_per_key(f, ["airline"], F.struct(*FLIGHT_COLUMNS), relative_sd)
+
+
+def approx_top_arrival_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest arrival airports with their flight counts."""
+    return aggregate.top_counts(tables.flight_records(spark, data_dir), "arrival_airport", k, "est_count")
+
+
+def sample_flights_per_airline(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                               seed: int = 20160101) -> DataFrame:
+    """A repeatable 1% sample of distinct flights, at least one per airline."""
+    distinct = dedup.distinct_rows(_flights(spark, data_dir))
+    return sample.stratified_sample(distinct, ["airline"], fraction, seed)
+
+
+# --- airport network -----------------------------------------------------------
+
+def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport with the smallest airport code of its connected network."""
+    f = tables.flight_records(spark, data_dir).select("departure_airport", "arrival_airport")
+    comps = graph.connected_components(graph.airport_vertices(f), graph.directed_edges(f))
+    return comps.select(F.col("id").alias("airport"), F.col("label").alias("component"))
+
+
+def hops_from_hub(spark: SparkSession, data_dir: str, list_name: str = "arrival_priority") -> DataFrame:
+    """Fewest flight legs from the first airport of a priority list to each airport."""
+    f = tables.flight_records(spark, data_dir).select("departure_airport", "arrival_airport")
+    source = _key_list(spark, data_dir, list_name).select(F.get("keys", 0).alias("id"))
+    hops = graph.bfs_hops(graph.directed_edges(f), source)
+    return hops.select(F.col("id").alias("airport"), F.col("hops").cast("int").alias("hops"))
+
+
+def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of airports in the flight network weighted by flight count."""
+    f = tables.flight_records(spark, data_dir).select("departure_airport", "arrival_airport")
+    ranks = graph.pagerank(graph.airport_vertices(f), graph.directed_edges(f, weight="w"), "w")
+    return ranks.select(F.col("id").alias("airport"), "rank")
