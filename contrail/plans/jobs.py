@@ -86,15 +86,15 @@ def median_date_lines(lines: DataFrame) -> DataFrame:
     return med.select(F.concat(_text(F.col("airline")), F.lit(" : "), mid).alias("value"))
 
 
-def enrich_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with the airport pair merged, path order padded and a geohash appended.
+def enrich_text(distinct: DataFrame) -> DataFrame:
+    """Enrich a frame of line texts (column ``text``) into output lines (column ``value``).
 
     A line without an ASCII digit is a header: its airport fields merge and
     the geohash column name is appended. Data lines keep fields 0-18 (surplus
-    dropped) and print missing fields as empty text.
+    dropped), merge the airports, pad the path order and append the geohash;
+    missing fields print as empty text.
     """
-    norm = normalize_lines(lines).where(~is_empty("text"))
-    distinct = norm.select("text").distinct().withColumn("__f", F.split("text", ",", -1))
+    distinct = distinct.select("text").withColumn("__f", F.split("text", ",", -1))
     f = F.col("__f")
     get = lambda i: field(f, i)
     with_point = distinct.withColumns({"__lat": parse_double(get(16)), "__lon": parse_double(get(15))})
@@ -110,6 +110,12 @@ def enrich_lines(lines: DataFrame) -> DataFrame:
     return hashed.select(F.when(is_data, data).otherwise(header).alias("value"))
 
 
+def enrich_lines(lines: DataFrame) -> DataFrame:
+    """Distinct non-empty lines, enriched (see :func:`enrich_text`)."""
+    norm = normalize_lines(lines).where(~is_empty("text"))
+    return enrich_text(norm.select("text").distinct())
+
+
 def join_weather_lines(flight_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
     """'{airport}-{date}\\t{flight line}\\t{weather line}' for every matching pair."""
     fl = parse.flight_data_lines(flight_lines).select(
