@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import airport_day_key, day_label, flight_key_text, pad_right, pair
-from contrail.operators import aggregate, dedup, enrich, graph, joins, sample, sequence
+from pyspark.ml.functions import vector_to_array
+
+from contrail.operators import aggregate, dedup, enrich, graph, joins, models, sample, sequence
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_JOIN_KEY, FLIGHT_KEY, WEATHER_COLUMNS, WEATHER_JOIN_KEY, WEATHER_KEY
 from contrail.session import scratch_path
 from contrail.sources import tables
@@ -270,3 +272,42 @@ def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     f = tables.flight_records(spark, data_dir).select("departure_airport", "arrival_airport")
     ranks = graph.pagerank(graph.airport_vertices(f), graph.directed_edges(f, weight="w"), "w")
     return ranks.select(F.col("id").alias("airport"), "rank")
+
+
+# --- learned models ----------------------------------------------------------
+
+def _features_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = models.flight_features(_flights(spark, data_dir), _weather(spark, data_dir))
+    return feats.withColumn("split", models.holdout_split(FLIGHT_KEY + ["airline", "arrival_airport"]))
+
+
+def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted arrival delay per flight from a model trained on the 'train' split.
+
+    Returns every flight with its key, recorded delay, prediction and split,
+    so held-out accuracy can be measured on the 'test' rows.
+    """
+    feats = _features_with_split(spark, data_dir).persist()
+    model = models.fit_delay_regressor(feats.where(F.col("split") == "train"))
+    scored = models.score(model, feats)
+    return scored.select(*FLIGHT_KEY, "airline", "arrival_airport", "arrival_delay",
+                         F.col("prediction").alias("predicted_delay"), "split")
+
+
+def delayed_flight_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each flight arrives 15 or more minutes late, from a model trained on 'train'."""
+    feats = _features_with_split(spark, data_dir).persist()
+    model = models.fit_delay_classifier(feats.where(F.col("split") == "train"))
+    scored = models.score(model, feats)
+    return scored.select(*FLIGHT_KEY, "airline", "arrival_airport", "arrival_delay",
+                         (F.col("arrival_delay") >= models.DELAY_THRESHOLD).alias("delayed"),
+                         F.get(vector_to_array("probability"), 1).alias("p_delayed"),
+                         (F.col("prediction") == 1.0).alias("predicted_delayed"), "split")
+
+
+def airport_location_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Departure airports grouped into ``k`` regional clusters by their coordinates."""
+    points = models.departure_points(tables.flight_records(spark, data_dir))
+    clustered = models.cluster_points(points, k)
+    return clustered.select(F.col("departure_airport").alias("airport"), "latitude", "longitude",
+                            "n_departures", F.col("cluster").cast("int").alias("cluster"))
