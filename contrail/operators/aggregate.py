@@ -59,8 +59,8 @@ def median_per_key(df: DataFrame, keys: Sequence[str], value: str,
     ranked = counted.select(*keys, value,
                             F.sum("__c").over(running).alias("__cum"),
                             F.sum("__c").over(by_key).alias("__n"))
-    lo_pos = F.floor((F.col("__n") + 1) / 2)
-    hi_pos = F.floor(F.col("__n") / 2) + 1
+    lo_pos = F.expr("(__n + 1) div 2")
+    hi_pos = F.expr("__n div 2 + 1")
     return ranked.groupBy(*keys).agg(
         F.first("__n").alias(count_name),
         F.min(F.when(F.col("__cum") >= lo_pos, F.col(value))).alias(lo),
