@@ -10,6 +10,8 @@ re-applying a batch or resuming after a stop leaves the result unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +21,36 @@ from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from contrail.session import scratch_path
 from contrail.sources import storage, tables
 
-PERIODS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+PERIODS = ("day", "month", "year")
+
 
+def _next_start(start: dt.datetime, period: str) -> dt.datetime:
+    if period == "day":
+        return start + dt.timedelta(days=1)
+    if period == "month":
+        return start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+    return start.replace(year=start.year + 1)
 
-def with_batch(lines: DataFrame, period: str) -> DataFrame:
-    """Add ``batch``: the received period of each line, as sortable text."""
-    return lines.withColumn("batch", F.date_format("received_at", PERIODS[period]))
 
+def batches_of(lines: DataFrame, period: str) -> list[tuple[str, DataFrame]]:
+    """Cut landed lines into (batch id, lines) by received period, oldest first.
 
-def batch_ids(lines: DataFrame) -> list[str]:
-    """The distinct batch ids in order (one small value per period)."""
-    return [r[0] for r in lines.select("batch").distinct().orderBy("batch").collect()]
+    Each batch is selected by a ``received_at`` range, which reaches the
+    Parquet scan as a pushed filter, so row groups of other periods are
+    skipped. Only the list of period starts (one value per period) is
+    read back to the driver.
+    """
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}")
+    starts = [r[0] for r in lines.select(F.date_trunc(period, "received_at").cast("timestamp_ntz").alias("b"))
+              .where(F.col("b").isNotNull()).distinct().orderBy("b").collect()]
+    out = []
+    for start in starts:
+        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(_next_start(start, period).isoformat(sep=" ")).cast("timestamp_ntz")
+        batch_id = "b" + start.strftime("%Y%m%d")
+        out.append((batch_id, lines.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))))
+    return out
 
 
 # --- distinct-line counts per airline and day -----------------------------------
@@ -46,14 +67,13 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
     ``counts/v=<id>`` the whole count table after it. A line already seen in
     an earlier batch adds nothing. Returns the latest count table.
     """
-    data = with_batch(parse.flight_data_lines(lines), period)
     latest = None
-    for b in batch_ids(data):
+    for b, batch_lines in batches_of(lines, period):
         counts_path = f"{state_dir}/counts/v={b}"
         if storage.committed(spark, counts_path):
             latest = counts_path
             continue
-        batch = _keyed_distinct_lines(data.where(F.col("batch") == F.lit(b)))
+        batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines))
         seen_root = f"{state_dir}/seen"
         if latest is not None and storage.exists(spark, seen_root):
             seen = spark.read.parquet(seen_root).where(F.col("batch") < F.lit(b)).select("text")
@@ -94,15 +114,14 @@ def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str,
     Each version holds one row per (flight_date, airline_code, route): the
     row of the latest line seen so far. Returns the latest version.
     """
-    judged = with_batch(parse.judge_flight_lines(lines), period)
-    valid = judged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER, "batch")
     latest = None
-    for b in batch_ids(valid):
+    for b, batch_lines in batches_of(lines, period):
         path = f"{state_dir}/flights/v={b}"
         if storage.committed(spark, path):
             latest = path
             continue
-        rows = valid.where(F.col("batch") == F.lit(b)).drop("batch")
+        judged = parse.judge_flight_lines(batch_lines)
+        rows = judged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
         if latest is not None:
             rows = rows.union(spark.read.parquet(latest).select(*rows.columns))
         _latest_per_key(rows).write.mode("overwrite").parquet(path)
