@@ -152,3 +152,11 @@ def approx_distinct_lines_per_airline(spark: SparkSession, data_dir: str,
     return data.groupBy(field("fields", 1).alias("airline")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct("text", relative_sd).alias("est_distinct"))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid flight data lines per reason and landing month, with the files holding them."""
+    judged = parse.judge_flight_lines(_flight_lines(spark, data_dir)).where(F.col("reason").isNotNull())
+    month = F.date_trunc("month", "received_at").cast("date").alias("received_month")
+    return judged.groupBy("reason", month).agg(F.count(F.lit(1)).alias("n_lines"),
+                                               F.count_distinct("file_name").alias("n_files"))

@@ -311,3 +311,49 @@ def airport_location_clusters(spark: SparkSession, data_dir: str, k: int = 8) ->
     clustered = models.cluster_points(points, k)
     return clustered.select(F.col("departure_airport").alias("airport"), "latitude", "longitude",
                             "n_departures", F.col("cluster").cast("int").alias("cluster"))
+
+
+# --- punctuality reports ---------------------------------------------------------
+
+ON_TIME_MINUTES = 15
+
+
+def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per route and month over distinct flights.
+
+    Per (route, month of flight date): flights, flights with a recorded
+    arrival delay, their mean delay, the share under 15 minutes late, and
+    the worst delay.
+    """
+    distinct = dedup.distinct_rows(_flights(spark, data_dir))
+    month = F.date_trunc("month", "flight_date").cast("date").alias("month")
+    d = F.col("arrival_delay")
+    return distinct.groupBy("route", month).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count(d).alias("n_with_delay"),
+        F.avg(d).alias("mean_arrival_delay"),
+        F.try_divide(F.sum(F.when(d < ON_TIME_MINUTES, 1).otherwise(0)), F.count(d)).alias("on_time_share"),
+        F.max(d).alias("max_arrival_delay"))
+
+
+SNOW_BANDS = [(0.0, "none"), (5.0, "light")]
+
+
+def weather_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay by the day's deepest snow at the arrival airport.
+
+    Weather is reduced to one row per (airport, date) before the join, so
+    every flight is counted once. Bands: 'none' (0), 'light' (up to 5),
+    'heavy' (over 5) and 'unknown' (no reading).
+    """
+    flights = _flights(spark, data_dir).where(F.col("arrival_delay").isNotNull())
+    snow = models.weather_by_day(_weather(spark, data_dir)).select("airport", "weather_date", "snow")
+    joined = flights.join(snow, (flights["arrival_airport"] == snow["airport"])
+                          & (flights["flight_date"] == snow["weather_date"]), "left")
+    s = F.col("snow")
+    band = (F.when(s.isNull(), "unknown").when(s <= SNOW_BANDS[0][0], SNOW_BANDS[0][1])
+            .when(s <= SNOW_BANDS[1][0], SNOW_BANDS[1][1]).otherwise("heavy"))
+    d = F.col("arrival_delay")
+    return joined.groupBy(band.alias("snow_band")).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg(d).alias("mean_arrival_delay"),
+        (F.sum(F.when(d >= ON_TIME_MINUTES, 1).otherwise(0)) / F.count(F.lit(1))).alias("delayed_share"))

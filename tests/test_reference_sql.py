@@ -17,12 +17,13 @@ CASES = [
         "flights_without_weather", "weather_without_flights", "join_pairs_per_airport",
         "order_by_key_list", "sum_per_key", "balanced_split_per_key", "merge_airports", "pad_path_order",
         "pad_path_order_as_written", "add_geohash", "add_geohash_as_written", "composite_keys",
-        "enrich_flight_records", "airport_components", "hops_from_hub",
+        "enrich_flight_records", "airport_components", "hops_from_hub", "route_delay_summary",
+        "weather_delay_effect",
     ]
 ] + [
     (file_queries, n) for n in [
         "parse_flight_lines", "parse_weather_lines", "ingest_flight_files", "ingest_weather_files",
-        "file_audit", "late_line_report", "duplicate_line_report",
+        "file_audit", "late_line_report", "duplicate_line_report", "quarantine_summary",
     ]
 ] + [
     (jobs, n) for n in [
