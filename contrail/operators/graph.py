@@ -119,23 +119,24 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping:
                         F.lit(None).cast(v.schema["id"].dataType).alias("dst"), F.lit(1.0).alias("p")))
     spread = v.select(F.lit(True).alias("s_sink"), F.lit(None).cast(v.schema["id"].dataType).alias("src"),
                       F.lit(False).alias("d_sink"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"))
-    links = _cut(real.union(dangling).union(spread))
     nodes = _cut(v.select(F.lit(False).alias("sink"), "id")
                  .union(v.limit(1).select(F.lit(True).alias("sink"), F.lit(None).cast(v.schema["id"].dataType).alias("id"))))
-
+    # A zero-weight link from every vertex to itself keeps vertices without
+    # incoming links in each iteration's aggregate.
+    selves = nodes.select(F.col("sink").alias("s_sink"), F.col("id").alias("src"), F.col("sink").alias("d_sink"),
+                          F.col("id").alias("dst"), F.lit(0.0).alias("p"))
+    links = _cut(real.union(dangling).union(spread).union(selves))
     # The rank table has one row per vertex; ship it whole when that is small.
     small = n <= BROADCAST_ROW_LIMIT
 
     def step(x: DataFrame) -> DataFrame:
         x = F.broadcast(x) if small else x
         got = (links.join(x, (links["s_sink"] == x["sink"]) & links["src"].eqNullSafe(x["id"]))
-               .groupBy(F.col("d_sink").alias("c_sink"), F.col("dst").alias("c_id"))
+               .groupBy(F.col("d_sink").alias("sink"), F.col("dst").alias("id"))
                .agg(F.sum(F.col("rank") * F.col("p")).alias("__c")))
-        got = F.broadcast(got) if small else got
-        joined = nodes.join(got, (nodes["sink"] == got["c_sink"]) & nodes["id"].eqNullSafe(got["c_id"]), "left")
-        c = F.coalesce(F.col("__c"), F.lit(0.0))
+        c = F.col("__c")
         rank = F.when(F.col("sink"), c).otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * c)
-        return joined.select("sink", "id", rank.alias("rank"))
+        return got.select("sink", "id", rank.alias("rank"))
 
     x = _cut(nodes.select("sink", "id", F.when(F.col("sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank")))
     done = 0

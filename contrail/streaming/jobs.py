@@ -27,8 +27,31 @@ def _event_time(c: str) -> Column:
     return F.col(c).cast("timestamp")
 
 
+# Stateful streams fix their number of state partitions from the session's
+# shuffle-partition setting when they first start; the jobs below accept an
+# explicit count, applied only while the query is being started (a running
+# query keeps its own copy of the session settings).
+_state_partitions: int | None = None
+
+
+def set_state_partitions(n: int | None) -> None:
+    """Number of state partitions for streams started from now on (None: the session's setting)."""
+    global _state_partitions
+    _state_partitions = n
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    if _state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(_state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
