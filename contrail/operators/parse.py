@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.parsing import field, parse_date, parse_double, parse_int
 from contrail.schemas import (
@@ -25,7 +26,6 @@ from contrail.schemas import (
     WEATHER_HEADER_LABEL,
 )
 from contrail.sources.lines import is_empty, is_header, normalize_lines
-from pyspark.sql import types as T
 
 # Reasons given to invalid lines, checked in this order.
 REASON_TOO_FEW_FIELDS = "too_few_fields"
@@ -68,18 +68,45 @@ def weather_data_lines(lines: DataFrame) -> DataFrame:
     return norm.where(~is_empty("text") & ~is_header(WEATHER_HEADER_FIELD, WEATHER_HEADER_LABEL))
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Typed flight columns for every data line, plus the line as ``raw``."""
+def _strict(data: DataFrame, reason: Column) -> DataFrame:
+    """Fail the job on the first invalid line.
+
+    The check is a filter, not a projected column, so it runs even when no
+    later step reads the parsed values.
+    """
+    failure = F.raise_error(F.concat(F.lit("invalid line ("), reason, F.lit("): "), F.col("text")))
+    return data.where(F.when(reason.isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
+
+
+def parse_flight_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed flight columns for every data line, plus the line as ``raw``.
+
+    Bad values become null; with ``strict`` an invalid line fails the job.
+    """
     data = flight_data_lines(lines)
+    if strict:
+        data = _strict(data, flight_invalid_reason())
     return data.select("file_name", "line_no", *flight_columns(), F.col("text").alias("raw"))
 
 
-def parse_weather_lines(lines: DataFrame) -> DataFrame:
-    """Typed weather columns for every data line, plus the line as ``raw``."""
+def parse_weather_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed weather columns for every data line, plus the line as ``raw``.
+
+    Five-field lines are accepted with wind null; with ``strict`` an invalid
+    line fails the job.
+    """
     data = weather_data_lines(lines)
+    if strict:
+        data = _strict(data, weather_invalid_reason())
     return data.select("file_name", "line_no", *weather_columns(), F.col("text").alias("raw"))
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line (carriage return dropped) as ``value`` with ``is_data``: it holds an ASCII digit."""
+    norm = normalize_lines(lines)
+    return norm.select(F.col("text").alias("value"), F.col("text").rlike("[0-9]").alias("is_data"))
+
+
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for failed, reason in reversed(checks):

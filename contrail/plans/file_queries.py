@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.parsing import field, parse_date
 from contrail.operators import parse
+from contrail.plans import jobs
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL, WEATHER_COLUMNS
 from contrail.session import scratch_path
 from contrail.sources import tables
@@ -31,6 +32,21 @@ def parse_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.parse_weather_lines(_weather_lines(spark, data_dir))
 
 
+def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight lines without empty lines and headers (field 1 is 'Airline')."""
+    return parse.flight_data_lines(_flight_lines(spark, data_dir)).select(F.col("text").alias("value"))
+
+
+def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight line marked as data (holds a digit) or header."""
+    return parse.classify_lines(_flight_lines(spark, data_dir))
+
+
+def rewrite_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight header, rewritten with the merged airport pair and the geohash column."""
+    return jobs.rewrite_headers(_flight_lines(spark, data_dir))
+
+
 # --- ingest -------------------------------------------------------------------
 
 INGEST_FLIGHT_COLUMNS = ["file_name", "line_no", "received_at", *FLIGHT_COLUMNS]

@@ -141,6 +141,12 @@ def order_by_key_list(spark: SparkSession, data_dir: str, list_name: str = "arri
     return ordered.select("arrival_airport", "key_rank")
 
 
+def project_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(airline, flight_date, 1) per flight: the keyed pairs the counting jobs group."""
+    f = tables.flight_records(spark, data_dir)
+    return f.select("airline", "flight_date", F.lit(1).alias("one"))
+
+
 def sum_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """64-bit total of each integer sequence, nulls as 0."""
     return aggregate.sum_per_key(tables.int_sequences(spark, data_dir), ["seq_id"], "value")

@@ -110,6 +110,12 @@ def enrich_text(distinct: DataFrame) -> DataFrame:
     return hashed.select(F.when(is_data, data).otherwise(header).alias("value"))
 
 
+def rewrite_headers(lines: DataFrame) -> DataFrame:
+    """The distinct header lines (no ASCII digit), rewritten as the enrichment job writes them."""
+    norm = normalize_lines(lines).where(~is_empty("text") & ~F.col("text").rlike("[0-9]"))
+    return enrich_text(norm.select("text").distinct())
+
+
 def enrich_lines(lines: DataFrame) -> DataFrame:
     """Distinct non-empty lines, enriched (see :func:`enrich_text`)."""
     norm = normalize_lines(lines).where(~is_empty("text"))

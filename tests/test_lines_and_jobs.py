@@ -152,3 +152,26 @@ def test_batch_merges_are_idempotent(spark, sample_lines):
     assert len(row) == 1 and row[0].arrival_delay == 31
     again = batches.merge_flight_upserts(spark, lines, state2, "day")
     assert sorted(map(str, merged.collect())) == sorted(map(str, again.collect()))
+
+
+def test_strict_parsing_fails_on_invalid_lines(spark):
+    good = landed(spark, [HEADER, flight("2006/3/14")])
+    assert parse.parse_flight_lines(good, strict=True).count() == 1
+    bad = landed(spark, [flight("2006/3/14"), flight("2006/3/14", lat="x")])
+    assert parse.parse_flight_lines(bad).count() == 2
+    with pytest.raises(Exception, match="invalid line"):
+        # Counting reads no parsed column; the check still runs because it is a filter.
+        parse.parse_flight_lines(bad, strict=True).count()
+    weather = landed(spark, ["2016/1/1,LVV,1015,21,0", "2016/1/1,LVV"])
+    with pytest.raises(Exception, match="invalid line"):
+        parse.parse_weather_lines(weather, strict=True).count()
+
+
+def test_classify_and_rewrite_header(spark, sample_lines):
+    lines = landed(spark, sample_lines + [HEADER])
+    kinds = {r.value: r.is_data for r in parse.classify_lines(lines).collect()}
+    assert kinds[HEADER] is False and kinds[flight("2006/3/14")] is True
+    assert [r.value for r in jobs.rewrite_headers(lines).collect()] == [
+        "Date,Airline,Airline_code,Arrival_airport-Departure_Airport,Arrival_state,Departure_State,"
+        "Departure_actual,Departure_delay,Arrival_actual,Arrival_delay,Arrival_schedule,Departure_schedule,"
+        "DC_Longitude,DC_Latitude,Longitude,Latitude,Route,Path_order,GEOHASH_LATITUDE_LONGTITUDE"]

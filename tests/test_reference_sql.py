@@ -18,12 +18,13 @@ CASES = [
         "order_by_key_list", "sum_per_key", "balanced_split_per_key", "merge_airports", "pad_path_order",
         "pad_path_order_as_written", "add_geohash", "add_geohash_as_written", "composite_keys",
         "enrich_flight_records", "airport_components", "hops_from_hub", "route_delay_summary",
-        "weather_delay_effect",
+        "weather_delay_effect", "project_key_value",
     ]
 ] + [
     (file_queries, n) for n in [
         "parse_flight_lines", "parse_weather_lines", "ingest_flight_files", "ingest_weather_files",
         "file_audit", "late_line_report", "duplicate_line_report", "quarantine_summary",
+        "drop_header_rows", "classify_lines", "rewrite_header",
     ]
 ] + [
     (jobs, n) for n in [
