@@ -69,14 +69,19 @@ def cogroup_summary(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 
     ``left_names`` and ``right_names`` name the (count, values) columns. Each
     side is reduced to one row per key first; a key with a null part cannot
-    match and so keeps a row of its own with the other side empty. Each
-    key's values are gathered in one row, so a single key's group must fit in
-    a task's memory.
+    match and so keeps a row of its own with the other side empty. Values
+    are counted per (key, value) before they are gathered, so a key's list
+    is built from its distinct values, however many rows the key holds.
     """
     def side(df: DataFrame, keys: Sequence[str], value: str, names: tuple[str, str]) -> DataFrame:
-        return df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, key_names, strict=True)]).agg(
-            F.count(F.lit(1)).alias(names[0]),
-            F.array_sort(F.collect_list(value)).alias(names[1]))
+        renamed = df.select(*[F.col(k).alias(n) for k, n in zip(keys, key_names, strict=True)],
+                            F.col(value).alias("__v"))
+        counted = renamed.groupBy(*key_names, "__v").agg(F.count(F.lit(1)).alias("__c"))
+        entry = F.when(F.col("__v").isNotNull(), F.struct(F.col("__v").alias("v"), F.col("__c").alias("c")))
+        grouped = counted.groupBy(*key_names).agg(F.sum("__c").alias(names[0]),
+                                                  F.array_sort(F.collect_list(entry)).alias("__vc"))
+        values = F.flatten(F.transform("__vc", lambda e: F.array_repeat(e["v"], e["c"].cast("int"))))
+        return grouped.select(*key_names, names[0], values.alias(names[1]))
 
     l = side(left, left_keys, left_value, left_names).alias("l")
     r = side(right, right_keys, right_value, right_names).alias("r")

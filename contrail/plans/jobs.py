@@ -15,11 +15,11 @@ from contrail.functions.parsing import field, format_date, parse_date, parse_dou
 from contrail.functions.text import pad_right
 from contrail.operators import aggregate, enrich, parse
 from contrail.schemas import (
+    FLIGHT_DATE_HEADER_FIELD,
+    FLIGHT_DATE_HEADER_LABEL,
     FLIGHT_HEADER_FIELD,
     FLIGHT_HEADER_LABEL,
     GEOHASH_HEADER,
-    WEATHER_HEADER_FIELD,
-    WEATHER_HEADER_LABEL,
 )
 from contrail.session import scratch_path
 from contrail.sources import tables
@@ -78,7 +78,7 @@ def dedup_flight_lines(lines: DataFrame) -> DataFrame:
 def median_date_lines(lines: DataFrame) -> DataFrame:
     """'{airline} : {mid}' for an odd count, '{airline} : {lo} {hi}' for an even one."""
     norm = normalize_lines(lines)
-    data = norm.where(~is_empty("text") & ~is_header(WEATHER_HEADER_FIELD, "Date"))
+    data = norm.where(~is_empty("text") & ~is_header(FLIGHT_DATE_HEADER_FIELD, FLIGHT_DATE_HEADER_LABEL))
     dated = data.select(field("fields", 1).alias("airline"), parse_date(field("fields", 0)).alias("d"))
     med = aggregate.median_per_key(dated, ["airline"], "d")
     mid = F.when(F.col("n") % 2 == 1, format_date("median_lo")).otherwise(

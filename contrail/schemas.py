@@ -64,6 +64,8 @@ WEATHER_KEY = ["airport", "weather_date", "obs_time"]
 # header has 'Date' in field 0.
 FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL = 1, "Airline"
 WEATHER_HEADER_FIELD, WEATHER_HEADER_LABEL = 0, "Date"
+# The median job recognises a flight header by its first field instead.
+FLIGHT_DATE_HEADER_FIELD, FLIGHT_DATE_HEADER_LABEL = 0, "Date"
 
 # Field positions of the flight coordinates and the columns that are validated.
 FLIGHT_INT_FIELDS = range(7, 13)
