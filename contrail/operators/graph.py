@@ -92,7 +92,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 10_000)
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping: float = 0.85,
-             tolerance: float = 1e-6, max_iterations: int = 2_000, block: int = 10) -> DataFrame:
+             tolerance: float = 1e-5, max_iterations: int = 2_000, block: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, summing to 1.
 
     Solves r(v) = (1 - d)/N + d * (sum over u of r(u) w(u,v) / W(u) + D / N),
@@ -104,7 +104,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping:
     solve the equation above, and no iteration needs a global sum. That lets
     ``block`` iterations run as one plan; after each block the ranks are
     checkpointed and the loop stops once no rank moved by more than
-    ``tolerance`` relative to itself over the block.
+    ``tolerance`` relative to itself over the block. The detour through the
+    extra vertex slows each iteration's contraction to about sqrt(d), so a
+    block shrinks the error by more than half and the error left at the stop
+    is below ``tolerance``.
     """
     v = _cut(vertices.select("id").distinct())
     n = v.count()
