@@ -2,10 +2,11 @@
 
 Landed lines are cut into batches by the period of their ``received_at``
 and merged oldest first. Each merge reads the state left by the previous
-batch and writes a new version into its own folder; a version whose write
-finished (Spark's ``_SUCCESS`` marker) is committed. A batch that is already
-committed is skipped, and a batch interrupted half-way is simply redone, so
+batch and writes a new version, committed through the commit log in
+:mod:`contrail.sources.storage`. A batch that is already committed is
+skipped, and a batch interrupted half-way is redone into a fresh folder, so
 re-applying a batch or resuming after a stop leaves the result unchanged.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -63,29 +64,38 @@ def _keyed_distinct_lines(data: DataFrame) -> DataFrame:
 def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
     """Keep ``{state_dir}`` current with distinct-line counts per (airline, date).
 
-    State: ``seen/batch=<id>`` holds the line texts first counted in a batch;
-    ``counts/v=<id>`` the whole count table after it. A line already seen in
-    an earlier batch adds nothing. Returns the latest count table.
+    Per batch two outputs are committed: ``seen/<batch>``, the line texts
+    first counted in the batch, and ``counts/<batch>``, the whole count table
+    after it. A line already seen in an earlier batch adds nothing. Returns
+    the latest count table.
     """
+    seen_root, counts_root = f"{state_dir}/seen", f"{state_dir}/counts"
+    seen_paths: list[str] = []
     latest = None
     for b, batch_lines in batches_of(lines, period):
-        counts_path = f"{state_dir}/counts/v={b}"
-        if storage.committed(spark, counts_path):
-            latest = counts_path
+        done = storage.committed_attempt(spark, counts_root, b)
+        if done is not None:
+            seen_paths.append(storage.committed_attempt(spark, seen_root, b))
+            latest = done
             continue
-        batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines))
-        seen_root = f"{state_dir}/seen"
-        if latest is not None and storage.exists(spark, seen_root):
-            seen = spark.read.parquet(seen_root).where(F.col("batch") < F.lit(b)).select("text")
-            batch = batch.join(seen, "text", "left_anti")
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch={b}")
-        new = spark.read.parquet(f"{seen_root}/batch={b}")
-        delta = new.groupBy("airline", "flight_date").agg(F.count(F.lit(1)).alias("n_flights"))
-        if latest is not None:
-            delta = delta.union(spark.read.parquet(latest).select("airline", "flight_date", "n_flights"))
-        merged = delta.groupBy("airline", "flight_date").agg(F.sum("n_flights").alias("n_flights"))
-        merged.write.mode("overwrite").parquet(counts_path)
-        latest = counts_path
+
+        def new_lines(batch_lines=batch_lines, earlier=list(seen_paths)) -> DataFrame:
+            batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines))
+            if earlier:
+                batch = batch.join(spark.read.parquet(*earlier).select("text"), "text", "left_anti")
+            return batch
+
+        seen_path = storage.run_once(spark, seen_root, b, new_lines)
+        seen_paths.append(seen_path)
+
+        def counts(seen_path=seen_path, previous=latest) -> DataFrame:
+            new = spark.read.parquet(seen_path)
+            delta = new.groupBy("airline", "flight_date").agg(F.count(F.lit(1)).alias("n_flights"))
+            if previous is not None:
+                delta = delta.union(spark.read.parquet(previous).select("airline", "flight_date", "n_flights"))
+            return delta.groupBy("airline", "flight_date").agg(F.sum("n_flights").alias("n_flights"))
+
+        latest = storage.run_once(spark, counts_root, b, counts)
     if latest is None:
         return spark.createDataFrame([], "airline string, flight_date date, n_flights bigint")
     return spark.read.parquet(latest).select("airline", "flight_date", F.col("n_flights").cast("long"))
@@ -109,23 +119,22 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
-    """Upsert valid flight lines into ``{state_dir}/flights/v=<batch>``, oldest batch first.
+    """Upsert valid flight lines into versions ``{state_dir}/flights/<batch>``, oldest batch first.
 
     Each version holds one row per (flight_date, airline_code, route): the
     row of the latest line seen so far. Returns the latest version.
     """
+    root = f"{state_dir}/flights"
     latest = None
     for b, batch_lines in batches_of(lines, period):
-        path = f"{state_dir}/flights/v={b}"
-        if storage.committed(spark, path):
-            latest = path
-            continue
-        judged = parse.judge_flight_lines(batch_lines)
-        rows = judged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
-        if latest is not None:
-            rows = rows.union(spark.read.parquet(latest).select(*rows.columns))
-        _latest_per_key(rows).write.mode("overwrite").parquet(path)
-        latest = path
+        def merged(batch_lines=batch_lines, previous=latest) -> DataFrame:
+            judged = parse.judge_flight_lines(batch_lines)
+            rows = judged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
+            if previous is not None:
+                rows = rows.union(spark.read.parquet(previous).select(*rows.columns))
+            return _latest_per_key(rows)
+
+        latest = storage.run_once(spark, root, b, merged)
     if latest is None:
         return spark.createDataFrame([], parse.judge_flight_lines(lines).select(*FLIGHT_COLUMNS, "received_at").schema)
     return spark.read.parquet(latest).select(*MERGED_COLUMNS)

@@ -10,7 +10,7 @@ from contrail.operators import parse
 from contrail.plans import jobs
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL, WEATHER_COLUMNS
 from contrail.session import scratch_path
-from contrail.sources import tables
+from contrail.sources import storage, tables
 from contrail.sources.lines import is_empty, is_header, normalize_lines
 
 
@@ -54,53 +54,56 @@ INGEST_WEATHER_COLUMNS = ["file_name", "line_no", "received_at", *WEATHER_COLUMN
 QUARANTINE_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
 
 
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    """Write partitioned by landing month, replacing only the months present.
+def ingest_lines(judged: DataFrame, columns: list[str], out_root: str, table: str, run: str) -> None:
+    """Split judged lines into ``{out_root}/{table}`` and ``{out_root}/quarantine``.
 
-    A rerun over the same lines rewrites the same months, so every line is
-    stored once however often the ingest is repeated or resumed. Rows are
-    sorted by month inside each task (no shuffle) to keep one open file per
-    task at a time.
+    ``run`` names this ingest (for example the landing day). Each output is
+    committed once per run through the commit log, so repeating or resuming
+    a run stores every line once and never rewrites earlier output. Tables
+    are partitioned by landing month for pruning.
     """
-    month = F.date_format(F.col("received_at"), "yyyy-MM")
-    (df.withColumn("received_month", month)
-       .sortWithinPartitions("received_month")
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("received_month").parquet(path))
-
-
-def ingest_lines(judged: DataFrame, columns: list[str], table_path: str, quarantine_path: str) -> None:
-    """Split judged lines into the typed table and the quarantine table."""
+    spark = judged.sparkSession
+    month = F.date_format(F.col("received_at"), "yyyy-MM").alias("received_month")
     judged = judged.persist()
     try:
-        _write_partitioned(judged.where(F.col("reason").isNull()).select(*columns), table_path)
-        _write_partitioned(judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_path)
+        storage.run_once(spark, f"{out_root}/{table}", run,
+                         lambda: judged.where(F.col("reason").isNull()).select(*columns, month),
+                         partition_by=["received_month"])
+        storage.run_once(spark, f"{out_root}/quarantine", run,
+                         lambda: judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, month),
+                         partition_by=["received_month"])
     finally:
         judged.unpersist()
 
 
-def ingest_flight_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[str]) -> DataFrame:
+    """Every committed ingest run of ``table``."""
+    df = storage.read_committed(spark, f"{out_root}/{table}")
+    return df.select(*columns) if df is not None else None
+
+
+def ingest_flight_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
     """Validate flight data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.judge_flight_lines(lines), INGEST_FLIGHT_COLUMNS, table_path, quarantine_path)
+    ingest_lines(parse.judge_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights", run)
 
 
-def ingest_weather_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_weather_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
     """Validate weather data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.judge_weather_lines(lines), INGEST_WEATHER_COLUMNS, table_path, quarantine_path)
+    ingest_lines(parse.judge_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather", run)
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed flight lines and return the typed flights table."""
     out = scratch_path(spark, "ingest_flight_files")
-    ingest_flight_lines(_flight_lines(spark, data_dir), f"{out}/flights", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/flights").select(*INGEST_FLIGHT_COLUMNS)
+    ingest_flight_lines(_flight_lines(spark, data_dir), out)
+    return read_ingested(spark, out, "flights", INGEST_FLIGHT_COLUMNS)
 
 
 def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed weather lines and return the typed observation table."""
     out = scratch_path(spark, "ingest_weather_files")
-    ingest_weather_lines(_weather_lines(spark, data_dir), f"{out}/weather", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/weather").select(*INGEST_WEATHER_COLUMNS)
+    ingest_weather_lines(_weather_lines(spark, data_dir), out)
+    return read_ingested(spark, out, "weather", INGEST_WEATHER_COLUMNS)
 
 
 # --- audits and reports ------------------------------------------------------

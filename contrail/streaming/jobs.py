@@ -11,6 +11,7 @@ from contrail.operators import parse
 from contrail.plans.file_queries import INGEST_FLIGHT_COLUMNS, INGEST_WEATHER_COLUMNS, QUARANTINE_COLUMNS
 from contrail.plans.jobs import enrich_text
 from contrail.schemas import LANDED_LINES
+from contrail.sources import storage
 from contrail.sources.lines import is_empty, normalize_lines
 
 
@@ -55,8 +56,14 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into ``{root}/batch_id=<id>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    """Commit one micro-batch's rows below ``root`` once.
+
+    A batch replayed after a failure is skipped when its output was already
+    committed, and otherwise written to a fresh folder; see
+    :mod:`contrail.sources.storage`.
+    """
+    storage.run_once(df.sparkSession, root, f"batch_{batch_id:012d}",
+                     lambda: df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,7 +74,8 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+    """Every committed micro-batch written by :func:`write_batch`, with its ``batch_id``."""
+    return storage.read_committed(spark, root)
 
 
 # --- ingest ---------------------------------------------------------------------------

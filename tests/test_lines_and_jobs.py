@@ -88,7 +88,7 @@ def test_join_job(spark, sample_lines):
 
 def test_job_fails_if_output_exists(spark, sample_lines):
     src = tempfile.mkdtemp(prefix="contrail-test-in-")
-    landed(spark, sample_lines).write.mode("overwrite").parquet(f"{src}/lines")
+    landed(spark, sample_lines).write.parquet(f"{src}/lines")
     out = tempfile.mkdtemp(prefix="contrail-test-out-")
     jobs.run_daily_counts(spark, f"{src}/lines", f"{out}/counts")
     assert os.path.exists(f"{out}/counts/_SUCCESS")
