@@ -156,4 +156,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping:
         x = y
         if delta is not None and delta < tolerance:
             break
-    return x.where(~F.col("sink")).select("id", "rank")
+    # The solution sums to 1; the few-ppm shortfall left at the stop sits
+    # with the extra vertex, so the real ranks are scaled to sum to 1.
+    real = x.where(~F.col("sink"))
+    total = real.agg(F.sum("rank")).first()[0]
+    return real.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
