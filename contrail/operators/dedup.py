@@ -36,18 +36,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
     Each ordering column sorts ascending (or all descending), with nulls last
     by default; text compares by code point and NaN sorts above every number.
-    Rows still tied on every ordering column must be interchangeable; the
-    payload columns break the remaining ties so the pick is repeatable.
+    The remaining columns follow as tie-breakers, so the pick is repeatable;
+    rows still tied on every column are identical. Each column enters the
+    compared struct once, and the kept row is read back from it.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
     rest = [c for c in payload if c not in order_by]
-    ordering = (_ordering_struct(order_by, nulls_last, descending)
-                + _ordering_struct(rest, nulls_last, descending))
-    packed = F.struct(*ordering, F.struct(*[F.col(c) for c in payload]).alias("row"))
+    ordered = list(order_by) + rest
+    packed = F.struct(*_ordering_struct(ordered, nulls_last, descending))
     best = F.max(packed) if descending else F.min(packed)
     picked = df.groupBy(*keys).agg(best.alias("__best"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"__best.row.{c}").alias(c) for c in payload]) \
+    return picked.select(*[F.col(k) for k in keys], *[F.col(f"__best.{c}__v").alias(c) for c in payload]) \
         .select(*df.columns)
 
 

@@ -156,14 +156,14 @@ def weather_invalid_reason(fields: str = "fields") -> Column:
     ])
 
 
-def judge_flight_lines(lines: DataFrame) -> DataFrame:
+def validate_flight_lines(lines: DataFrame) -> DataFrame:
     """Flight data lines with ``reason`` (null when valid) and typed columns."""
     data = flight_data_lines(lines)
     return data.select("file_name", "line_no", "received_at", F.col("text").alias("line"),
                        flight_invalid_reason().alias("reason"), *flight_columns())
 
 
-def judge_weather_lines(lines: DataFrame) -> DataFrame:
+def validate_weather_lines(lines: DataFrame) -> DataFrame:
     """Weather data lines with ``reason`` (null when valid) and typed columns."""
     data = weather_data_lines(lines)
     return data.select("file_name", "line_no", "received_at", F.col("text").alias("line"),

@@ -128,15 +128,15 @@ def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str,
     latest = None
     for b, batch_lines in batches_of(lines, period):
         def merged(batch_lines=batch_lines, previous=latest) -> DataFrame:
-            judged = parse.judge_flight_lines(batch_lines)
-            rows = judged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
+            validated = parse.validate_flight_lines(batch_lines)
+            rows = validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
             if previous is not None:
                 rows = rows.union(spark.read.parquet(previous).select(*rows.columns))
             return _latest_per_key(rows)
 
         latest = storage.run_once(spark, root, b, merged)
     if latest is None:
-        return spark.createDataFrame([], parse.judge_flight_lines(lines).select(*FLIGHT_COLUMNS, "received_at").schema)
+        return spark.createDataFrame([], parse.validate_flight_lines(lines).select(*FLIGHT_COLUMNS, "received_at").schema)
     return spark.read.parquet(latest).select(*MERGED_COLUMNS)
 
 

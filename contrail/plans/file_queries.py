@@ -54,26 +54,26 @@ INGEST_WEATHER_COLUMNS = ["file_name", "line_no", "received_at", *WEATHER_COLUMN
 QUARANTINE_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
 
 
-def ingest_lines(judged: DataFrame, columns: list[str], out_root: str, table: str, run: str) -> None:
-    """Split judged lines into ``{out_root}/{table}`` and ``{out_root}/quarantine``.
+def ingest_lines(validated: DataFrame, columns: list[str], out_root: str, table: str, run: str) -> None:
+    """Split validated lines into ``{out_root}/{table}`` and ``{out_root}/quarantine``.
 
     ``run`` names this ingest (for example the landing day). Each output is
     committed once per run through the commit log, so repeating or resuming
     a run stores every line once and never rewrites earlier output. Tables
     are partitioned by landing month for pruning.
     """
-    spark = judged.sparkSession
+    spark = validated.sparkSession
     month = F.date_format(F.col("received_at"), "yyyy-MM").alias("received_month")
-    judged = judged.persist()
+    validated = validated.persist()
     try:
         storage.run_once(spark, f"{out_root}/{table}", run,
-                         lambda: judged.where(F.col("reason").isNull()).select(*columns, month),
+                         lambda: validated.where(F.col("reason").isNull()).select(*columns, month),
                          partition_by=["received_month"])
         storage.run_once(spark, f"{out_root}/quarantine", run,
-                         lambda: judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, month),
+                         lambda: validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, month),
                          partition_by=["received_month"])
     finally:
-        judged.unpersist()
+        validated.unpersist()
 
 
 def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[str]) -> DataFrame:
@@ -84,12 +84,12 @@ def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[
 
 def ingest_flight_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
     """Validate flight data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.judge_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights", run)
+    ingest_lines(parse.validate_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights", run)
 
 
 def ingest_weather_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
     """Validate weather data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.judge_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather", run)
+    ingest_lines(parse.validate_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather", run)
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def approx_distinct_lines_per_airline(spark: SparkSession, data_dir: str,
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid flight data lines per reason and landing month, with the files holding them."""
-    judged = parse.judge_flight_lines(_flight_lines(spark, data_dir)).where(F.col("reason").isNotNull())
+    validated = parse.validate_flight_lines(_flight_lines(spark, data_dir)).where(F.col("reason").isNotNull())
     month = F.date_trunc("month", "received_at").cast("date").alias("received_month")
-    return judged.groupBy("reason", month).agg(F.count(F.lit(1)).alias("n_lines"),
+    return validated.groupBy("reason", month).agg(F.count(F.lit(1)).alias("n_lines"),
                                                F.count_distinct("file_name").alias("n_files"))

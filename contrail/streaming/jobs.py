@@ -80,9 +80,9 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ingest ---------------------------------------------------------------------------
 
-def _ingest(lines: DataFrame, judge, columns: list[str], table_root: str, quarantine_root: str,
+def _ingest(lines: DataFrame, validate, columns: list[str], table_root: str, quarantine_root: str,
             checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    judged = judge(lines)
+    validated = validate(lines)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -92,20 +92,20 @@ def _ingest(lines: DataFrame, judge, columns: list[str], table_root: str, quaran
         finally:
             batch.unpersist()
 
-    return _start(judged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    return _start(validated.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_flight_ingest(lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Validate streamed flight lines; append typed rows and quarantined lines per batch."""
-    return _ingest(lines, parse.judge_flight_lines, INGEST_FLIGHT_COLUMNS, table_root, quarantine_root,
+    return _ingest(lines, parse.validate_flight_lines, INGEST_FLIGHT_COLUMNS, table_root, quarantine_root,
                    checkpoint, trigger)
 
 
 def start_weather_ingest(lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Validate streamed weather lines; append typed rows and quarantined lines per batch."""
-    return _ingest(lines, parse.judge_weather_lines, INGEST_WEATHER_COLUMNS, table_root, quarantine_root,
+    return _ingest(lines, parse.validate_weather_lines, INGEST_WEATHER_COLUMNS, table_root, quarantine_root,
                    checkpoint, trigger)
 
 

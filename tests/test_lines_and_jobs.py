@@ -113,7 +113,7 @@ def test_flight_validation_reasons(spark):
     lines = landed(spark, [flight("2006/3/14"), flight("2006/3/14", lat="x"), flight("2006/2/30"),
                            flight("2006/3/14", lat="91"), flight("2006/3/14", delay="99999999999"),
                            "2006/3/14,EV,1", flight("2006/3/14") + ",free text"])
-    got = [r.reason for r in parse.judge_flight_lines(lines).orderBy("line_no").collect()]
+    got = [r.reason for r in parse.validate_flight_lines(lines).orderBy("line_no").collect()]
     assert got == [None, "bad_number", "bad_date", "coordinate_out_of_range", "bad_integer", "too_few_fields", None]
 
 
@@ -121,7 +121,7 @@ def test_weather_lines(spark):
     # Made-up weather lines: five fields, an empty wind, three fields and a header.
     lines = landed(spark, ["2016/1/1,LVV,1015,21,0", "2016/1/1,LVV,1015,21,0,", "2016/1/1,LVV,1015",
                            "Date,airport,time,temperature,snow,wind", "2016/1/1,BEG,1200,-3.9,0,12.5"])
-    rows = parse.judge_weather_lines(lines).orderBy("line_no").collect()
+    rows = parse.validate_weather_lines(lines).orderBy("line_no").collect()
     assert [r.reason for r in rows] == [None, None, "too_few_fields", None]
     assert rows[0].wind is None and rows[1].wind is None and rows[3].wind == 12.5
 
