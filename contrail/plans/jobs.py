@@ -1,7 +1,7 @@
 """The text jobs: landed lines in, sharded text lines out.
 
 Each job takes the path of its landed lines and a new output folder, and
-fails if that folder exists. The ``*_query`` wrappers run a job on the
+fails if that folder exists. The ``job_*`` functions run a job on the
 tables of a data folder into a fresh folder below the checkpoint root and
 read the written lines back.
 """
