@@ -194,22 +194,29 @@ def start_weather_join(flight_lines: DataFrame, weather_lines: DataFrame, output
                        within_hours: int = 48, trigger: dict | None = None) -> StreamingQuery:
     """Pair flight and weather lines of one arrival airport and date that land within ``within_hours``.
 
-    Both sides carry a watermark on ``received_at`` of ``within_hours``, so
-    join state older than the bound is dropped; pairs go to a Parquet file sink.
+    The bound is tested on the wall-clock ``received_at`` values. Watermarks
+    need zone-aware timestamps, so each side also carries one; its bound is
+    one hour wider (a daylight-saving shift can move it by that much) and
+    serves only to drop join state once no partner can still arrive. Pairs
+    go to a Parquet file sink.
     """
-    delay = f"{within_hours} hours"
+    slack = within_hours + 1
+    delay = f"{slack} hours"
     fl = (parse.flight_data_lines(flight_lines)
           .select(field("fields", 3).alias("airport"), parse_date(field("fields", 0)).alias("flight_date"),
-                  F.col("text").alias("flight_line"), _event_time("received_at").alias("f_received_at"))
-          .withWatermark("f_received_at", delay))
+                  F.col("text").alias("flight_line"), F.col("received_at").alias("f_at"),
+                  _event_time("received_at").alias("f_event"))
+          .withWatermark("f_event", delay))
     wl = (parse.weather_data_lines(weather_lines)
           .select(field("fields", 1).alias("w_airport"), parse_date(field("fields", 0)).alias("w_date"),
-                  F.col("text").alias("weather_line"), _event_time("received_at").alias("w_received_at"))
-          .withWatermark("w_received_at", delay))
-    bound = F.expr(f"INTERVAL {within_hours} HOURS")
+                  F.col("text").alias("weather_line"), F.col("received_at").alias("w_at"),
+                  _event_time("received_at").alias("w_event"))
+          .withWatermark("w_event", delay))
+    exact = F.expr(f"INTERVAL {within_hours} HOURS")
+    loose = F.expr(f"INTERVAL {slack} HOURS")
     cond = ((fl["airport"] == wl["w_airport"]) & (fl["flight_date"] == wl["w_date"])
-            & (wl["w_received_at"] >= fl["f_received_at"] - bound)
-            & (wl["w_received_at"] <= fl["f_received_at"] + bound))
+            & (wl["w_event"] >= fl["f_event"] - loose) & (wl["w_event"] <= fl["f_event"] + loose)
+            & (wl["w_at"] >= fl["f_at"] - exact) & (wl["w_at"] <= fl["f_at"] + exact))
     pairs = fl.join(wl, cond, "inner").select("airport", "flight_date", "flight_line", "weather_line")
     return _start(pairs.writeStream.format("parquet").option("path", output_path)
                   .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
@@ -227,20 +234,19 @@ def start_enrichment(lines: DataFrame, output_path: str, checkpoint: str, trigge
 
 # --- arrival monitor --------------------------------------------------------------------
 
-def start_hourly_arrivals(lines: DataFrame, output_root: str, checkpoint: str, delay: str = "1 hour",
+def start_hourly_arrivals(lines: DataFrame, output_root: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Lines and distinct files landing per clock hour of ``received_at``.
 
-    Windows are tumbling hours; the set of file names per window is small
-    (files landing in one hour), so it is kept in state to count them exactly.
-    Changed windows are written each batch; rows older than the watermark
-    ``delay`` are closed.
+    Hours are the wall-clock hours of ``received_at``, whatever the session
+    time zone. State is one row per hour with the set of file names that
+    landed in it (a handful), so files are counted exactly. Each batch
+    writes the hours it changed (update mode).
     """
-    hours = (lines.withColumn("__t", _event_time("received_at")).withWatermark("__t", delay)
-             .groupBy(F.window("__t", "1 hour").alias("w"))
-             .agg(F.count(F.lit(1)).alias("n_lines"), F.size(F.collect_set("file_name")).cast("long").alias("n_files")))
-    out = hours.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_files", "n_lines")
-    return _start(out.writeStream.outputMode("update")
+    hours = (lines.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"))
+             .agg(F.size(F.collect_set("file_name")).cast("long").alias("n_files"),
+                  F.count(F.lit(1)).alias("n_lines")))
+    return _start(hours.writeStream.outputMode("update")
                   .foreachBatch(lambda df, bid: write_batch(df, output_root, bid))
                   .option("checkpointLocation", checkpoint), trigger)
 
