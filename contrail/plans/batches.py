@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import field, parse_date
-from contrail.operators import dedup, parse
+from contrail.operators import dedup, joins, parse
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from contrail.session import scratch_path
 from contrail.sources import storage, tables
@@ -79,13 +79,22 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
             latest = done
             continue
 
-        def new_lines(batch_lines=batch_lines, earlier=list(seen_paths)) -> DataFrame:
-            batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines))
-            if earlier:
-                batch = batch.join(spark.read.parquet(*earlier).select("text"), "text", "left_anti")
-            return batch
-
-        seen_path = storage.run_once(spark, seen_root, b, new_lines)
+        batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines)).persist()
+
+        def new_lines(batch=batch, earlier=list(seen_paths)) -> DataFrame:
+            if not earlier:
+                return batch
+            # Find which of the batch's lines were seen before by streaming the
+            # stored lines past the (size-checked, broadcast) batch, so the
+            # growing store is scanned but never shuffled.
+            texts = joins.broadcast_if_small(batch.select("text"))
+            again = spark.read.parquet(*earlier).select("text").join(texts, "text", "left_semi")
+            return batch.join(again, "text", "left_anti")
+
+        try:
+            seen_path = storage.run_once(spark, seen_root, b, new_lines)
+        finally:
+            batch.unpersist()
         seen_paths.append(seen_path)
 
         def counts(seen_path=seen_path, previous=latest) -> DataFrame:
@@ -127,14 +136,28 @@ def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str,
     root = f"{state_dir}/flights"
     latest = None
     for b, batch_lines in batches_of(lines, period):
-        def merged(batch_lines=batch_lines, previous=latest) -> DataFrame:
-            validated = parse.validate_flight_lines(batch_lines)
-            rows = validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)
-            if previous is not None:
-                rows = rows.union(spark.read.parquet(previous).select(*rows.columns))
-            return _latest_per_key(rows)
-
-        latest = storage.run_once(spark, root, b, merged)
+        done = storage.committed_attempt(spark, root, b)
+        if done is not None:
+            latest = done
+            continue
+        validated = parse.validate_flight_lines(batch_lines)
+        rows = validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER).persist()
+
+        def merged(rows=rows, previous=latest) -> DataFrame:
+            if previous is None:
+                return _latest_per_key(rows)
+            # Only keys the batch touches are re-decided; the rest of the
+            # stored table is carried over by a broadcast anti join (a scan).
+            stored = spark.read.parquet(previous).select(*rows.columns)
+            touched = joins.broadcast_if_small(rows.select(*FLIGHT_KEY).distinct())
+            kept = stored.join(touched, FLIGHT_KEY, "left_anti")
+            contenders = stored.join(touched, FLIGHT_KEY, "left_semi").unionByName(rows)
+            return kept.unionByName(_latest_per_key(contenders))
+
+        try:
+            latest = storage.run_once(spark, root, b, merged)
+        finally:
+            rows.unpersist()
     if latest is None:
         return spark.createDataFrame([], parse.validate_flight_lines(lines).select(*FLIGHT_COLUMNS, "received_at").schema)
     return spark.read.parquet(latest).select(*MERGED_COLUMNS)
