@@ -294,7 +294,10 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     so held-out accuracy can be measured on the 'test' rows.
     """
     feats = _features_with_split(spark, data_dir).persist()
-    model = models.fit_delay_regressor(feats.where(F.col("split") == "train"))
+    try:
+        model = models.fit_delay_regressor(feats.where(F.col("split") == "train"))
+    finally:
+        feats.unpersist()
     scored = models.score(model, feats)
     return scored.select(*FLIGHT_KEY, "airline", "arrival_airport", "arrival_delay",
                          F.col("prediction").alias("predicted_delay"), "split")
@@ -303,7 +306,10 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def delayed_flight_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each flight arrives 15 or more minutes late, from a model trained on 'train'."""
     feats = _features_with_split(spark, data_dir).persist()
-    model = models.fit_delay_classifier(feats.where(F.col("split") == "train"))
+    try:
+        model = models.fit_delay_classifier(feats.where(F.col("split") == "train"))
+    finally:
+        feats.unpersist()
     scored = models.score(model, feats)
     return scored.select(*FLIGHT_KEY, "airline", "arrival_airport", "arrival_delay",
                          (F.col("arrival_delay") >= models.DELAY_THRESHOLD).alias("delayed"),

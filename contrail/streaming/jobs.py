@@ -28,31 +28,48 @@ def _event_time(c: str) -> Column:
     return F.col(c).cast("timestamp")
 
 
-# Stateful streams fix their number of state partitions from the session's
-# shuffle-partition setting when they first start; the jobs below accept an
-# explicit count, applied only while the query is being started (a running
-# query keeps its own copy of the session settings).
-_state_partitions: int | None = None
+# Stateful streams fix their number of state partitions and their state
+# store when they first start. The jobs below can be given both; they are
+# applied only while a query is being started (a running query keeps its own
+# copy of the session settings), so the session itself is left as it was.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_stream_conf: dict[str, str] = {}
 
 
 def set_state_partitions(n: int | None) -> None:
     """Number of state partitions for streams started from now on (None: the session's setting)."""
-    global _state_partitions
-    _state_partitions = n
+    _set("spark.sql.shuffle.partitions", n)
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def set_state_store(provider_class: str | None) -> None:
+    """State store for streams started from now on, e.g. :data:`ROCKSDB_STATE_STORE` (None: the session's)."""
+    _set("spark.sql.streaming.stateStore.providerClass", provider_class)
+
+
+def _set(key: str, value) -> None:
+    if value is None:
+        _stream_conf.pop(key, None)
+    else:
+        _stream_conf[key] = str(value)
+
+
+def _start(df: DataFrame, writer, trigger: dict | None) -> StreamingQuery:
+    """Start ``writer`` (built on ``df``) with the stream settings applied to ``df``'s session."""
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if _state_partitions is None:
+    if not _stream_conf:
         return writer.start()
-    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(_state_partitions))
+    spark = df.sparkSession
+    before = {k: spark.conf.get(k, None) for k in _stream_conf}
+    for k, v in _stream_conf.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -92,7 +109,7 @@ def _ingest(lines: DataFrame, validate, columns: list[str], table_root: str, qua
         finally:
             batch.unpersist()
 
-    return _start(validated.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    return _start(validated, validated.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_flight_ingest(lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str,
@@ -121,11 +138,11 @@ def start_line_dedup(lines: DataFrame, distinct_path: str, stats_root: str, chec
     """
     data = parse.flight_data_lines(lines).select(F.col("text").alias("line"), "received_at")
     first = data.dropDuplicates(["line"])
-    q1 = _start(first.writeStream.format("parquet").option("path", distinct_path)
+    q1 = _start(first, first.writeStream.format("parquet").option("path", distinct_path)
                 .option("checkpointLocation", f"{checkpoints}/distinct").outputMode("append"), trigger)
     stats = data.groupBy("line").agg(F.min("received_at").alias("first_received_at"),
                                       F.count(F.lit(1)).alias("copies"))
-    q2 = _start(stats.writeStream.outputMode("update")
+    q2 = _start(stats, stats.writeStream.outputMode("update")
                 .foreachBatch(lambda df, bid: write_batch(df, stats_root, bid))
                 .option("checkpointLocation", f"{checkpoints}/stats"), trigger)
     return [q1, q2]
@@ -164,12 +181,12 @@ def start_daily_counts_late(lines: DataFrame, counts_root: str, late_path: str,
     dated = _dated(lines).where(F.col("flight_date").isNotNull())
     ok = on_time(F.col("received_at"), F.col("flight_date"), allowed_days + 1)
     late = dated.where(~ok)
-    q1 = _start(late.writeStream.format("parquet").option("path", late_path)
+    q1 = _start(late, late.writeStream.format("parquet").option("path", late_path)
                 .option("checkpointLocation", f"{checkpoints}/late").outputMode("append"), trigger)
     counted = (dated.where(ok).dropDuplicates(["line"])
                .groupBy("airline", "flight_date").agg(F.count(F.lit(1)).alias("n_flights"),
                                                       F.max("received_at").alias("last_received_at")))
-    q2 = _start(counted.writeStream.outputMode("update")
+    q2 = _start(counted, counted.writeStream.outputMode("update")
                 .foreachBatch(lambda df, bid: write_batch(df, counts_root, bid))
                 .option("checkpointLocation", f"{checkpoints}/counts"), trigger)
     return [q1, q2]
@@ -218,7 +235,7 @@ def start_weather_join(flight_lines: DataFrame, weather_lines: DataFrame, output
             & (wl["w_event"] >= fl["f_event"] - loose) & (wl["w_event"] <= fl["f_event"] + loose)
             & (wl["w_at"] >= fl["f_at"] - exact) & (wl["w_at"] <= fl["f_at"] + exact))
     pairs = fl.join(wl, cond, "inner").select("airport", "flight_date", "flight_line", "weather_line")
-    return _start(pairs.writeStream.format("parquet").option("path", output_path)
+    return _start(pairs, pairs.writeStream.format("parquet").option("path", output_path)
                   .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
@@ -228,7 +245,7 @@ def start_enrichment(lines: DataFrame, output_path: str, checkpoint: str, trigge
     """Append each distinct non-empty line, enriched, to a text folder when first seen."""
     norm = normalize_lines(lines).where(~is_empty("text")).select("text")
     enriched = enrich_text(norm.dropDuplicates(["text"]))
-    return _start(enriched.writeStream.format("text").option("path", output_path)
+    return _start(enriched, enriched.writeStream.format("text").option("path", output_path)
                   .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
@@ -246,7 +263,7 @@ def start_hourly_arrivals(lines: DataFrame, output_root: str, checkpoint: str,
     hours = (lines.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"))
              .agg(F.size(F.collect_set("file_name")).cast("long").alias("n_files"),
                   F.count(F.lit(1)).alias("n_lines")))
-    return _start(hours.writeStream.outputMode("update")
+    return _start(hours, hours.writeStream.outputMode("update")
                   .foreachBatch(lambda df, bid: write_batch(df, output_root, bid))
                   .option("checkpointLocation", checkpoint), trigger)
 
