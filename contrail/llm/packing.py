@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from contrail.llm.common import cut
 
-#: Words whose ids a task remembers (about 100 MB).
-REMEMBERED = 400_000
+#: Words whose ids a task remembers, and as many of their parts (about 200 MB).
+REMEMBERED = 600_000
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, part int, nth long"
@@ -49,18 +49,33 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        split = {}
+        split, runs, other = {}, set(), set()
         for w in words:
             text = w.decode()
             core = text.rstrip(_MARKS)
-            # Letters and the marks after them are separate tokens.
+            # Letters and the marks after them are tokenized as two words.
             parts = (core, text[len(core):]) if core.isalpha() else (text,)
-            split[w] = [p.lower() if p.isascii() else p for p in parts if p]
-        new = list({p for parts in split.values() for p in parts} - self.parts.keys())
+            split[w] = parts = [p.lower() if p.isascii() else p for p in parts if p]
+            (runs if core.isalpha() else other).update(parts)
+        runs = list(runs - self.parts.keys())
+        for at in range(0, len(runs), 1000):
+            some = runs[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                joined = ids.tobytes()
+                for part, a, b in zip(some, [0, *(4 * ends[:-1]).tolist()], (4 * ends).tolist()):
+                    self.parts[part] = joined[a:b]
+            else:
+                other.update(some)
+        new = list(other - self.parts.keys())
         for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.parts[part] = np.array(ids.ids, "<u4").tobytes()
         for w, parts in split.items():
