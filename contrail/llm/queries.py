@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from contrail.llm.common import documents
 from contrail.llm.decontaminate import find_benchmark_passages
+from contrail.llm.fingerprints import add_fingerprint, as_text, likeness, with_next_text
 from contrail.llm.language import fit_languages, language_of
+from contrail.llm.licenses import find_licenses, known_licenses
 from contrail.llm.packing import pack_documents
 from contrail.llm.secrets import RULES, find_secrets
+from contrail.llm.sharding import shard_documents
 from contrail.llm.simhash import near_duplicate_groups
 from contrail.sources.tables import read_table
 
@@ -55,3 +58,36 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 2048 tokens."""
     return pack_documents(documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
                           capacity=2048, end_id=0)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its place in one of eight shards of nearly equal bytes."""
+    dealt = shard_documents(documents(spark, base_dir), shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the licences that its text or one of its lines states."""
+    return find_licenses(documents(spark, base_dir), known_licenses(spark))
+
+
+def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how like its fingerprint is to that of an edited text and of the next document.
+
+    The edit puts the start of the next document, by id, in place of the
+    last quarter of the text.
+    """
+    rows, order = with_next_text(documents(spark, base_dir))
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring(
+        F.coalesce(F.lead("text").over(order), F.lit("")), F.lit(1), quarter)))
+    rows = rows.select("id", "range", "guest", "text", "edited", F.length("text").cast("long").alias("n_chars"),
+                       F.sha2("edited", 256).alias("edited_sha256"))
+    rows = add_fingerprint(rows, F.col("text"), "own").drop("text")
+    rows = add_fingerprint(rows, F.col("edited"), "changed").drop("edited")
+    rows = rows.withColumn("next", F.lead("own").over(order)).where("not guest")
+    return rows.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+                       as_text(F.col("changed")).alias("edited_fingerprint"),
+                       likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+                       likeness(F.col("own"), F.col("next")).alias("near_next"))
