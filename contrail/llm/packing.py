@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from contrail.llm.common import cut
 
-#: Words whose ids a task remembers, and as many of their parts (about 200 MB).
-REMEMBERED = 600_000
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Words whose ids a task remembers (about 100 MB).
+REMEMBERED = 500_000
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -40,8 +40,8 @@ PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, part
 class WordTokens:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that never join characters across white space. Ids are
-    kept as little-endian unsigned 32-bit integers.
+    For tokenizers that ignore case and never join characters across white
+    space. Ids are kept as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, tokenizer: str):
@@ -52,45 +52,46 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        split, runs, other = {}, set(), set()
+        """Find the ids of new words; letters and the marks after them are separate tokens."""
+        known, parts = self.known, set()
         for w in words:
-            text = w.decode()
-            core = text.rstrip(_MARKS)
-            # Letters and the marks after them are tokenized as two words.
-            parts = (core, text[len(core):]) if core.isalpha() else (text,)
-            split[w] = parts = [p.lower() if p.isascii() else p for p in parts if p]
-            (runs if core.isalpha() else other).update(parts)
-        runs = list(runs - self.parts.keys())
-        for at in range(0, len(runs), 1000):
-            some = runs[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            core = w.rstrip(_MARKS)
+            if core.isalpha() or core.decode().isalpha():
+                parts.add(core)
+                parts.add(w[len(core):])
+        parts.discard(b"")
+        new = [p for p in parts if p not in known]
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            joined = self._ids(b" ".join(some).decode())
+            ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(joined, "<u4")]) + 4).tolist()
             if len(ends) == len(some):
-                joined = ids.tobytes()
-                for part, a, b in zip(some, [0, *(4 * ends[:-1]).tolist()], (4 * ends).tolist()):
-                    self.parts[part] = joined[a:b]
+                known.update(zip(some, [joined[a:b] for a, b in zip([0, *ends], ends)]))
             else:
-                other.update(some)
-        new = list(other - self.parts.keys())
-        for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(ids.ids, "<u4").tobytes()
-        for w, parts in split.items():
-            self.words[w] = b"".join([self.parts[p] for p in parts])
+                known.update((part, self._ids(part.decode())) for part in some)
+        for w in words - parts:
+            core = w.rstrip(_MARKS)
+            known[w] = known[core] + known[w[len(core):]] if core in parts and core != w else self._ids(w.decode())
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        known = self.known
         for at in range(0, len(texts), 100):
-            some = [(t or "").encode().split() for t in texts[at:at + 100]]
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            if len(self.parts) > REMEMBERED:
-                self.parts.clear()
-            self._learn(set().union(*some) - self.words.keys())
-            for words in some:
-                yield b"".join(map(self.words.__getitem__, words))
+            some = [(t or "").encode() for t in texts[at:at + 100]]
+            split = [t.lower().split() for t in some]
+            if len(known) > REMEMBERED:
+                known.clear()
+            self._learn({w for w in set().union(*split) if w not in known})
+            for text, words in zip(some, split):
+                # Special tokens in a text are told apart by case.
+                special = any(t in text.lower() for t in self.special)
+                yield self._ids(text.decode()) if special else b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
