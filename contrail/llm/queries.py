@@ -12,7 +12,9 @@ from contrail.llm.decontaminate import find_benchmark_passages
 from contrail.llm.fingerprints import add_fingerprint, as_text, likeness, with_next_text
 from contrail.llm.language import fit_languages, language_of
 from contrail.llm.licenses import find_licenses, known_licenses
+from contrail.llm.lm_score import loss_differences, score_documents
 from contrail.llm.packing import pack_documents
+from contrail.llm.repeats import find_repeats
 from contrail.llm.secrets import RULES, find_secrets
 from contrail.llm.sharding import shard_documents
 from contrail.llm.simhash import near_duplicate_groups
@@ -91,3 +93,19 @@ def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
                        as_text(F.col("changed")).alias("edited_fingerprint"),
                        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
                        likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the bytes in strings of 200 bytes that occur more than once, and a digest of the rest."""
+    found = find_repeats(documents(spark, base_dir), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how much more a model of good documents expects it than a model of the rest."""
+    docs = documents(spark, base_dir)
+    good = read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    marked = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    scored = score_documents(docs.select("doc_id", "text"), loss_differences(marked, F.col("good")))
+    return scored.select("doc_id", "lm.n_tokens", "lm.score")
