@@ -78,20 +78,28 @@ def first_digits(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield values[starts].view(np.int64), starts + at, np.diff(np.concatenate((starts, [len(where)])))
 
 
+def _frame(blobs: list[bytes], columns: dict[str, list[np.ndarray]], like: str) -> pd.DataFrame:
+    """One frame of parts that each belong to one blob."""
+    blob = np.repeat(np.array(blobs, object), [len(x) for x in columns[like]]) if blobs else []
+    return pd.DataFrame({k: np.concatenate(v) if v else [] for k, v in columns.items()}).assign(blob=blob)
+
+
 def _stretches(length: int):
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                rows = []
+                blobs, columns = [], {"digit": [], "bytes": [], "first": [], "n": []}
                 for blob, text in zip(batch["blob"][at:at + 200], batch["text"][at:at + 200]):
                     text = text.encode()
                     for digit, first, n in first_digits(text, length):
                         ends = (first + n + length - 1).tolist()
-                        same = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), ends)]
-                        rows.append(pd.DataFrame({"digit": digit, "bytes": np.array(same, np.uint64).view(np.int64),
-                                                  "blob": blob, "first": first.astype(np.int32), "n": n.astype(np.int32)}))
-                if rows:
-                    yield pd.concat(rows)
+                        same = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), ends)),
+                                           np.uint64, len(first)).view(np.int64)
+                        blobs.append(blob)
+                        for k, v in zip(columns, (digit, same, first.astype(np.int32), n.astype(np.int32))):
+                            columns[k].append(v)
+                if blobs:
+                    yield _frame(blobs, columns, "digit")
     return of
 
 
@@ -103,9 +111,9 @@ def _open_bytes(length: int):
                 rows = []
                 for blob, text, parts in zip(*(batch[c][at:at + 200] for c in ("blob", "text", "parts"))):
                     text = text.encode()
-                    rows += [(p["digit"], p["many"], blob, p["first"], p["n"], text[p["first"]:p["first"] + p["n"] + length - 1])
+                    rows += [(p["digit"], blob, p["first"], p["n"], text[p["first"]:p["first"] + p["n"] + length - 1])
                              for p in parts]
-                yield pd.DataFrame(rows, columns=["digit", "many", "blob", "first", "n", "bytes"])
+                yield pd.DataFrame(rows, columns=["digit", "blob", "first", "n", "bytes"])
     return of
 
 
@@ -166,11 +174,20 @@ def _sort_digits(length: int):
 
 
 def _each_string(length: int):
+    """Stretches to the hash of each string in them; equal strings also share their first digit."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for blob, first, n, text in zip(batch["blob"], batch["first"], batch["n"], batch["bytes"]):
-                yield pd.DataFrame({"string": [hashlib.blake2b(text[i:i + length], digest_size=16).digest() for i in range(n)],
-                                    "blob": blob, "first": np.arange(first, first + n, dtype=np.int32)})
+            for at in range(0, len(batch), 200):
+                blobs, columns = [], {"digit": [], "string": [], "first": []}
+                for blob, text, parts in zip(*(batch[c][at:at + 200] for c in ("blob", "text", "parts"))):
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    for p in parts:
+                        a, n = p["first"], p["n"]
+                        blobs.append(blob)
+                        columns["digit"].append(np.full(n, p["digit"]))
+                        columns["string"].append(run_hashes(data[a:a + n + length - 1], length).view(np.int64))
+                        columns["first"].append(np.arange(a, a + n, dtype=np.int32))
+                yield _frame(blobs, columns, "digit")
     return of
 
 
@@ -217,16 +234,18 @@ def find_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id",
     met = cut(stretches.drop("bytes").join(shared.select("digit", (F.col("a") == F.col("b")).alias("equal"),
                                                          (F.col("rows") > sort_limit).alias("many")), "digit"))
 
-    parts = met.where("not equal").groupBy("blob").agg(F.collect_list(F.struct("digit", "many", "first", "n")).alias("parts"))
-    opened = texts.join(parts, "blob").mapInPandas(
-        _open_bytes(length), "digit long, many boolean, blob binary, first int, n int, bytes binary")
+    def opened(which: str) -> DataFrame:
+        parts = met.where("not equal").where(which).groupBy("blob").agg(F.collect_list(F.struct("digit", "first", "n")).alias("parts"))
+        return texts.join(parts, "blob")
+
     run = "blob binary, first int, n int"
-    ordered = opened.where("not many").repartition("digit").sortWithinPartitions("digit")
+    ordered = opened("not many").mapInPandas(_open_bytes(length), "digit long, blob binary, first int, n int, bytes binary").repartition(
+        "digit").sortWithinPartitions("digit")
     found = met.where("equal").select("blob", "first", "n").union(ordered.mapInPandas(_sort_digits(length), run))
     if met.where("many and not equal").limit(1).count():
-        strings = opened.where("many").mapInPandas(_each_string(length), "string binary, blob binary, first int")
-        again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        found = found.union(strings.join(again, "string").select("blob", "first", F.lit(1).alias("n")))
+        strings = opened("many").mapInPandas(_each_string(length), "digit long, string long, blob binary, first int")
+        again = strings.groupBy("digit", "string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        found = found.union(strings.join(again, ["digit", "string"]).select("blob", "first", F.lit(1).alias("n")))
 
     runs = found.groupBy("blob").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     result = texts.join(runs, "blob", "left").mapInPandas(
