@@ -3,9 +3,10 @@
 Landed lines are cut into batches by the period of their ``received_at``
 and merged oldest first. Each merge reads the state left by the previous
 batch and writes a new version, committed through the commit log in
-:mod:`contrail.sources.storage`. A batch that is already committed is
-skipped, and a batch interrupted half-way is redone into a fresh folder, so
-re-applying a batch or resuming after a stop leaves the result unchanged.
+:mod:`contrail.sources.storage` under the time up to which lines were merged.
+The next call starts there, that very time included, so files that land later
+in a period are merged too. A batch interrupted half-way is redone into a
+fresh folder, and merging a line again leaves the result unchanged.
 Nothing is overwritten or deleted.
 """
 
@@ -23,6 +24,8 @@ from contrail.session import scratch_path
 from contrail.sources import storage, tables
 
 PERIODS = ("day", "month", "year")
+#: Batches are named for a time, so that names sort like times.
+_NAME = "b%Y%m%dT%H%M%S.%f"
 
 
 def _next_start(start: dt.datetime, period: str) -> dt.datetime:
@@ -33,24 +36,28 @@ def _next_start(start: dt.datetime, period: str) -> dt.datetime:
     return start.replace(year=start.year + 1)
 
 
-def batches_of(lines: DataFrame, period: str) -> list[tuple[str, DataFrame]]:
-    """Cut landed lines into (batch id, lines) by received period, oldest first.
+def batches_of(lines: DataFrame, period: str, merged_until: str | None = None) -> list[tuple[str, DataFrame]]:
+    """Cut landed lines into (name, lines) by received period, oldest first.
 
-    Each batch is selected by a ``received_at`` range, which reaches the
-    Parquet scan as a pushed filter, so row groups of other periods are
-    skipped. Only the list of period starts (one value per period) is
-    read back to the driver.
+    A batch is named for its latest ``received_at``; lines received before
+    ``merged_until``, the name of an earlier batch, are left out. Each batch
+    is selected by a ``received_at`` range, which reaches the Parquet scan as
+    a pushed filter, so row groups of other periods are skipped. Only one
+    value per period is read back to the driver.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}")
-    starts = [r[0] for r in lines.select(F.date_trunc(period, "received_at").cast("timestamp_ntz").alias("b"))
-              .where(F.col("b").isNotNull()).distinct().orderBy("b").collect()]
+    since = dt.datetime.strptime(merged_until, _NAME) if merged_until else dt.datetime.min
+    if merged_until:
+        lines = lines.where(F.col("received_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
+    starts = (lines.where(F.col("received_at").isNotNull())
+              .groupBy(F.date_trunc(period, "received_at").cast("timestamp_ntz").alias("b"))
+              .agg(F.max("received_at").cast("timestamp_ntz").alias("last")).orderBy("b").collect())
     out = []
-    for start in starts:
-        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    for start, last in starts:
+        lo = F.lit(max(start, since).isoformat(sep=" ")).cast("timestamp_ntz")
         hi = F.lit(_next_start(start, period).isoformat(sep=" ")).cast("timestamp_ntz")
-        batch_id = "b" + start.strftime("%Y%m%d")
-        out.append((batch_id, lines.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))))
+        out.append((last.strftime(_NAME), lines.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))))
     return out
 
 
@@ -70,13 +77,11 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
     the latest count table.
     """
     seen_root, counts_root = f"{state_dir}/seen", f"{state_dir}/counts"
-    seen_paths: list[str] = []
-    latest = None
-    for b, batch_lines in batches_of(lines, period):
-        done = storage.committed_attempt(spark, counts_root, b)
-        if done is not None:
-            seen_paths.append(storage.committed_attempt(spark, seen_root, b))
-            latest = done
+    done, seen = storage.committed_attempts(spark, counts_root), storage.committed_attempts(spark, seen_root)
+    seen_paths = [seen[b] for b in sorted(done)]
+    latest = done[max(done)] if done else None
+    for b, batch_lines in batches_of(lines, period, max(done, default=None)):
+        if b in done:
             continue
 
         batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines)).persist()
@@ -134,11 +139,10 @@ def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str,
     row of the latest line seen so far. Returns the latest version.
     """
     root = f"{state_dir}/flights"
-    latest = None
-    for b, batch_lines in batches_of(lines, period):
-        done = storage.committed_attempt(spark, root, b)
-        if done is not None:
-            latest = done
+    done = storage.committed_attempts(spark, root)
+    latest = done[max(done)] if done else None
+    for b, batch_lines in batches_of(lines, period, max(done, default=None)):
+        if b in done:
             continue
         validated = parse.validate_flight_lines(batch_lines)
         rows = validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER).persist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,26 +56,23 @@ INGEST_WEATHER_COLUMNS = ["file_name", "line_no", "received_at", *WEATHER_COLUMN
 QUARANTINE_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
 
 
-def ingest_lines(validated: DataFrame, columns: list[str], out_root: str, table: str, run: str) -> None:
+def ingest_lines(validated: DataFrame, columns: list[str], out_root: str, table: str) -> None:
     """Split validated lines into ``{out_root}/{table}`` and ``{out_root}/quarantine``.
 
-    ``run`` names this ingest (for example the landing day). Each output is
-    committed once per run through the commit log, so repeating or resuming
-    a run stores every line once and never rewrites earlier output. Tables
-    are partitioned by landing month for pruning.
+    Lines that either output already holds, by file name and line number, are
+    left out, so every call stores what is new and a repeated or resumed one
+    stores each line once. Each output is committed through the commit log;
+    earlier output is never rewritten.
     """
     spark = validated.sparkSession
-    month = F.date_format(F.col("received_at"), "yyyy-MM").alias("received_month")
-    validated = validated.persist()
-    try:
-        storage.run_once(spark, f"{out_root}/{table}", run,
-                         lambda: validated.where(F.col("reason").isNull()).select(*columns, month),
-                         partition_by=["received_month"])
-        storage.run_once(spark, f"{out_root}/quarantine", run,
-                         lambda: validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, month),
-                         partition_by=["received_month"])
-    finally:
-        validated.unpersist()
+    for name, kept, wanted in ((table, F.col("reason").isNull(), columns),
+                               ("quarantine", F.col("reason").isNotNull(), QUARANTINE_COLUMNS)):
+        rows = validated.where(kept)
+        stored = storage.read_committed(spark, f"{out_root}/{name}")
+        if stored is not None:
+            rows = rows.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        storage.run_once(spark, f"{out_root}/{name}", f"run-{uuid.uuid4().hex}",
+                         lambda rows=rows, wanted=wanted: rows.select(*wanted))
 
 
 def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[str]) -> DataFrame:
@@ -82,14 +81,14 @@ def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[
     return df.select(*columns) if df is not None else None
 
 
-def ingest_flight_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
+def ingest_flight_lines(lines: DataFrame, out_root: str) -> None:
     """Validate flight data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.validate_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights", run)
+    ingest_lines(parse.validate_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights")
 
 
-def ingest_weather_lines(lines: DataFrame, out_root: str, run: str = "all") -> None:
+def ingest_weather_lines(lines: DataFrame, out_root: str) -> None:
     """Validate weather data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.validate_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather", run)
+    ingest_lines(parse.validate_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather")
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from contrail.operators import parse
 from contrail.plans import batches, jobs
-from contrail.plans.file_queries import audit_files, duplicate_lines, late_lines
+from contrail.plans.file_queries import audit_files, duplicate_lines, ingest_flight_lines, late_lines, read_ingested
 from contrail.schemas import LANDED_LINES
 
 HEADER = ("Date,Airline,Airline_code,Arrival_airport,Arrival_state,Departure_Airport,Departure_State,"
@@ -16,10 +16,10 @@ HEADER = ("Date,Airline,Airline_code,Arrival_airport,Arrival_state,Departure_Air
           "DC_Longitude,DC_Latitude,Longitude,Latitude,Route,Path_order")
 
 
-def flight(date, airline="EV", code="20366", arr="ORD", dep="MOB", lat="30.69", delay="30", path="1"):
+def flight(date, airline="QX", code="71904", arr="BOI", dep="ICT", lat="37.65", delay="12", path="1"):
     # Made-up flight lines in the landed layout.
-    return (f"{date},{airline},{code},{arr},LA,{dep},AL,1820,-10,2048,{delay},2018,1830,"
-            f"-88.24,30.69,-88.24,{lat},AL to LA,{path}")
+    return (f"{date},{airline},{code},{arr},NV,{dep},KS,0715,4,0932,{delay},0925,0711,"
+            f"-97.43,37.65,-97.43,{lat},KS to NV,{path}")
 
 
 def landed(spark, lines, start=dt.datetime(2016, 1, 2)):
@@ -29,9 +29,9 @@ def landed(spark, lines, start=dt.datetime(2016, 1, 2)):
 
 @pytest.fixture()
 def sample_lines():
-    ev = [flight("2006/3/14")] * 3 + [flight("2006/5/14")] * 2 + [flight("2006/7/14")] * 2 + [flight("2006/9/14")] * 3
-    yv = [flight(d, "YV", "20378", "SLC", "MGM", "32.3") for d in ["2006/9/8", "2006/9/8", "2006/9/8", "2015/12/8", "2015/8/8"]]
-    return [HEADER] + ev + yv
+    qx = [flight("2018/1/9")] * 2 + [flight("2018/2/20"), flight("2018/4/2")] + [flight("2018/11/30")] * 2
+    wj = [flight(d, "WJ", "30127", "GEG", "FAT", "36.8") for d in ["2019/2/7", "2018/6/3", "2019/2/7"]]
+    return [HEADER] + qx + wj
 
 
 def values(df):
@@ -40,14 +40,14 @@ def values(df):
 
 def test_median_job_lines(spark, sample_lines):
     out = values(jobs.median_date_lines(landed(spark, sample_lines)))
-    assert out == ["EV : 2006/5/14 2006/7/14", "YV : 2006/9/8"]
+    assert out == ["QX : 2018/2/20 2018/4/2", "WJ : 2019/2/7"]
 
 
 def test_daily_counts_and_airline_counts(spark, sample_lines):
-    lines = landed(spark, sample_lines + ["", HEADER, flight("2006/3/14") + "\r"])
-    assert values(jobs.airline_count_lines(lines)) == ["EV: 4", "YV: 3"]
-    assert "EV 2006/3/14: 1" in values(jobs.daily_count_lines(lines))
-    bad = landed(spark, [flight("2006/2/30", "ZZ")])
+    lines = landed(spark, sample_lines + ["", HEADER, flight("2018/1/9") + "\r"])
+    assert values(jobs.airline_count_lines(lines)) == ["QX: 4", "WJ: 2"]
+    assert "QX 2018/1/9: 1" in values(jobs.daily_count_lines(lines))
+    bad = landed(spark, [flight("2018/2/30", "ZZ")])
     assert values(jobs.daily_count_lines(bad)) == ["ZZ : 1"]
     assert values(jobs.median_date_lines(bad)) == []
 
@@ -55,35 +55,35 @@ def test_daily_counts_and_airline_counts(spark, sample_lines):
 def test_distinct_and_dedup_jobs_keep_one_header(spark, sample_lines):
     lines = landed(spark, sample_lines + [HEADER, ""])
     distinct = values(jobs.distinct_lines(lines))
-    assert len(distinct) == 9 and "" in distinct
+    assert len(distinct) == 8 and "" in distinct
     dedup = values(jobs.dedup_flight_lines(lines))
-    assert len(dedup) == 8 and HEADER in dedup
+    assert len(dedup) == 7 and HEADER in dedup
 
 
 def test_dedup_job_keeps_smallest_line(spark):
-    lines = landed(spark, [flight("2006/3/14", delay="5"), flight("2006/3/14", delay="30")])
-    assert values(jobs.dedup_flight_lines(lines)) == [flight("2006/3/14", delay="30")]
+    lines = landed(spark, [flight("2018/1/9", delay="5"), flight("2018/1/9", delay="12")])
+    assert values(jobs.dedup_flight_lines(lines)) == [flight("2018/1/9", delay="12")]
 
 
 def test_enrich_job(spark, sample_lines):
     out = values(jobs.enrich_lines(landed(spark, sample_lines)))
-    assert len(out) == 8
+    assert len(out) == 7
     header = [v for v in out if v.startswith("Date")][0]
     assert header.endswith(",Path_order,GEOHASH_LATITUDE_LONGTITUDE")
     assert ",Arrival_airport-Departure_Airport,Arrival_state,Departure_State," in header
-    ev = [v for v in out if v.startswith("2006/3/14,EV")][0]
-    assert ",ORD-MOB,LA,AL," in ev and ev.endswith(",1000000000,dj3q84cw4yxh")
-    short = values(jobs.enrich_lines(landed(spark, ["2006/3/14,EV,1,ORD,LA,MOB"])))
-    assert short == ["2006/3/14,EV,1,ORD-MOB,LA" + "," * 13 + ","]
+    qx = [v for v in out if v.startswith("2018/1/9,QX")][0]
+    assert ",BOI-ICT,NV,KS," in qx and qx.endswith(",1000000000,9ydwnvvxhkwq")
+    short = values(jobs.enrich_lines(landed(spark, ["2018/1/9,QX,1,BOI,NV,ICT"])))
+    assert short == ["2018/1/9,QX,1,BOI-ICT,NV" + "," * 13 + ","]
 
 
 def test_join_job(spark, sample_lines):
     # Made-up weather lines: five fields (no wind) under a six-field header.
-    weather = ["Date,airport,time,temperature,snow,wind", "2006/3/14,ORD,2041,35,18.6",
-               "2006/9/8,SLC,0653,41,0", "2006/10/22,MCO,0800,70,0"]
+    weather = ["Date,airport,time,temperature,snow,wind", "2018/1/9,BOI,1630,-4,2.5",
+               "2019/2/7,GEG,0410,8,0", "2018/12/1,TUS,1115,61,0"]
     out = values(jobs.join_weather_lines(landed(spark, sample_lines), landed(spark, weather)))
-    assert len(out) == 6
-    assert out[0].startswith("ORD-2006/3/14\t2006/3/14,EV") and out[0].endswith("\t2006/3/14,ORD,2041,35,18.6")
+    assert len(out) == 4
+    assert out[0].startswith("BOI-2018/1/9\t2018/1/9,QX") and out[0].endswith("\t2018/1/9,BOI,1630,-4,2.5")
 
 
 def test_job_fails_if_output_exists(spark, sample_lines):
@@ -97,22 +97,22 @@ def test_job_fails_if_output_exists(spark, sample_lines):
 
 
 def test_parse_flight_fields(spark):
-    lines = landed(spark, [flight("2006/03/14", lat="x"), flight("2006/2/30", lat="32.30"),
-                           "2006/3/14,EV,1,ORD,LA,MOB,AL,1820,-10,2048,30,2018", flight("2006/3/14", path=""),
-                           flight("2006/3/14") + "\r", "", HEADER])
+    lines = landed(spark, [flight("2018/01/09", lat="x"), flight("2018/2/30", lat="37.10"),
+                           "2018/1/9,QX,1,BOI,NV,ICT,KS,0715,4,0932,12,0925", flight("2018/1/9", path=""),
+                           flight("2018/1/9") + "\r", "", HEADER])
     rows = parse.parse_flight_lines(lines).orderBy("line_no").collect()
     assert len(rows) == 5
-    assert rows[4].raw == flight("2006/3/14") and rows[4].path_order == "1"
-    assert rows[0].flight_date == dt.date(2006, 3, 14) and rows[0].latitude is None
-    assert rows[1].flight_date is None and rows[1].latitude == 32.3
-    assert rows[2].arrival_delay == 30 and rows[2].route is None and rows[2].latitude is None
-    assert rows[3].path_order == "" and rows[3].route == "AL to LA"
+    assert rows[4].raw == flight("2018/1/9") and rows[4].path_order == "1"
+    assert rows[0].flight_date == dt.date(2018, 1, 9) and rows[0].latitude is None
+    assert rows[1].flight_date is None and rows[1].latitude == 37.1
+    assert rows[2].arrival_delay == 12 and rows[2].route is None and rows[2].latitude is None
+    assert rows[3].path_order == "" and rows[3].route == "KS to NV"
 
 
 def test_flight_validation_reasons(spark):
-    lines = landed(spark, [flight("2006/3/14"), flight("2006/3/14", lat="x"), flight("2006/2/30"),
-                           flight("2006/3/14", lat="91"), flight("2006/3/14", delay="99999999999"),
-                           "2006/3/14,EV,1", flight("2006/3/14") + ",free text"])
+    lines = landed(spark, [flight("2018/1/9"), flight("2018/1/9", lat="x"), flight("2018/2/30"),
+                           flight("2018/1/9", lat="91"), flight("2018/1/9", delay="99999999999"),
+                           "2018/1/9,QX,1", flight("2018/1/9") + ",free text"])
     got = [r.reason for r in parse.validate_flight_lines(lines).orderBy("line_no").collect()]
     assert got == [None, "bad_number", "bad_date", "coordinate_out_of_range", "bad_integer", "too_few_fields", None]
 
@@ -127,37 +127,56 @@ def test_weather_lines(spark):
 
 
 def test_audit_late_and_duplicates(spark, sample_lines):
-    lines = landed(spark, sample_lines + ["", flight("2006/3/14") + "\r"], start=dt.datetime(2006, 9, 20, 12))
+    lines = landed(spark, sample_lines + ["", flight("2018/1/9") + "\r"], start=dt.datetime(2018, 12, 5, 12))
     audit = audit_files(lines).collect()[0]
-    assert (audit.n_lines, audit.n_header, audit.n_empty, audit.crlf) == (18, 1, 1, True)
-    assert audit.n_valid + audit.n_invalid == 16
+    assert (audit.n_lines, audit.n_header, audit.n_empty, audit.crlf) == (12, 1, 1, True)
+    assert audit.n_valid + audit.n_invalid == 10
     late = late_lines(lines).collect()
-    # Every 2006 line (10 EV, 3 YV, the CR copy) is 6 or more days late; 2015 lines are not.
-    assert all(r.lateness_days >= 3 for r in late) and len(late) == 14
-    assert min(r.lateness_days for r in late) == 6
+    # Every 2018 line (6 QX, 1 WJ, the CR copy) is 5 or more days late; 2019 lines are not.
+    assert all(r.lateness_days >= 3 for r in late) and len(late) == 8
+    assert min(r.lateness_days for r in late) == 5
     dups = {r.line: r.copies for r in duplicate_lines(lines).collect()}
-    assert dups[flight("2006/3/14")] == 4
+    assert dups[flight("2018/1/9")] == 3
 
 
 def test_batch_merges_are_idempotent(spark, sample_lines):
-    lines = landed(spark, sample_lines + [flight("2006/3/14", delay="31")], start=dt.datetime(2016, 1, 30))
+    lines = landed(spark, sample_lines + [flight("2018/1/9", delay="31")], start=dt.datetime(2016, 1, 30))
     state = tempfile.mkdtemp(prefix="contrail-test-state-")
     first = sorted(map(tuple, batches.merge_daily_counts(spark, lines, state, "day").collect()))
     again = sorted(map(tuple, batches.merge_daily_counts(spark, lines, state, "day").collect()))
     assert first == again
-    assert dict(((a, d), n) for a, d, n in first)[("EV", dt.date(2006, 3, 14))] == 2
+    assert dict(((a, d), n) for a, d, n in first)[("QX", dt.date(2018, 1, 9))] == 2
     state2 = tempfile.mkdtemp(prefix="contrail-test-state-")
     merged = batches.merge_flight_upserts(spark, lines, state2, "day")
-    row = merged.where("flight_date = DATE'2006-03-14' AND airline_code = '20366'").collect()
+    row = merged.where("flight_date = DATE'2018-01-09' AND airline_code = '71904'").collect()
     assert len(row) == 1 and row[0].arrival_delay == 31
     again = batches.merge_flight_upserts(spark, lines, state2, "day")
     assert sorted(map(str, merged.collect())) == sorted(map(str, again.collect()))
 
 
+def test_lines_that_land_later_in_a_period_are_merged(spark, sample_lines):
+    start = dt.datetime(2018, 3, 10)
+    early = landed(spark, sample_lines[:6], start)
+    # The same file with lines that landed ten days later in the same month.
+    later = [("f2.csv", i + 1, start + dt.timedelta(days=10), x) for i, x in enumerate([flight("2018/1/9", delay="40"), *sample_lines[6:]])]
+    whole = early.union(spark.createDataFrame(later, LANDED_LINES))
+    for merge in (batches.merge_daily_counts, batches.merge_flight_upserts):
+        state, fresh = (tempfile.mkdtemp(prefix="contrail-test-state-") for _ in range(2))
+        merge(spark, early, state, "month")
+        got = sorted(map(str, merge(spark, whole, state, "month").collect()))
+        assert got == sorted(map(str, merge(spark, whole, fresh, "month").collect()))
+        assert got == sorted(map(str, merge(spark, whole, state, "month").collect()))
+    out = tempfile.mkdtemp(prefix="contrail-test-ingest-")
+    for lines in (early, whole, whole):
+        ingest_flight_lines(lines, out)
+    stored = [(r.file_name, r.line_no) for r in read_ingested(spark, out, "flights", ["file_name", "line_no"]).collect()]
+    assert len(stored) == len(set(stored)) == whole.where("line not like 'Date%'").count()
+
+
 def test_strict_parsing_fails_on_invalid_lines(spark):
-    good = landed(spark, [HEADER, flight("2006/3/14")])
+    good = landed(spark, [HEADER, flight("2018/1/9")])
     assert parse.parse_flight_lines(good, strict=True).count() == 1
-    bad = landed(spark, [flight("2006/3/14"), flight("2006/3/14", lat="x")])
+    bad = landed(spark, [flight("2018/1/9"), flight("2018/1/9", lat="x")])
     assert parse.parse_flight_lines(bad).count() == 2
     with pytest.raises(Exception, match="invalid line"):
         # Counting reads no parsed column; the check still runs because it is a filter.
@@ -170,7 +189,7 @@ def test_strict_parsing_fails_on_invalid_lines(spark):
 def test_classify_and_rewrite_header(spark, sample_lines):
     lines = landed(spark, sample_lines + [HEADER])
     kinds = {r.value: r.is_data for r in parse.classify_lines(lines).collect()}
-    assert kinds[HEADER] is False and kinds[flight("2006/3/14")] is True
+    assert kinds[HEADER] is False and kinds[flight("2018/1/9")] is True
     assert [r.value for r in jobs.rewrite_headers(lines).collect()] == [
         "Date,Airline,Airline_code,Arrival_airport-Departure_Airport,Arrival_state,Departure_State,"
         "Departure_actual,Departure_delay,Arrival_actual,Arrival_delay,Arrival_schedule,Departure_schedule,"

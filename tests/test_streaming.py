@@ -10,10 +10,10 @@ from contrail.streaming import jobs as sj
 T0 = dt.datetime(2016, 3, 1, 8)
 
 
-def flight(date, airport="ORD", airline="EV", delay="30"):
+def flight(date, airport="BOI", airline="QX", delay="12"):
     # Made-up flight lines in the landed layout.
-    return (f"{date},{airline},20366,{airport},LA,MOB,AL,1820,-10,2048,{delay},2018,1830,"
-            f"-88.24,30.69,-88.24,30.69,AL to LA,1")
+    return (f"{date},{airline},71904,{airport},NV,ICT,KS,0715,4,0932,{delay},0925,0711,"
+            f"-97.43,37.65,-97.43,37.65,KS to NV,1")
 
 
 def drop(spark, folder, name, rows):
@@ -35,7 +35,7 @@ def few_state_partitions():
 
 def test_ingest_restarts_keep_each_line_once(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
-    drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, "2016/3/1,EV")])
+    drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, "2016/3/1,QX")])
     run(sj.start_flight_ingest(sj.landed_line_stream(spark, land), f"{out}/t", f"{out}/q", f"{out}/c"))
     drop(spark, land, "p2", [("b", 1, T0 + dt.timedelta(hours=1), flight("2016/3/1", delay="5"))])
     for _ in range(2):
@@ -66,7 +66,7 @@ def test_daily_counts_set_late_lines_aside(spark, tmp_path):
     drop(spark, land, "p1", rows)
     run(sj.start_daily_counts_late(sj.landed_line_stream(spark, land), f"{out}/n", f"{out}/late", f"{out}/c"))
     counts = {(r.airline, r.flight_date): r.n_flights for r in sj.daily_counts(spark, f"{out}/n").collect()}
-    assert counts == {("EV", dt.date(2016, 3, 1)): 1}
+    assert counts == {("QX", dt.date(2016, 3, 1)): 1}
     assert [r.line_no for r in spark.read.parquet(f"{out}/late").collect()] == [2]
     final = sj.final_daily_counts(spark, f"{out}/n", "2016-03-05 00:00:00").count()
     early = sj.final_daily_counts(spark, f"{out}/n", "2016-03-04 12:00:00").count()
@@ -75,14 +75,14 @@ def test_daily_counts_set_late_lines_aside(spark, tmp_path):
 
 def test_stream_join_pairs_lines_within_bound(spark, tmp_path):
     fl, wl, out = str(tmp_path / "f"), str(tmp_path / "w"), str(tmp_path / "out")
-    drop(spark, fl, "p1", [("f", 1, T0, flight("2016/3/1")), ("f", 2, T0, flight("2016/3/1", airport="SLC"))])
+    drop(spark, fl, "p1", [("f", 1, T0, flight("2016/3/1")), ("f", 2, T0, flight("2016/3/1", airport="GEG"))])
     # Made-up weather lines: one within 48 hours, one three days later.
-    drop(spark, wl, "p1", [("w", 1, T0 + dt.timedelta(hours=47), "2016/3/1,ORD,0800,35,0"),
-                           ("w", 2, T0 + dt.timedelta(days=3), "2016/3/1,ORD,0900,36,0")])
+    drop(spark, wl, "p1", [("w", 1, T0 + dt.timedelta(hours=47), "2016/3/1,BOI,0520,-2,0"),
+                           ("w", 2, T0 + dt.timedelta(days=3), "2016/3/1,BOI,1740,6,0")])
     run(sj.start_weather_join(sj.landed_line_stream(spark, fl), sj.landed_line_stream(spark, wl),
                               f"{out}/pairs", f"{out}/c"))
     pairs = spark.read.parquet(f"{out}/pairs").collect()
-    assert [(r.airport, r.weather_line) for r in pairs] == [("ORD", "2016/3/1,ORD,0800,35,0")]
+    assert [(r.airport, r.weather_line) for r in pairs] == [("BOI", "2016/3/1,BOI,0520,-2,0")]
 
 
 def test_hourly_arrivals_and_enrichment(spark, tmp_path):
@@ -96,4 +96,4 @@ def test_hourly_arrivals_and_enrichment(spark, tmp_path):
     assert hours == {T0: (2, 3), T0 + dt.timedelta(hours=1): (1, 1)}
     run(sj.start_enrichment(sj.landed_line_stream(spark, land), f"{out}/e", f"{out}/c2"))
     lines = sorted(r.value for r in spark.read.text(f"{out}/e").collect())
-    assert len(lines) == 2 and all(v.endswith(",1000000000,dj3q84cw4yxh") for v in lines)
+    assert len(lines) == 2 and all(v.endswith(",1000000000,9ydwnvvxhkwq") for v in lines)
