@@ -36,12 +36,12 @@ def order_by_key_list(df: DataFrame, key: str, ranks: DataFrame, rank_name: str
                       key_name: str = "key") -> DataFrame:
     """All rows ordered by their key's list position, unlisted keys last.
 
-    Rows of one rank are spread by a hash of the row, so a rank that holds a
-    large share of the rows still splits across range partitions.
+    Rows of one rank are ordered by a number that each row gets before the
+    sort, so a rank that holds a large share of the rows, equal ones included,
+    still splits across range partitions.
     """
-    ranked = rank_by_key_list(df, key, ranks, key_name, rank_name)
-    spread = F.xxhash64(*[F.col(c) for c in ranked.columns])
-    return ranked.orderBy(F.col(rank_name).asc_nulls_last(), spread)
+    ranked = rank_by_key_list(df, key, ranks, key_name, rank_name).withColumn("__row", F.monotonically_increasing_id())
+    return ranked.orderBy(F.col(rank_name).asc_nulls_last(), "__row").drop("__row")
 
 
 def balanced_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
