@@ -14,13 +14,14 @@ always meet. Only digits that occur again elsewhere go on:
   bytes, each of which drops the suffixes left without a partner;
 * digits with very many differing stretches, such as the edge of a passage
   found everywhere, are counted string by string instead, which Spark
-  pre-aggregates, so that no task has to hold the group.
+  pre-aggregates, so that no task has to hold the group. Blocks of
+  neighbouring strings then look up which of theirs were counted twice.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,13 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import cut
+from contrail.session import scratch_path
 
 RUN = 32
 DIGIT = 40
 #: Stretches of one first digit that a task may sort.
 SORT_LIMIT = 2000
 #: Suffixes of a text that are looked at together, to bound memory.
-SLICE = 1 << 19
+SLICE = 1 << 17
+#: Repeated strings that a block looks its own up in at a time.
+LOOKUP = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -60,46 +64,58 @@ def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return out[:len(data) - size + 1]
 
 
-def first_digits(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(digit, first suffix, suffixes) of all stretches of a text."""
-    width = length - RUN + 1
-    for at in range(0, len(text) - length + 1, SLICE):
-        data = np.frombuffer(text, np.uint8)[at:at + SLICE + length - 1]
-        low = run_hashes(data, RUN)
-        low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        values, where, size = low, np.arange(len(low), dtype=np.int32), 1
-        while size < width:
-            step = min(size, width - size)
-            right = values[step:] < values[:-step]
-            where = np.where(right, where[step:], where[:-step])
-            values = np.where(right, values[step:], values[:-step])
-            size += step
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(where)) + 1))
-        yield values[starts].view(np.int64), starts + at, np.diff(np.concatenate((starts, [len(where)])))
-
-
-def _frame(blobs: list[bytes], columns: dict[str, list[np.ndarray]], like: str) -> pd.DataFrame:
-    """One frame of parts that each belong to one blob."""
-    blob = np.repeat(np.array(blobs, object), [len(x) for x in columns[like]]) if blobs else []
-    return pd.DataFrame({k: np.concatenate(v) if v else [] for k, v in columns.items()}).assign(blob=blob)
+def slices(blobs: Iterable[bytes], texts: Iterable[str], length: int) -> Iterator[list[tuple[bytes, int, bytes]]]:
+    """Lists of (blob, first byte, bytes), each list of at most two ``SLICE``; every string is in one slice."""
+    some, size = [], 0
+    for blob, text in zip(blobs, texts):
+        text = text.encode()
+        for at in range(0, len(text) - length + 1, SLICE):
+            part = text[at:at + SLICE + length - 1]
+            if some and size + len(part) > 2 * SLICE:
+                yield some
+                some, size = [], 0
+            some.append((blob, at, part))
+            size += len(part)
+    if some:
+        yield some
+
+
+def first_digits(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(digit, its place, first suffix, suffixes) of all stretches of joined slices that end at ``ends``."""
+    low = run_hashes(np.frombuffer(text, np.uint8), RUN)
+    low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    # The low bits hold the place, so that one minimum finds both; of equal runs the first wins.
+    places = np.uint64((1 << (len(low)).bit_length()) - 1)
+    least, size, width = low & ~places | np.arange(len(low), dtype=np.uint64), 1, length - RUN + 1
+    while size < width:
+        step = min(size, width - size)
+        least = np.minimum(least[step:], least[:-step])
+        size += step
+    whole = np.ones(len(text), bool)
+    whole[np.subtract.outer(ends, np.arange(1, length))] = False
+    begin = np.flatnonzero(whole)
+    place = (least[begin] & places).astype(np.int64)
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    return low[place[new]].view(np.int64), place[new], begin[new], np.diff(new, append=len(begin))
 
 
 def _stretches(length: int):
+    """Texts to stretches; copies that a task has already met add nothing."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met = set()
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                blobs, columns = [], {"digit": [], "bytes": [], "first": [], "n": []}
-                for blob, text in zip(batch["blob"][at:at + 200], batch["text"][at:at + 200]):
-                    text = text.encode()
-                    for digit, first, n in first_digits(text, length):
-                        ends = (first + n + length - 1).tolist()
-                        same = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), ends)),
-                                           np.uint64, len(first)).view(np.int64)
-                        blobs.append(blob)
-                        for k, v in zip(columns, (digit, same, first.astype(np.int32), n.astype(np.int32))):
-                            columns[k].append(v)
-                if blobs:
-                    yield _frame(blobs, columns, "digit")
+            batch = batch[~batch["blob"].isin(met)].drop_duplicates("blob")
+            met.update(batch["blob"])
+            for some in slices(batch["blob"], batch["text"], length):
+                blobs, at, parts = zip(*some)
+                text, ends = b"".join(parts), np.cumsum([len(p) for p in parts])
+                digit, place, first, n = first_digits(text, ends, length)
+                same = (xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (first + n + length - 1).tolist()))
+                part = np.searchsorted(ends, first, "right")
+                shift = np.array(at) - np.concatenate(([0], ends[:-1]))
+                yield pd.DataFrame({"digit": digit, "bytes": np.fromiter(same, np.uint64, len(first)).view(np.int64),
+                                    "blob": np.array(blobs, object)[part], "first": first + shift[part], "n": n,
+                                    "before": place - first})
     return of
 
 
@@ -173,24 +189,39 @@ def _sort_digits(length: int):
     return of
 
 
-def _each_string(length: int):
-    """Stretches to the hash of each string in them; equal strings also share their first digit."""
+def _blocks(length: int):
+    """Stretches to blocks of neighbouring strings, each with the hashes of its strings and of what they share.
+
+    Blocks are laid out from the first digit, so equal strings lie in blocks that share the same bytes.
+    """
+    size = max(1, length // 3)
+
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                blobs, columns = [], {"digit": [], "string": [], "first": []}
+                rows = []
                 for blob, text, parts in zip(*(batch[c][at:at + 200] for c in ("blob", "text", "parts"))):
                     data = np.frombuffer(text.encode(), np.uint8)
                     for p in parts:
-                        a, n = p["first"], p["n"]
-                        blobs.append(blob)
-                        columns["digit"].append(np.full(n, p["digit"]))
-                        columns["string"].append(run_hashes(data[a:a + n + length - 1], length).view(np.int64))
-                        columns["first"].append(np.arange(a, a + n, dtype=np.int32))
-                yield _frame(blobs, columns, "digit")
+                        first, n, before = p["first"], p["n"], p["before"]
+                        part = data[first:first + n + length - 1]
+                        strings, shared = (run_hashes(part, x).view(np.int64) for x in (length, length - size + 1))
+                        for block in range((before - n + 1) // size, before // size + 1):
+                            end = before - block * size
+                            a, b = max(0, end - size + 1), min(n, end + 1)
+                            rows.append((p["digit"], shared[end], blob, first + a, strings[a:b]))
+                yield pd.DataFrame(rows, columns=["digit", "shared", "blob", "first", "strings"])
     return of
 
 
+def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks with lists of repeated strings to runs of repeated suffixes."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            rows = batch[at:at + 200].assign(n=lambda x: x["strings"].map(len))
+            yield _runs(rows, np.concatenate([np.isin(a, b) for a, b in zip(rows["strings"], rows["again"])]))
+
+
 def _cut_out(length: int):
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -226,16 +257,19 @@ def find_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id",
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.substring(F.sha2(text, 256), 1, 24)).alias("blob"), text.alias("text"))
-    # Each text once; all later steps read this one shuffle.
-    texts = rows.groupBy("blob").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-
-    stretches = texts.mapInPandas(_stretches(length), "digit long, bytes long, blob binary, first int, n int")
+    path = scratch_path(docs.sparkSession, "stretches")
+    # Copies left from several tasks do no harm: they are cut out whole anyway.
+    rows.select("blob", "text").mapInPandas(_stretches(length), "digit long, bytes long, blob binary, first int, n int, before int").write.parquet(path)
+    stretches = docs.sparkSession.read.parquet(path)
     shared = stretches.groupBy("digit").agg(F.count(F.lit(1)).alias("rows"), F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("rows > 1")
     met = cut(stretches.drop("bytes").join(shared.select("digit", (F.col("a") == F.col("b")).alias("equal"),
                                                          (F.col("rows") > sort_limit).alias("many")), "digit"))
 
+    # Each text once; all steps from here on read this one shuffle.
+    texts = rows.groupBy("blob").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+
     def opened(which: str) -> DataFrame:
-        parts = met.where("not equal").where(which).groupBy("blob").agg(F.collect_list(F.struct("digit", "first", "n")).alias("parts"))
+        parts = met.where("not equal").where(which).groupBy("blob").agg(F.collect_set(F.struct("digit", "first", "n", "before")).alias("parts"))
         return texts.join(parts, "blob")
 
     run = "blob binary, first int, n int"
@@ -243,11 +277,16 @@ def find_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id",
         "digit").sortWithinPartitions("digit")
     found = met.where("equal").select("blob", "first", "n").union(ordered.mapInPandas(_sort_digits(length), run))
     if met.where("many and not equal").limit(1).count():
-        strings = opened("many").mapInPandas(_each_string(length), "digit long, string long, blob binary, first int")
-        again = strings.groupBy("digit", "string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        found = found.union(strings.join(again, ["digit", "string"]).select("blob", "first", F.lit(1).alias("n")))
-
-    runs = found.groupBy("blob").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+        blocks = opened("many").mapInPandas(
+            _blocks(length), "digit long, shared long, blob binary, first int, strings array<long>")
+        key = ["digit", "shared"]
+        again = blocks.select(*key, F.explode("strings").alias("string")).groupBy(*key, "string").agg(
+            F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        lists = again.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / LOOKUP).alias("lists"))
+        again = again.join(lists, key).groupBy(*key, F.pmod("string", "lists").alias("list")).agg(F.collect_list("string").alias("again"))
+        found = found.union(blocks.join(again, key).select("blob", "first", "strings", "again").mapInPandas(_look_up, run))
+
+    runs = found.groupBy("blob").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
     result = texts.join(runs, "blob", "left").mapInPandas(
         _cut_out(length), "blob binary, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string")
     return rows.select("id", "blob").join(result, "blob").select(F.col("id").alias(id_column), "n_bytes", "spans", "kept_sha256")
