@@ -45,15 +45,17 @@ def axis_cell(v: str | Column, half_range: float) -> Column:
     return F.when(v < q * F.lit(width) - F.lit(half_range), q - 1).otherwise(q).cast("long")
 
 
+def _spread(cell: Column) -> Column:
+    """The 30 bits of ``cell`` with a zero before each: ever smaller halves move apart."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        cell = cell.bitwiseOR(F.shiftleft(cell, shift)).bitwiseAND(F.lit(mask))
+    return cell
+
+
 def interleave(lon_cell: str | Column, lat_cell: str | Column) -> Column:
     """The 60 geohash bits: longitude and latitude bits alternating, longitude first."""
-    lon_cell, lat_cell = _col(lon_cell), _col(lat_cell)
-    bits = F.lit(0).cast("long")
-    for i in range(BITS_PER_AXIS):
-        bits = (bits
-                .bitwiseOR(F.shiftleft(F.shiftright(lon_cell, i).bitwiseAND(F.lit(1)), 2 * i + 1))
-                .bitwiseOR(F.shiftleft(F.shiftright(lat_cell, i).bitwiseAND(F.lit(1)), 2 * i)))
-    return bits
+    return F.shiftleft(_spread(_col(lon_cell)), 1).bitwiseOR(_spread(_col(lat_cell)))
 
 
 def bits_to_text(bits: str | Column, precision: int = MAX_PRECISION) -> Column:

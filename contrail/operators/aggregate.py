@@ -91,13 +91,12 @@ def approx_distinct_per_key(df: DataFrame, keys: Sequence[str], value: Column,
                                  F.approx_count_distinct(value, relative_sd).alias(name))
 
 
-def top_counts(df: DataFrame, key: str, k: int, name: str = "n") -> DataFrame:
-    """The ``k`` most frequent non-null values of ``key`` with their counts.
+def top_counts(df: DataFrame, key: str, k: int, name: str = "n", tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``key`` with their estimated counts.
 
-    Counting aggregates partially per partition; only one row per distinct
-    value crosses the shuffle and the final top-k is a bounded heap
-    (``TakeOrderedAndProject``). Ties at the boundary are broken by the
-    value itself so the answer is repeatable.
+    One pass with a frequent-items sketch of at most ``tracked`` values, so
+    memory is bounded however many values there are. Counts are exact while
+    there are fewer distinct values than the sketch holds.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return counts.orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)
+    top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias(name))

@@ -39,9 +39,8 @@ def add_geohash(df: DataFrame, lat: str = "latitude", lon: str = "longitude",
     """
     cols = df.columns
     cells = df.withColumns({
-        "__gh_ok": valid_point(lat, lon),
         "__gh_x": F.when(valid_point(lat, lon), axis_cell(lon, 180.0)),
         "__gh_y": F.when(valid_point(lat, lon), axis_cell(lat, 90.0)),
     })
-    bits = cells.withColumn("__gh_bits", F.when(F.col("__gh_ok"), interleave("__gh_x", "__gh_y")))
+    bits = cells.withColumn("__gh_bits", interleave("__gh_x", "__gh_y"))
     return bits.select(*[F.col(c) for c in cols], bits_to_text("__gh_bits", precision).alias(name))

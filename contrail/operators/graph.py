@@ -9,6 +9,8 @@ never forces a replay of earlier iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,7 @@ def directed_edges(flights: DataFrame, src: str = "departure_airport", dst: str
     return rows.distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 10_000,
-                         block: int = 4) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, block: int = 4) -> DataFrame:
     """Label every vertex with the smallest id of its undirected component.
 
     Min-label propagation: each round every vertex takes the smallest label
@@ -49,29 +50,27 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     the labels are checkpointed; the loop ends when a block changes no label.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.distinct())
+    # A link from each vertex to itself keeps its own label among those offered.
+    both = _cut(both.union(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))).distinct())
 
     def step(labels: DataFrame) -> DataFrame:
         offered = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        return labels.union(offered).groupBy("id").agg(F.min("label").alias("label"))
+        return offered.groupBy("id").agg(F.min("label").alias("label"))
 
     labels = _cut(vertices.select("id", F.col("id").alias("label")))
-    done = 0
-    while done < max_iterations:
+    while True:
         new = labels
         for _ in range(block):
             new = step(new)
         new = _cut(new)
-        done += block
         old = labels.select("id", F.col("label").alias("__old"))
         changed = new.join(old, "id").where(F.col("label") < F.col("__old")).limit(1).count()
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
-def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest directed edges from the source to each reachable vertex.
 
     ``source`` holds the starting vertex in column ``id`` (one row); the
@@ -80,7 +79,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 10_000)
     e = _cut(edges.select("src", "dst").distinct())
     visited = _cut(source.where(F.col("id").isNotNull()).select("id", F.lit(0).alias("hops")))
     frontier = visited
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         reached = frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id")).distinct()
         new = reached.join(visited, "id", "left_anti").select("id", F.lit(step).alias("hops"))
         new = _cut(new)
@@ -88,11 +87,10 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iterations: int = 10_000)
             return visited
         visited = _cut(visited.union(new))
         frontier = new
-    raise RuntimeError("breadth-first search did not finish")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping: float = 0.85,
-             tolerance: float = 1e-5, max_iterations: int = 2_000, block: int = 10) -> DataFrame:
+             tolerance: float = 1e-5, block: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, summing to 1.
 
     Solves r(v) = (1 - d)/N + d * (sum over u of r(u) w(u,v) / W(u) + D / N),
@@ -142,19 +140,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping:
         return got.select("sink", "id", rank.alias("rank"))
 
     x = _cut(nodes.select("sink", "id", F.when(F.col("sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank")))
-    done = 0
-    while done < max_iterations:
+    while True:
         y = x
         for _ in range(block):
             y = step(y)
         y = _cut(y)
-        done += block
         old = x.select(F.col("sink").alias("o_sink"), F.col("id").alias("o_id"), F.col("rank").alias("__old"))
         delta = (y.where(~F.col("sink"))
                  .join(old, (y["sink"] == old["o_sink"]) & (y["id"] == old["o_id"]))
                  .agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0])
         x = y
-        if delta is not None and delta < tolerance:
+        if delta < tolerance:
             break
     # The solution sums to 1; the few-ppm shortfall left at the stop sits
     # with the extra vertex, so the real ranks are scaled to sum to 1.

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
-
 _UNIT_BITS = 53
 
 
@@ -28,13 +26,13 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float, see
 
     Each row's draw comes from :func:`uniform_hash`; a row is kept when its
     draw is below ``fraction`` or when it has the smallest draw of its
-    stratum. The per-stratum minimum is one row per stratum and is
-    broadcast only after a size check.
+    stratum. Adaptive execution picks the join from the measured size of the
+    minimums, one row per stratum.
     """
     strata = list(strata)
     drawn = df.withColumn("__u", uniform_hash(df.columns, seed))
     least = drawn.groupBy(*strata).agg(F.min("__u").alias("__min_u"))
-    least = broadcast_if_small(least.select(*[F.col(s).alias(f"__s_{s}") for s in strata], "__min_u"))
+    least = least.select(*[F.col(s).alias(f"__s_{s}") for s in strata], "__min_u")
     cond = None
     for s in strata:
         c = drawn[s].eqNullSafe(least[f"__s_{s}"])

@@ -354,11 +354,11 @@ SNOW_BANDS = [(0.0, "none"), (5.0, "light")]
 def weather_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay by the day's deepest snow at the arrival airport.
 
-    Weather is reduced to one row per (airport, date) before the join, so
-    every flight is counted once. Bands: 'none' (0), 'light' (up to 5),
+    Copies of a flight are dropped and weather is reduced to one row per
+    (airport, date) before the join, so every flight is counted once. Bands: 'none' (0), 'light' (up to 5),
     'heavy' (over 5) and 'unknown' (no reading).
     """
-    flights = _flights(spark, data_dir).where(F.col("arrival_delay").isNotNull())
+    flights = dedup.distinct_rows(_flights(spark, data_dir).where(F.col("arrival_delay").isNotNull()))
     snow = models.weather_by_day(_weather(spark, data_dir)).select("airport", "weather_date", "snow")
     joined = flights.join(snow, (flights["arrival_airport"] == snow["airport"])
                           & (flights["flight_date"] == snow["weather_date"]), "left")

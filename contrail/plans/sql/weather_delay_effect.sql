@@ -7,7 +7,7 @@ WITH snow AS (
   SELECT f.arrival_delay,
          CASE WHEN s.snow IS NULL THEN 'unknown' WHEN s.snow <= 0 THEN 'none'
               WHEN s.snow <= 5 THEN 'light' ELSE 'heavy' END AS snow_band
-  FROM flight_records AS f
+  FROM (SELECT DISTINCT * FROM flight_records) AS f
   LEFT JOIN snow AS s ON f.arrival_airport = s.airport AND f.flight_date = s.weather_date
   WHERE f.arrival_delay IS NOT NULL
 )
