@@ -19,6 +19,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_apart(docs: DataFrame, text_column: str) -> DataFrame:
+    """The text in ``text`` and all other columns in ``__row``, where no name can clash."""
+    return docs.select(F.col(text_column).alias("text"), F.struct(*[docs[c] for c in docs.columns if c != text_column]).alias("__row"))
+
+
+def with_text(apart: DataFrame, text: Column, columns: list[str], text_column: str) -> DataFrame:
+    """The opposite of :func:`text_apart`, with ``text`` as the new text."""
+    return apart.select(*[text.alias(c) if c == text_column else F.col("__row")[c].alias(c) for c in columns])
+
+
 def merged_spans(spans: Column) -> Column:
     """Spans (structs of ``start`` and ``end``) in order, overlapping ones made one."""
     def add(done: Column, span: Column) -> Column:

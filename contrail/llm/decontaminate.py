@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import merged_spans, replace_spans
+from contrail.llm.common import merged_spans, replace_spans, text_apart, with_text
 
 #: Phrases are held by every task, so a benchmark is searched in blocks of
 #: about this many bytes of text.
@@ -204,6 +204,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                               window: int = 10) -> DataFrame:
     """``docs`` with the benchmark's passages cut out of the text."""
-    found = find_benchmark_passages(docs, benchmark, text_column, window)
-    text = replace_spans(F.col(text_column), F.col("passages.spans"), "")
-    return found.withColumn(text_column, text).drop("passages")
+    found = find_benchmark_passages(text_apart(docs, text_column), benchmark, window=window)
+    text = replace_spans(F.col("text"), F.col("passages.spans"), "")
+    return with_text(found, text, docs.columns, text_column)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import merged_spans, replace_spans
+from contrail.llm.common import merged_spans, replace_spans, text_apart, with_text
 
 
 @dataclass(frozen=True)
@@ -122,6 +122,6 @@ def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules: tu
 
 def mask_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``."""
-    found = find_secrets(docs.withColumnRenamed(text_column, "__text"), text_column="__text")
-    text = replace_spans(F.col("__text"), merged_spans(F.col("secrets")), mark)
-    return found.select(*[text.alias(c) if c == text_column else found[c] for c in docs.columns])
+    found = find_secrets(text_apart(docs, text_column))
+    text = replace_spans(F.col("text"), merged_spans(F.col("secrets")), mark)
+    return with_text(found, text, docs.columns, text_column)
