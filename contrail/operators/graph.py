@@ -96,64 +96,40 @@ def pagerank(vertices: DataFrame, edges: DataFrame, weight: str = "w", damping:
     Solves r(v) = (1 - d)/N + d * (sum over u of r(u) w(u,v) / W(u) + D / N),
     where D is the rank held by vertices without outgoing weight.
 
-    The dangling mass travels through one extra vertex: every dangling
-    vertex sends all of its rank to it, and it sends 1/N of its rank to each
-    real vertex. At the fixed point its rank equals D, so the real ranks
-    solve the equation above, and no iteration needs a global sum. That lets
-    ``block`` iterations run as one plan; after each block the ranks are
-    checkpointed and the loop stops once no rank moved by more than
-    ``tolerance`` relative to itself over the block. The detour through the
-    extra vertex slows each iteration's contraction to about sqrt(d), so a
-    block shrinks the error by more than half and the error left at the stop
-    is below ``tolerance``.
+    D adds the same amount to every vertex, so it only scales the solution.
+    The iteration leaves it out and the ranks are scaled to sum to 1 at the
+    end; no step needs a global sum. ``block`` iterations run as one plan and
+    shrink the error to d ** block of what it was. The ranks are checkpointed
+    after each block, and the loop stops once no rank moved by more than
+    ``tolerance`` relative to itself.
     """
     v = _cut(vertices.select("id").distinct())
     n = v.count()
     if n == 0:
         return v.select("id", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum(weight).alias("__W"))
-    real = (edges.join(out_w, "src")
-            .select(F.lit(False).alias("s_sink"), "src", F.lit(False).alias("d_sink"), "dst",
-                    (F.col(weight) / F.col("__W")).alias("p")))
-    dangling = (v.join(out_w, v["id"] == out_w["src"], "left_anti")
-                .select(F.lit(False).alias("s_sink"), F.col("id").alias("src"), F.lit(True).alias("d_sink"),
-                        F.lit(None).cast(v.schema["id"].dataType).alias("dst"), F.lit(1.0).alias("p")))
-    spread = v.select(F.lit(True).alias("s_sink"), F.lit(None).cast(v.schema["id"].dataType).alias("src"),
-                      F.lit(False).alias("d_sink"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"))
-    nodes = _cut(v.select(F.lit(False).alias("sink"), "id")
-                 .union(v.limit(1).select(F.lit(True).alias("sink"), F.lit(None).cast(v.schema["id"].dataType).alias("id"))))
-    # A zero-weight link from every vertex to itself keeps vertices without
+    # A link of no weight from every vertex to itself keeps vertices without
     # incoming links in each iteration's aggregate.
-    selves = nodes.select(F.col("sink").alias("s_sink"), F.col("id").alias("src"), F.col("sink").alias("d_sink"),
-                          F.col("id").alias("dst"), F.lit(0.0).alias("p"))
-    links = _cut(real.union(dangling).union(spread).union(selves))
+    links = _cut(edges.join(out_w, "src").select("src", "dst", (F.col(weight) / F.col("__W")).alias("p"))
+                 .union(v.select("id", "id", F.lit(0.0))))
     # The rank table has one row per vertex; ship it whole when that is small.
     small = n <= BROADCAST_ROW_LIMIT
 
     def step(x: DataFrame) -> DataFrame:
         x = F.broadcast(x) if small else x
-        got = (links.join(x, (links["s_sink"] == x["sink"]) & links["src"].eqNullSafe(x["id"]))
-               .groupBy(F.col("d_sink").alias("sink"), F.col("dst").alias("id"))
-               .agg(F.sum(F.col("rank") * F.col("p")).alias("__c")))
-        c = F.col("__c")
-        rank = F.when(F.col("sink"), c).otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * c)
-        return got.select("sink", "id", rank.alias("rank"))
-
-    x = _cut(nodes.select("sink", "id", F.when(F.col("sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank")))
+        return (links.join(x, links["src"] == x["id"]).groupBy(F.col("dst").alias("id"))
+                .agg((F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")))
+
+    x = _cut(v.select("id", F.lit(1.0 / n).alias("rank")))
     while True:
         y = x
         for _ in range(block):
             y = step(y)
         y = _cut(y)
-        old = x.select(F.col("sink").alias("o_sink"), F.col("id").alias("o_id"), F.col("rank").alias("__old"))
-        delta = (y.where(~F.col("sink"))
-                 .join(old, (y["sink"] == old["o_sink"]) & (y["id"] == old["o_id"]))
-                 .agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0])
+        moved = y.join(x.withColumnRenamed("rank", "__old"), "id").agg(
+            F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0]
         x = y
-        if delta < tolerance:
+        if moved < tolerance:
             break
-    # The solution sums to 1; the few-ppm shortfall left at the stop sits
-    # with the extra vertex, so the real ranks are scaled to sum to 1.
-    real = x.where(~F.col("sink"))
-    total = real.agg(F.sum("rank")).first()[0]
-    return real.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -251,23 +251,27 @@ def start_enrichment(lines: DataFrame, output_path: str, checkpoint: str, trigge
 
 # --- arrival monitor --------------------------------------------------------------------
 
-def start_hourly_arrivals(lines: DataFrame, output_root: str, checkpoint: str,
+def start_hourly_arrivals(lines: DataFrame, output_path: str, checkpoint: str, delay: str = "0 seconds",
                           trigger: dict | None = None) -> StreamingQuery:
     """Lines and distinct files landing per clock hour of ``received_at``.
 
-    Hours are the wall-clock hours of ``received_at``, whatever the session
-    time zone. State is one row per hour with the set of file names that
-    landed in it (a handful), so files are counted exactly. Each batch
-    writes the hours it changed (update mode).
+    Each hour is written once, to a Parquet file sink, when a line received
+    ``delay`` after its end has shown that it has passed; its state is dropped
+    then. Hours are the wall-clock hours of ``received_at``, whatever the
+    session time zone. State is one row per open hour with the set of file
+    names that landed in it (a handful), so files are counted exactly.
     """
-    hours = (lines.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"))
-             .agg(F.size(F.collect_set("file_name")).cast("long").alias("n_files"),
-                  F.count(F.lit(1)).alias("n_lines")))
-    return _start(hours, hours.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_batch(df, output_root, bid))
-                  .option("checkpointLocation", checkpoint), trigger)
+    # Watermarks need a zone-aware time: the wall clock read as UTC, which has no shifts.
+    clock = F.expr("TIMESTAMP '1970-01-01 00:00:00Z' + (received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    hour = F.expr("received_at - make_dt_interval(0, 0, minute(received_at), extract(SECOND FROM received_at))")
+    hours = (lines.select("file_name", hour.alias("window_start"), clock.alias("clock")).withWatermark("clock", delay)
+             .groupBy(F.window("clock", "1 hour"), "window_start")
+             .agg(F.size(F.collect_set("file_name")).cast("long").alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
+             .select("window_start", "n_files", "n_lines"))
+    return _start(hours, hours.writeStream.format("parquet").option("path", output_path)
+                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
-def hourly_arrivals(spark: SparkSession, output_root: str) -> DataFrame:
-    """Final per-hour counts from the monitor's batches."""
-    return latest_per_key(read_batches(spark, output_root), ["window_start"]).select("window_start", "n_files", "n_lines")
+def hourly_arrivals(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every hour that has passed, with its files and lines."""
+    return spark.read.schema("window_start timestamp_ntz, n_files long, n_lines long").parquet(output_path)

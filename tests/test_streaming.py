@@ -85,15 +85,27 @@ def test_stream_join_pairs_lines_within_bound(spark, tmp_path):
     assert [(r.airport, r.weather_line) for r in pairs] == [("BOI", "2016/3/1,BOI,0520,-2,0")]
 
 
-def test_hourly_arrivals_and_enrichment(spark, tmp_path):
+def test_each_hour_is_written_once_after_its_end(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
-    rows = [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0 + dt.timedelta(minutes=30), ""),
-            ("b", 1, T0 + dt.timedelta(minutes=59), flight("2016/3/1")),
-            ("b", 2, T0 + dt.timedelta(hours=1), flight("2016/3/2"))]
-    drop(spark, land, "p1", rows)
-    run(sj.start_hourly_arrivals(sj.landed_line_stream(spark, land), f"{out}/h", f"{out}/c1"))
-    hours = {r.window_start: (r.n_files, r.n_lines) for r in sj.hourly_arrivals(spark, f"{out}/h").collect()}
-    assert hours == {T0: (2, 3), T0 + dt.timedelta(hours=1): (1, 1)}
+    hour = dt.timedelta(hours=1)
+
+    def hours_after(name, rows):
+        drop(spark, land, name, rows)
+        query = sj.start_hourly_arrivals(sj.landed_line_stream(spark, land), f"{out}/h", f"{out}/c")
+        run(query)
+        kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        return sorted(tuple(r) for r in sj.hourly_arrivals(spark, f"{out}/h").collect()), kept[-1]
+
+    assert hours_after("p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0 + hour / 2, "")]) == ([], 1)
+    first = (T0, 2, 3)
+    assert hours_after("p2", [("b", 1, T0 + hour * 0.99, flight("2016/3/1")), ("b", 2, T0 + hour, "")]) == ([first], 1)
+    assert hours_after("p3", [("c", 1, T0 + 5 * hour, "")]) == ([first, (T0 + hour, 1, 1)], 1)
+
+
+def test_enrichment_writes_distinct_lines(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, ""), ("b", 1, T0, flight("2016/3/1")),
+                             ("b", 2, T0, flight("2016/3/2"))])
     run(sj.start_enrichment(sj.landed_line_stream(spark, land), f"{out}/e", f"{out}/c2"))
     lines = sorted(r.value for r in spark.read.text(f"{out}/e").collect())
     assert len(lines) == 2 and all(v.endswith(",1000000000,9ydwnvvxhkwq") for v in lines)
