@@ -12,17 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be shipped whole to every executor.
+# Largest side, in rows and in bytes of text, that may be shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    Counting runs one cheap job. Beyond the limit the frame is returned
-    as is and the planner picks a shuffled join.
+    Measuring runs one job. Beyond either limit the frame is returned as is
+    and the planner picks a shuffled join.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    text = F.concat_ws("", *[F.col(c).cast("string") for c in df.columns])
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def _on(left_keys: Sequence[str], right_keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:

@@ -8,17 +8,21 @@ The next call starts there, that very time included, so files that land later
 in a period are merged too. A batch interrupted half-way is redone into a
 fresh folder, and merging a line again leaves the result unchanged.
 Nothing is overwritten or deleted.
+
+Stored flights and lines lie in one folder per flight month. A line carries
+its flight date, so a batch reads and writes only the months it has lines of.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import field, parse_date
-from contrail.operators import dedup, joins, parse
+from contrail.operators import dedup, parse
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from contrail.session import scratch_path
 from contrail.sources import storage, tables
@@ -61,11 +65,24 @@ def batches_of(lines: DataFrame, period: str, merged_until: str | None = None) -
     return out
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("flight_month", F.coalesce(F.date_format("flight_date", "yyyy-MM"), F.lit("none")))
+
+
+def _months(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select("flight_month").distinct().collect()]
+
+
+def _month_folders(spark: SparkSession, attempt: str) -> dict[str, str]:
+    """The folder of each flight month below a committed output."""
+    return {d.partition("=")[2]: f"{attempt}/{d}" for d in storage.list_dirs(spark, attempt) if d.startswith("flight_month=")}
+
+
 # --- distinct-line counts per airline and day -----------------------------------
 
 def _keyed_distinct_lines(data: DataFrame) -> DataFrame:
-    return data.select("text", field("fields", 1).alias("airline"),
-                       parse_date(field("fields", 0)).alias("flight_date")).distinct()
+    return _with_month(data.select("text", field("fields", 1).alias("airline"),
+                                   parse_date(field("fields", 0)).alias("flight_date")).distinct())
 
 
 def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
@@ -78,7 +95,10 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
     """
     seen_root, counts_root = f"{state_dir}/seen", f"{state_dir}/counts"
     done, seen = storage.committed_attempts(spark, counts_root), storage.committed_attempts(spark, seen_root)
-    seen_paths = [seen[b] for b in sorted(done)]
+    stored = defaultdict(list)
+    for b in done:
+        for month, folder in _month_folders(spark, seen[b]).items():
+            stored[month].append(folder)
     latest = done[max(done)] if done else None
     for b, batch_lines in batches_of(lines, period, max(done, default=None)):
         if b in done:
@@ -86,24 +106,21 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
 
         batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines)).persist()
 
-        def new_lines(batch=batch, earlier=list(seen_paths)) -> DataFrame:
-            if not earlier:
-                return batch
-            # Find which of the batch's lines were seen before by streaming the
-            # stored lines past the (size-checked, broadcast) batch, so the
-            # growing store is scanned but never shuffled.
-            texts = joins.broadcast_if_small(batch.select("text"))
-            again = spark.read.parquet(*earlier).select("text").join(texts, "text", "left_semi")
-            return batch.join(again, "text", "left_anti")
+        def new_lines(batch=batch) -> DataFrame:
+            earlier = [folder for month in _months(batch) for folder in stored[month]]
+            new = batch.join(spark.read.parquet(*earlier).select("text"), "text", "left_anti") if earlier else batch
+            return new.hint("rebalance", "flight_month")
 
         try:
-            seen_path = storage.run_once(spark, seen_root, b, new_lines)
+            seen_path = storage.run_once(spark, seen_root, b, new_lines, ["flight_month"])
         finally:
             batch.unpersist()
-        seen_paths.append(seen_path)
+        new_folders = _month_folders(spark, seen_path)
+        for month, folder in new_folders.items():
+            stored[month].append(folder)
 
-        def counts(seen_path=seen_path, previous=latest) -> DataFrame:
-            new = spark.read.parquet(seen_path)
+        def counts(folders=list(new_folders.values()), batch=batch, previous=latest) -> DataFrame:
+            new = spark.read.parquet(*folders) if folders else batch.where("false")
             delta = new.groupBy("airline", "flight_date").agg(F.count(F.lit(1)).alias("n_flights"))
             if previous is not None:
                 delta = delta.union(spark.read.parquet(previous).select("airline", "flight_date", "n_flights"))
@@ -133,38 +150,36 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
-    """Upsert valid flight lines into versions ``{state_dir}/flights/<batch>``, oldest batch first.
+    """Upsert valid flight lines into ``{state_dir}/flights``, oldest batch first.
 
-    Each version holds one row per (flight_date, airline_code, route): the
-    row of the latest line seen so far. Returns the latest version.
+    The table holds one row per (flight_date, airline_code, route): the row of
+    the latest line seen so far. ``<batch>`` below it has new versions of the
+    months that the batch touched. Returns the latest version of every month.
     """
     root = f"{state_dir}/flights"
     done = storage.committed_attempts(spark, root)
-    latest = done[max(done)] if done else None
+    table: dict[str, str] = {}
+    for b in sorted(done):
+        table |= _month_folders(spark, done[b])
     for b, batch_lines in batches_of(lines, period, max(done, default=None)):
         if b in done:
             continue
         validated = parse.validate_flight_lines(batch_lines)
-        rows = validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER).persist()
-
-        def merged(rows=rows, previous=latest) -> DataFrame:
-            if previous is None:
-                return _latest_per_key(rows)
-            # Only keys the batch touches are re-decided; the rest of the
-            # stored table is carried over by a broadcast anti join (a scan).
-            stored = spark.read.parquet(previous).select(*rows.columns)
-            touched = joins.broadcast_if_small(rows.select(*FLIGHT_KEY).distinct())
-            kept = stored.join(touched, FLIGHT_KEY, "left_anti")
-            contenders = stored.join(touched, FLIGHT_KEY, "left_semi").unionByName(rows)
-            return kept.unionByName(_latest_per_key(contenders))
+        rows = _with_month(validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)).persist()
+
+        def merged(rows=rows) -> DataFrame:
+            stored = [table[month] for month in _months(rows) if month in table]
+            if stored:
+                rows = _with_month(spark.read.parquet(*stored)).select(rows.columns).union(rows)
+            return _latest_per_key(rows).hint("rebalance", "flight_month")
 
         try:
-            latest = storage.run_once(spark, root, b, merged)
+            table |= _month_folders(spark, storage.run_once(spark, root, b, merged, ["flight_month"]))
         finally:
             rows.unpersist()
-    if latest is None:
-        return spark.createDataFrame([], parse.validate_flight_lines(lines).select(*FLIGHT_COLUMNS, "received_at").schema)
-    return spark.read.parquet(latest).select(*MERGED_COLUMNS)
+    if not table:
+        return spark.createDataFrame([], parse.validate_flight_lines(lines).select(*MERGED_COLUMNS).schema)
+    return spark.read.parquet(*table.values()).select(*MERGED_COLUMNS)
 
 
 def merge_flight_batches(spark: SparkSession, data_dir: str, period: str = "year") -> DataFrame:

@@ -10,6 +10,7 @@ from contrail.operators import parse
 from contrail.plans import batches, jobs
 from contrail.plans.file_queries import audit_files, duplicate_lines, ingest_flight_lines, late_lines, read_ingested
 from contrail.schemas import LANDED_LINES
+from contrail.sources import storage
 
 HEADER = ("Date,Airline,Airline_code,Arrival_airport,Arrival_state,Departure_Airport,Departure_State,"
           "Departure_actual,Departure_delay,Arrival_actual,Arrival_delay,Arrival_schedule,Departure_schedule,"
@@ -173,6 +174,20 @@ def test_lines_that_land_later_in_a_period_are_merged(spark, sample_lines):
     assert len(stored) == len(set(stored)) == whole.where("line not like 'Date%'").count()
 
 
+def test_a_batch_writes_only_its_flight_months(spark):
+    start = dt.datetime(2018, 2, 20)
+    days = [flight("2018/1/9"), flight("2018/2/9"), flight("2018/2/10")]
+    state = tempfile.mkdtemp(prefix="contrail-test-state-")
+    later = landed(spark, [flight("2018/2/9", delay="44")], start + dt.timedelta(days=3))
+    for merge, table, rows in ((batches.merge_flight_upserts, "flights", 3), (batches.merge_daily_counts, "seen", 3)):
+        merge(spark, landed(spark, days, start), state, "day")
+        before = set(storage.committed_attempts(spark, f"{state}/{table}").values())
+        result = merge(spark, landed(spark, days, start).union(later), state, "day")
+        new = set(storage.committed_attempts(spark, f"{state}/{table}").values()) - before
+        assert {d for attempt in new for d in storage.list_dirs(spark, attempt)} == {"flight_month=2018-02"}
+        assert result.count() == rows
+
+
 def test_strict_parsing_fails_on_invalid_lines(spark):
     good = landed(spark, [HEADER, flight("2018/1/9")])
     assert parse.parse_flight_lines(good, strict=True).count() == 1
