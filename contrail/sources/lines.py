@@ -8,23 +8,35 @@ the text on every comma and classifies the line, in one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import ends_with_cr, field, split_fields, strip_cr
 
 
+def text_as_landed(texts: DataFrame, line_no: Column | None = None) -> DataFrame:
+    """Rows of Spark's text source as landed lines; ``line_no`` is null if not given."""
+    return texts.select(F.col("_metadata.file_path").alias("file_name"),
+                        (F.lit(None) if line_no is None else line_no).cast("int").alias("line_no"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                        F.col("value").alias("line"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder (or glob) of text files as landed lines.
 
-    ``file_name`` is the file's path and ``received_at`` its modification
-    time. Text files carry no line numbers, so ``line_no`` is null.
+    ``file_name`` is the file's path, ``received_at`` its modification time
+    and ``line_no`` the line's place in the file, from 1. Carriage returns are
+    kept. Large files are read in blocks; a first pass counts the lines of
+    each, so that no file has to be read by one task.
     """
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.lit(None).cast("int").alias("line_no"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                    F.col("value").alias("line")))
+    block = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block")]
+    # Rows of a block follow each other in one task, so their ids do too.
+    texts = spark.read.option("lineSep", "\n").text(path).select("value", "_metadata", *block, F.monotonically_increasing_id().alias("__id"))
+    counts = texts.groupBy("__file", "__block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.withColumn("__before", F.coalesce(before, F.lit(0))).drop("__n")
+    return text_as_landed(texts.join(starts, ["__file", "__block"]), F.expr("__id - __first + __before + 1"))
 
 
 def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

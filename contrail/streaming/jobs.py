@@ -12,15 +12,22 @@ from contrail.plans.file_queries import INGEST_FLIGHT_COLUMNS, INGEST_WEATHER_CO
 from contrail.plans.jobs import enrich_text
 from contrail.schemas import LANDED_LINES
 from contrail.sources import storage
-from contrail.sources.lines import is_empty, normalize_lines
+from contrail.sources.lines import is_empty, normalize_lines, text_as_landed
 
 
-def landed_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed lines from Parquet files appearing below ``landing_path``."""
-    reader = spark.readStream.schema(LANDED_LINES).option("recursiveFileLookup", "true")
+def landed_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """A stream of landed lines from files appearing below ``landing_path``.
+
+    ``fmt`` is ``parquet`` for tables of landed lines or ``text`` for the
+    plain files, whose lines have no ``line_no`` in a stream.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_path)
+    if fmt == "text":
+        return text_as_landed(reader.option("lineSep", "\n").text(landing_path))
+    return reader.schema(LANDED_LINES).parquet(landing_path)
 
 
 def _event_time(c: str) -> Column:

@@ -11,6 +11,7 @@ from contrail.plans import batches, jobs
 from contrail.plans.file_queries import audit_files, duplicate_lines, ingest_flight_lines, late_lines, read_ingested
 from contrail.schemas import LANDED_LINES
 from contrail.sources import storage
+from contrail.sources.lines import read_text_lines
 
 HEADER = ("Date,Airline,Airline_code,Arrival_airport,Arrival_state,Departure_Airport,Departure_State,"
           "Departure_actual,Departure_delay,Arrival_actual,Arrival_delay,Arrival_schedule,Departure_schedule,"
@@ -188,6 +189,21 @@ def test_a_batch_writes_only_its_flight_months(spark):
         assert result.count() == rows
 
 
+def test_text_files_have_line_numbers_and_carriage_returns(spark, tmp_path):
+    # Made-up lines; the small blocks make Spark read each file in several parts.
+    files = {n: [HEADER + "\r"] + [flight("2018/1/9", path=str(i)) for i in range(n)] for n in (3, 50)}
+    for n, rows in files.items():
+        (tmp_path / f"{n}.csv").write_bytes("\n".join(rows).encode() + b"\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for n, rows in files.items():
+        assert sorted((r.line_no, r.line) for r in got if r.file_name.endswith(f"/{n}.csv")) == list(enumerate(rows, 1))
+
+
 def test_strict_parsing_fails_on_invalid_lines(spark):
     good = landed(spark, [HEADER, flight("2018/1/9")])
     assert parse.parse_flight_lines(good, strict=True).count() == 1

@@ -109,3 +109,11 @@ def test_enrichment_writes_distinct_lines(spark, tmp_path):
     run(sj.start_enrichment(sj.landed_line_stream(spark, land), f"{out}/e", f"{out}/c2"))
     lines = sorted(r.value for r in spark.read.text(f"{out}/e").collect())
     assert len(lines) == 2 and all(v.endswith(",1000000000,9ydwnvvxhkwq") for v in lines)
+
+
+def test_streams_read_text_files(spark, tmp_path):
+    land, out = tmp_path / "land", str(tmp_path / "out")
+    land.mkdir()
+    (land / "a.csv").write_bytes(f"{flight('2016/3/1')}\r\n\n{flight('2016/3/1')}\n".encode())
+    run(sj.start_line_dedup(sj.landed_line_stream(spark, str(land), fmt="text"), f"{out}/d", f"{out}/s", f"{out}/c"))
+    assert [(r.line, r.copies) for r in sj.line_copies(spark, f"{out}/s").collect()] == [(flight("2016/3/1"), 2)]
