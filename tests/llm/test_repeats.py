@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import queries
 from contrail.llm.common import documents
-from contrail.llm.lm_score import ORDER, SYMBOLS, loss_differences, losses, ngrams, score_documents
+from contrail.llm.lm_score import loss_differences, score_documents, words
 from contrail.llm.repeats import find_repeats, run_hashes
 
 DOCS = "doc_id long, text string"
@@ -62,24 +62,38 @@ def test_run_hashes_depend_on_their_bytes_alone():
         assert (got[:8] == got[8:16]).all()
 
 
-def test_losses_equal_plain_smoothing():
+def test_losses_equal_plain_smoothing(spark):
     rng = np.random.default_rng(5)
-    text = "".join(rng.choice(list("ab c1!é"), 500))
-    codes = ngrams(text)
-    counts = np.bincount(codes, minlength=SYMBOLS ** ORDER)
-    by_order = [defaultdict(Counter) for _ in range(ORDER)]
-    for code in codes.tolist():
-        tokens = tuple(code // SYMBOLS ** k % SYMBOLS for k in reversed(range(ORDER)))
-        for n in range(ORDER):
-            by_order[n][tokens[ORDER - 1 - n:-1]][tokens[-1]] += 1
-    got = losses(counts)
-    for code in codes[:50].tolist() + [17]:
-        tokens = tuple(code // SYMBOLS ** k % SYMBOLS for k in reversed(range(ORDER)))
-        chance = 1 / SYMBOLS
-        for n in range(ORDER):
-            c = by_order[n][tokens[ORDER - 1 - n:-1]]
-            chance = (c[tokens[-1]] + 5 * chance) / (sum(c.values()) + 5)
-        assert abs(got[code] + np.log(chance)) < 1e-9
+    rows = [(i, " ".join(rng.choice(["a", "A", "b", "é", "ô", "1", "2!", "?", "日本"], 30)), i % 3 == 0) for i in range(20)]
+    docs = spark.createDataFrame([*rows, (20, None, True), (21, " ", None)], DOCS + ", good boolean")
+    pairs, alone, before = ([Counter(), Counter()] for _ in range(3))
+    for _, text, good in rows:
+        for v, w in zip(["", *words(text)], words(text)):
+            for count, key in ((pairs, (v, w)), (alone, w), (before, v)):
+                count[good][key] += 1
+    n_words = len(alone[0] | alone[1])
+
+    def loss(good: bool, v: str, w: str) -> float:
+        chance = (alone[good][w] + 5 / n_words) / (sum(alone[good].values()) + 5)
+        return -np.log((pairs[good][v, w] + 5 * chance) / (before[good][v] + 5))
+
+    differences = loss_differences(docs, F.col("good"))
+    assert differences.count() == len(pairs[0] | pairs[1])
+    got = {r.doc_id: r.lm for r in score_documents(docs, differences).collect()}
+    for doc, text, _ in rows:
+        each = [loss(True, v, w) - loss(False, v, w) for v, w in zip(["", *words(text)], words(text))]
+        assert got[doc].n_tokens == len(each) and abs(got[doc].score - np.mean(each)) < 1e-6
+
+
+def test_words_keep_what_tells_them_apart():
+    assert words("Été, été! 12 13\n日本") == ["Été", ",", "été", "!", "12", "13", "日", "本"]
+
+
+def test_a_rare_word_tells_texts_apart(spark):
+    rows = [(i, f"the same thing is {w} here", w == "fête") for i, w in enumerate(["fête", "fôte"] * 5)]
+    docs = spark.createDataFrame(rows, DOCS + ", good boolean")
+    scored = score_documents(docs, loss_differences(docs, F.col("good"))).collect()
+    assert len(scored) == 10 and all((r.lm.score < 0) == r.good and r.lm.n_tokens == 6 for r in scored)
 
 
 def test_scores_tell_target_texts_apart(spark):
