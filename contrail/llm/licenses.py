@@ -1,14 +1,17 @@
 """Licences in texts, by digests of their canonical form.
 
 Case, punctuation, copyright lines and equivalent spellings are normalised
-away. What is left of a whole text, and of each of its lines, is hashed and
-joined to the digests of known licences and notices.
+away. What is left of a whole text, and of each of its paragraphs and lines, is
+hashed and joined to the digests of known licences and notices.
 
 All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +20,29 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "sublicence": "subli
               "authorised": "authorized", "favour": "favor", "acknowledgement": "acknowledgment", "v2": "version 2",
               "v3": "version 3", "http": "https"}
 
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-#: Known licence texts and the notices that name a licence, by SPDX identifier.
-KNOWN = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
+
+def license_texts() -> list[tuple[str, str]]:
+    """Licence texts and the notices that name a licence, with their SPDX identifiers."""
+    lines = files("contrail.llm").joinpath("licenses.jsonl").read_text("utf-8").split("\n")
+    return [(row["license"], row["text"]) for row in map(json.loads, filter(None, lines))]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    return spark.createDataFrame(license_texts(), "license string, text string")
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form, without copyright lines and empty ones.
+def canonical(text: Column) -> Column:
+    """The text in canonical form, without copyright lines; only line breaks are kept as marks.
 
     A copyright line starts with the word, or a sign for it, and names a year
     or a holder; sentences about copyright inside a licence stay.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\n]*(copyright\b|©|\(c\) ).*$", "")
-    lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), "\n")
-    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+    return F.regexp_replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n")
+
+
+def _parts(text: Column, ends: str) -> Column:
+    return F.filter(F.transform(F.split(text, ends), lambda part: F.trim(F.translate(part, "\n", " "))), lambda part: part != "")
 
 
 def _respelled(line: Column) -> Column:
@@ -64,23 +50,26 @@ def _respelled(line: Column) -> Column:
     return F.array_join(F.transform(F.split(line, " "), lambda w: F.coalesce(same[w], w)), " ")
 
 
-def _digest(lines: Column) -> Column:
-    return F.xxhash64(_respelled(F.array_join(lines, " ")))
+def _digests(text: Column) -> Column:
+    """Digests of the whole canonical text, then of its lines and its paragraphs of several lines."""
+    lines = _parts(text, "\n+")
+    paragraphs = F.array_except(_parts(text, "\n\n+"), lines)
+    return F.transform(F.concat(F.array(F.array_join(lines, " ")), lines, paragraphs), lambda part: F.xxhash64(_respelled(part)))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``licenses`` found (ascending) and ``whole``.
 
     ``whole`` is the licence that the entire text is, or null; ``licenses``
-    also has those that one of its lines names. ``known`` has columns
+    also has those that one of its paragraphs or lines states. ``known`` has columns
     ``license`` and ``text``. Texts that are null, empty or only marks have
     none. Rows that share an id share what is found.
     """
-    table = known.select(_digest(canonical_lines(F.col("text"))).alias("digest"), "license").where(
-        F.size(canonical_lines(F.col("text"))) > 0).groupBy("digest").agg(F.min("license").alias("license"))
-    lines = docs.select(F.col(id_column).alias("id"), canonical_lines(F.col(text_column)).alias("lines"))
-    digests = lines.withColumn("each", F.transform("lines", lambda line: F.xxhash64(_respelled(line)))).select(
-        "id", F.posexplode(F.concat(F.array(_digest(F.col("lines"))), "each")).alias("place", "digest"))
+    table = known.select(canonical(F.col("text")).alias("text"), "license").where(F.col("text").rlike(r"[^\s]")).select(
+        F.xxhash64(_respelled(F.array_join(_parts(F.col("text"), "\n+"), " "))).alias("digest"), "license").groupBy(
+            "digest").agg(F.min("license").alias("license"))
+    digests = docs.select(F.col(id_column).alias("id"), canonical(F.col(text_column)).alias("text")).select(
+        "id", F.posexplode(_digests(F.col("text"))).alias("place", "digest"))
     found = digests.join(table, "digest").groupBy("id").agg(
         F.array_sort(F.collect_set("license")).alias("licenses"),
         F.min(F.when(F.col("place") == 0, F.col("license"))).alias("whole"))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from contrail.llm import queries
 from contrail.llm.common import documents
 from contrail.llm.fingerprints import add_fingerprint
-from contrail.llm.licenses import MIT, find_licenses, known_licenses
+from contrail.llm.licenses import find_licenses, known_licenses, license_texts
 from contrail.llm.sharding import shard_documents
 
 DOCS = "doc_id long, text string"
+MIT = next(text for name, text in license_texts() if name == "MIT")
 
 
 def texts_of(spark, folder):
@@ -117,6 +118,25 @@ def test_licenses_in_canonical_form(spark):
     assert find_licenses(docs.limit(0), known_licenses(spark)).count() == 0
 
 
+def test_whole_licenses_and_wrapped_notices(spark):
+    whole = {}
+    for name, text in license_texts():
+        whole[name] = max(text, whole.get(name, ""), key=len)
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    assert all(len(whole[name]) > 1000 for name in names)
+    notice = """# A module.
+#
+# This program is free software: you can redistribute it and/or modify it under the
+# terms of the GNU General Public License as published by the Free Software Foundation,
+# either version 3 of the License, or (at your option) any later version.
+
+x = 1"""
+    docs = spark.createDataFrame([*[(i, whole[name]) for i, name in enumerate(names)], (99, notice)], DOCS)
+    got = {r.doc_id: r for r in find_licenses(docs, known_licenses(spark)).collect()}
+    assert [got[i].whole for i in range(len(names))] == names
+    assert (got[99].licenses, got[99].whole) == (["GPL-3.0-or-later"], None)
+
+
 def test_license_lines_of_documents(spark, sf_small):
     lines = documents(spark, sf_small).where("text rlike '(?m)^(Released|This work is l|L)icensed under|^Released under'").count()
     assert queries.document_licenses(spark, sf_small).where("size(licenses) > 0").count() == lines > 0
