@@ -1,6 +1,6 @@
 """Licences in texts, by digests of their canonical form.
 
-Case, punctuation, copyright lines and equivalent spellings are normalised
+Case, punctuation, copyright statements and equivalent spellings are normalised
 away. What is left of a whole text, and of each of its paragraphs and lines, is
 hashed and joined to the digests of known licences and notices.
 
@@ -31,13 +31,16 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(license_texts(), "license string, text string")
 
 
-def canonical(text: Column) -> Column:
-    """The text in canonical form, without copyright lines; only line breaks are kept as marks.
+#: A copyright statement at the start of a line: up to the end of its sentence, if another follows, or of the line.
+#: Initials and titles end no sentence. Wrapped sentences about copyright, and list items (c), are no statements.
+COPYRIGHT = (r"(?m)^[^\p{L}\n]*(?:copyright\b(?=.*[\p{L}\p{N}])(?![^\p{L}\n]*(?:notices?|holders?|owners?|laws?|licen[cs]es?|line"
+             r"|like|and|or|in|on|is|of|to|also)\b)|©|\(c\) ?(?=[\d\[<]))(?:.*?(?<!\b(?:\p{L}|dr|mr|mrs|ms|prof|st))[.;!?][ \t]+(?=\p{L})"
+             r"(?!and\b|all rights reserved)|.*$)|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$")
 
-    A copyright line starts with the word, or a sign for it, and names a year
-    or a holder; sentences about copyright inside a licence stay.
-    """
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\n]*(copyright\b|©|\(c\) ).*$", "")
+
+def canonical(text: Column) -> Column:
+    """The text in canonical form, without copyright statements; only line breaks are kept as marks."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, "")
     return F.regexp_replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n")
 
 

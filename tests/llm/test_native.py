@@ -137,6 +137,14 @@ x = 1"""
     assert (got[99].licenses, got[99].whole) == (["GPL-3.0-or-later"], None)
 
 
+def test_notices_after_a_copyright_statement(spark):
+    rows = ["Copyright 2020 A. Writer. Licensed under the MIT License.", "copyright (c) 2020 some firm inc. all rights reserved. released under the mit license",
+            "(c) 2020 A. Writer", "Copyright 2020 A. Writer. " + " ".join(MIT.split()), "Copyright The Writers\n" + MIT.replace(" ", "\n")]
+    docs = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    got = {r.doc_id: (r.licenses, r.whole) for r in find_licenses(docs, known_licenses(spark)).collect()}
+    assert got == {i: ([], None) if i == 2 else (["MIT"], "MIT") for i in range(5)}
+
+
 def test_license_lines_of_documents(spark, sf_small):
     lines = documents(spark, sf_small).where("text rlike '(?m)^(Released|This work is l|L)icensed under|^Released under'").count()
     assert queries.document_licenses(spark, sf_small).where("size(licenses) > 0").count() == lines > 0
