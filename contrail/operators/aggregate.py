@@ -100,3 +100,19 @@ def top_counts(df: DataFrame, key: str, k: int, name: str = "n", tracked: int =
     """
     top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias(name))
+
+
+def trailing_days_mean(df: DataFrame, keys: Sequence[str], day: str, value: str, days: int, count_name: str,
+                       mean_name: str) -> DataFrame:
+    """Per key and ``day``: number and mean of the values of the ``days`` calendar days that end on it.
+
+    Every value weighs the same; without any the mean is null. Days without
+    rows give no row but keep their place in the window. Values are summed per
+    key and day first, so the window holds one row for each of them. Rows
+    without a day are left out.
+    """
+    daily = df.where(F.col(day).isNotNull()).groupBy(*keys, day).agg(
+        F.count(value).alias("__n"), F.sum(F.col(value).cast("long")).alias("__sum"))
+    window = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(1 - days, Window.currentRow)
+    summed = daily.select(*keys, day, F.sum("__n").over(window).alias(count_name), F.sum("__sum").over(window).alias("__sum"))
+    return summed.select(*keys, day, count_name, F.try_divide("__sum", count_name).alias(mean_name))

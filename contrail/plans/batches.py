@@ -4,10 +4,10 @@ Landed lines are cut into batches by the period of their ``received_at``
 and merged oldest first. Each merge reads the state left by the previous
 batch and writes a new version, committed through the commit log in
 :mod:`contrail.sources.storage` under the time up to which lines were merged.
-The next call starts there, that very time included, so files that land later
-in a period are merged too. A batch interrupted half-way is redone into a
-fresh folder, and merging a line again leaves the result unchanged.
-Nothing is overwritten or deleted.
+The next call starts there and merges the lines of that very time again, so
+files that land later in a period are merged too, even with the same time. A
+batch interrupted half-way is redone into a fresh folder, and merging a line
+again leaves the result unchanged. Nothing is overwritten or deleted.
 
 Stored flights and lines lie in one folder per flight month. A line carries
 its flight date, so a batch reads and writes only the months it has lines of.
@@ -17,19 +17,31 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.parsing import field, parse_date
-from contrail.operators import dedup, parse
-from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
+from contrail.operators import dedup, history, parse
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS
 from contrail.session import scratch_path
 from contrail.sources import storage, tables
 
 PERIODS = ("day", "month", "year")
-#: Batches are named for a time, so that names sort like times.
-_NAME = "b%Y%m%dT%H%M%S.%f"
+VERSIONS = T.StructType([*FLIGHTS.fields, T.StructField("valid_from", T.TimestampNTZType()),
+                         T.StructField("valid_to", T.TimestampNTZType())])
+#: Batches are named for a time and the number of batches before them, so that names sort in merge order.
+_TIME = "b%Y%m%dT%H%M%S.%f"
+
+
+def _name(last: dt.datetime, earlier: int) -> str:
+    return f"{last.strftime(_TIME)}-{earlier:06d}"
+
+
+def _merged_until(done: dict[str, str]) -> dt.datetime | None:
+    return dt.datetime.strptime(max(done).partition("-")[0], _TIME) if done else None
 
 
 def _next_start(start: dt.datetime, period: str) -> dt.datetime:
@@ -40,28 +52,26 @@ def _next_start(start: dt.datetime, period: str) -> dt.datetime:
     return start.replace(year=start.year + 1)
 
 
-def batches_of(lines: DataFrame, period: str, merged_until: str | None = None) -> list[tuple[str, DataFrame]]:
-    """Cut landed lines into (name, lines) by received period, oldest first.
+def batches_of(lines: DataFrame, period: str, since: dt.datetime | None = None) -> list[tuple[dt.datetime, dt.datetime, DataFrame]]:
+    """Cut landed lines into (start, latest ``received_at``, lines) by received period, oldest first.
 
-    A batch is named for its latest ``received_at``; lines received before
-    ``merged_until``, the name of an earlier batch, are left out. Each batch
-    is selected by a ``received_at`` range, which reaches the Parquet scan as
-    a pushed filter, so row groups of other periods are skipped. Only one
-    value per period is read back to the driver.
+    Lines received before ``since`` are left out. Each batch is selected by a
+    ``received_at`` range, which reaches the Parquet scan as a pushed filter,
+    so row groups of other periods are skipped. Only one value per period is
+    read back to the driver.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}")
-    since = dt.datetime.strptime(merged_until, _NAME) if merged_until else dt.datetime.min
-    if merged_until:
-        lines = lines.where(F.col("received_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
+    at = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    if since:
+        lines = lines.where(F.col("received_at") >= at(since))
     starts = (lines.where(F.col("received_at").isNotNull())
               .groupBy(F.date_trunc(period, "received_at").cast("timestamp_ntz").alias("b"))
               .agg(F.max("received_at").cast("timestamp_ntz").alias("last")).orderBy("b").collect())
     out = []
     for start, last in starts:
-        lo = F.lit(max(start, since).isoformat(sep=" ")).cast("timestamp_ntz")
-        hi = F.lit(_next_start(start, period).isoformat(sep=" ")).cast("timestamp_ntz")
-        out.append((last.strftime(_NAME), lines.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))))
+        lo = max(start, since or start)
+        out.append((lo, last, lines.where((F.col("received_at") >= at(lo)) & (F.col("received_at") < at(_next_start(start, period))))))
     return out
 
 
@@ -100,10 +110,8 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, state_dir: str, pe
         for month, folder in _month_folders(spark, seen[b]).items():
             stored[month].append(folder)
     latest = done[max(done)] if done else None
-    for b, batch_lines in batches_of(lines, period, max(done, default=None)):
-        if b in done:
-            continue
-
+    for n, (_, last, batch_lines) in enumerate(batches_of(lines, period, _merged_until(done)), len(done)):
+        b = _name(last, n)
         batch = _keyed_distinct_lines(parse.flight_data_lines(batch_lines)).persist()
 
         def new_lines(batch=batch) -> DataFrame:
@@ -138,51 +146,89 @@ def incremental_daily_counts(spark: SparkSession, data_dir: str, period: str = "
     return merge_daily_counts(spark, tables.flight_files(spark, data_dir), state, period)
 
 
-# --- keyed upsert of flights --------------------------------------------------
+# --- tables of flights kept by month ----------------------------------------------
 
 MERGED_COLUMNS = [*FLIGHT_COLUMNS, "received_at"]
 _ARRIVAL_ORDER = ["received_at", "file_name", "line_no"]
 
 
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    """Per flight key, the row of the latest line (ties: greatest file, then line)."""
-    return dedup.first_per_key(rows, FLIGHT_KEY, _ARRIVAL_ORDER, descending=True)
+def _merge_months(lines: DataFrame, root: str, period: str,
+                  merge: Callable[[DataFrame | None, DataFrame, dt.datetime], DataFrame]) -> DataFrame | None:
+    """Merge valid flight lines into the table below ``root``, oldest batch first.
 
-
-def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
-    """Upsert valid flight lines into ``{state_dir}/flights``, oldest batch first.
-
-    The table holds one row per (flight_date, airline_code, route): the row of
-    the latest line seen so far. ``<batch>`` below it has new versions of the
-    months that the batch touched. Returns the latest version of every month.
+    ``merge`` takes the stored rows of the months that a batch touches (None
+    if there are none), the batch's rows and the time at which the batch
+    starts. Every batch writes new versions of these months. Returns the
+    latest version of every month, or None for an empty table.
     """
-    root = f"{state_dir}/flights"
+    spark = lines.sparkSession
     done = storage.committed_attempts(spark, root)
     table: dict[str, str] = {}
     for b in sorted(done):
         table |= _month_folders(spark, done[b])
-    for b, batch_lines in batches_of(lines, period, max(done, default=None)):
-        if b in done:
-            continue
+    for n, (start, last, batch_lines) in enumerate(batches_of(lines, period, _merged_until(done)), len(done)):
         validated = parse.validate_flight_lines(batch_lines)
         rows = _with_month(validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)).persist()
 
-        def merged(rows=rows) -> DataFrame:
-            stored = [table[month] for month in _months(rows) if month in table]
-            if stored:
-                rows = _with_month(spark.read.parquet(*stored)).select(rows.columns).union(rows)
-            return _latest_per_key(rows).hint("rebalance", "flight_month")
+        def merged(rows=rows, start=start) -> DataFrame:
+            folders = [table[month] for month in _months(rows) if month in table]
+            stored = _with_month(spark.read.parquet(*folders)) if folders else None
+            return _with_month(merge(stored, rows, start)).hint("rebalance", "flight_month")
 
         try:
-            table |= _month_folders(spark, storage.run_once(spark, root, b, merged, ["flight_month"]))
+            table |= _month_folders(spark, storage.run_once(spark, root, _name(last, n), merged, ["flight_month"]))
         finally:
             rows.unpersist()
-    if not table:
+    return spark.read.parquet(*table.values()) if table else None
+
+
+def merge_flight_upserts(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
+    """Upsert valid flight lines into ``{state_dir}/flights``.
+
+    The table holds one row per (flight_date, airline_code, route): the row of
+    the latest line seen so far (ties: greatest file, then line).
+    """
+    def upsert(stored: DataFrame | None, rows: DataFrame, start: dt.datetime) -> DataFrame:
+        every = rows if stored is None else stored.select(rows.columns).union(rows)
+        return dedup.first_per_key(every, FLIGHT_KEY, _ARRIVAL_ORDER, descending=True)
+
+    table = _merge_months(lines, f"{state_dir}/flights", period, upsert)
+    if table is None:
         return spark.createDataFrame([], parse.validate_flight_lines(lines).select(*MERGED_COLUMNS).schema)
-    return spark.read.parquet(*table.values()).select(*MERGED_COLUMNS)
+    return table.select(*MERGED_COLUMNS)
 
 
 def merge_flight_batches(spark: SparkSession, data_dir: str, period: str = "year") -> DataFrame:
     """One current flight per key after upserting every landed batch in arrival order."""
     state = scratch_path(spark, "merge_flight_batches")
     return merge_flight_upserts(spark, tables.flight_files(spark, data_dir), state, period)
+
+
+def merge_flight_versions(spark: SparkSession, lines: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
+    """Keep every version of each flight in ``{state_dir}/versions``, with when it was current.
+
+    A version starts with a line (``valid_from``, when it was received) that
+    changes the flight, and ends where the next one starts (``valid_to``, null
+    for the current version). Of lines of one flight received at the same time,
+    the one of the greatest file, then line, counts. A batch first takes back
+    what was stored from its start on; so merging lines again changes nothing,
+    and a line that lands late with a time already merged finds its place.
+    """
+    def add(stored: DataFrame | None, rows: DataFrame, start: dt.datetime) -> DataFrame:
+        new = dedup.first_per_key(rows, [*FLIGHT_KEY, "received_at"], ["file_name", "line_no"], descending=True)
+        new = new.select(*FLIGHT_COLUMNS, F.col("received_at").alias("valid_from"))
+        if stored is not None:
+            earlier = F.col("valid_from") < F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+            new = stored.where(earlier).select(new.columns).union(new)
+        return history.versions(new, FLIGHT_KEY, FLIGHT_COLUMNS)
+
+    table = _merge_months(lines, f"{state_dir}/versions", period, add)
+    if table is None:
+        return spark.createDataFrame([], VERSIONS)
+    return table.select(*VERSIONS.fieldNames())
+
+
+def flight_version_history(spark: SparkSession, data_dir: str, period: str = "year") -> DataFrame:
+    """Every version of each flight after merging every landed batch in arrival order."""
+    state = scratch_path(spark, "flight_version_history")
+    return merge_flight_versions(spark, tables.flight_files(spark, data_dir), state, period)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from contrail.functions.clock import at_clock_time
 from contrail.functions.parsing import field, parse_date
-from contrail.operators import parse
+from contrail.operators import dedup, parse
 from contrail.plans import jobs
-from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL, WEATHER_COLUMNS
+from contrail.schemas import (
+    FLIGHT_COLUMNS,
+    FLIGHT_HEADER_FIELD,
+    FLIGHT_HEADER_LABEL,
+    INGESTED_FLIGHTS,
+    INGESTED_WEATHER,
+)
 from contrail.session import scratch_path
-from contrail.sources import storage, tables
+from contrail.sources import tables
 from contrail.sources.lines import is_empty, is_header, normalize_lines
+from contrail.streaming import jobs as streams
 
 
 def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,58 +58,22 @@ def rewrite_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingest -------------------------------------------------------------------
 
-INGEST_FLIGHT_COLUMNS = ["file_name", "line_no", "received_at", *FLIGHT_COLUMNS]
-INGEST_WEATHER_COLUMNS = ["file_name", "line_no", "received_at", *WEATHER_COLUMNS]
-QUARANTINE_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
-
-
-def ingest_lines(validated: DataFrame, columns: list[str], out_root: str, table: str) -> None:
-    """Split validated lines into ``{out_root}/{table}`` and ``{out_root}/quarantine``.
-
-    Lines that either output already holds, by file name and line number, are
-    left out, so every call stores what is new and a repeated or resumed one
-    stores each line once. Each output is committed through the commit log;
-    earlier output is never rewritten.
-    """
-    spark = validated.sparkSession
-    for name, kept, wanted in ((table, F.col("reason").isNull(), columns),
-                               ("quarantine", F.col("reason").isNotNull(), QUARANTINE_COLUMNS)):
-        rows = validated.where(kept)
-        stored = storage.read_committed(spark, f"{out_root}/{name}")
-        if stored is not None:
-            rows = rows.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        storage.run_once(spark, f"{out_root}/{name}", f"run-{uuid.uuid4().hex}",
-                         lambda rows=rows, wanted=wanted: rows.select(*wanted))
-
-
-def read_ingested(spark: SparkSession, out_root: str, table: str, columns: list[str]) -> DataFrame:
-    """Every committed ingest run of ``table``."""
-    df = storage.read_committed(spark, f"{out_root}/{table}")
-    return df.select(*columns) if df is not None else None
-
-
-def ingest_flight_lines(lines: DataFrame, out_root: str) -> None:
-    """Validate flight data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.validate_flight_lines(lines), INGEST_FLIGHT_COLUMNS, out_root, "flights")
-
-
-def ingest_weather_lines(lines: DataFrame, out_root: str) -> None:
-    """Validate weather data lines; write valid ones typed, invalid ones with a reason."""
-    ingest_lines(parse.validate_weather_lines(lines), INGEST_WEATHER_COLUMNS, out_root, "weather")
+def _ingest(spark: SparkSession, data_dir: str, table: str, start, schema: StructType) -> DataFrame:
+    """Run an ingest stream over the files that are there and read the typed table it has written."""
+    out = scratch_path(spark, f"ingest_{table}")
+    lines = streams.landed_line_stream(spark, tables.stream_path(data_dir, table))
+    streams.finish(start(lines, f"{out}/valid", f"{out}/quarantine", f"{out}/checkpoints"))
+    return spark.read.schema(schema).parquet(f"{out}/valid")
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed flight lines and return the typed flights table."""
-    out = scratch_path(spark, "ingest_flight_files")
-    ingest_flight_lines(_flight_lines(spark, data_dir), out)
-    return read_ingested(spark, out, "flights", INGEST_FLIGHT_COLUMNS)
+    return _ingest(spark, data_dir, "flight_files", streams.start_flight_ingest, INGESTED_FLIGHTS)
 
 
 def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed weather lines and return the typed observation table."""
-    out = scratch_path(spark, "ingest_weather_files")
-    ingest_weather_lines(_weather_lines(spark, data_dir), out)
-    return read_ingested(spark, out, "weather", INGEST_WEATHER_COLUMNS)
+    return _ingest(spark, data_dir, "weather_files", streams.start_weather_ingest, INGESTED_WEATHER)
 
 
 # --- audits and reports ------------------------------------------------------
@@ -178,3 +149,19 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.date_trunc("month", "received_at").cast("date").alias("received_month")
     return validated.groupBy("reason", month).agg(F.count(F.lit(1)).alias("n_lines"),
                                                F.count_distinct("file_name").alias("n_files"))
+
+
+def landing_gaps(lines: DataFrame, flights: DataFrame) -> DataFrame:
+    """Hours with scheduled departures in which no line of any kind was received."""
+    def hour(c: str) -> Column:
+        return F.date_trunc("hour", c).cast("timestamp_ntz").alias("hour_start")
+
+    scheduled = dedup.distinct_rows(flights).withColumn("__at", at_clock_time("flight_date", "departure_schedule"))
+    expected = scheduled.where(F.col("__at").isNotNull()).groupBy(hour("__at")).agg(F.count(F.lit(1)).alias("n_scheduled"))
+    landed = lines.where(F.col("received_at").isNotNull()).select(hour("received_at")).distinct()
+    return expected.join(landed, "hour_start", "left_anti")
+
+
+def file_landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which no flight file landed although flights were scheduled."""
+    return landing_gaps(_flight_lines(spark, data_dir), tables.flight_records(spark, data_dir).select(*FLIGHT_COLUMNS))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.text import airport_day_key, day_label, flight_key_text, pad_right, pair
 from pyspark.ml.functions import vector_to_array
 
-from contrail.operators import aggregate, dedup, enrich, graph, joins, models, sample, sequence
+from contrail.functions.clock import at_clock_time, clock_time
+from contrail.functions.text import airport_day_key, day_label, flight_key_text, pad_right, pair
+from contrail.operators import aggregate, asof, dedup, enrich, graph, joins, models, sample, sequence
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_JOIN_KEY, FLIGHT_KEY, WEATHER_COLUMNS, WEATHER_JOIN_KEY, WEATHER_KEY
 from contrail.session import scratch_path
 from contrail.sources import tables
@@ -369,3 +370,31 @@ def weather_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy(band.alias("snow_band")).agg(
         F.count(F.lit(1)).alias("n_flights"), F.avg(d).alias("mean_arrival_delay"),
         (F.sum(F.when(d >= ON_TIME_MINUTES, 1).otherwise(0)) / F.count(F.lit(1))).alias("delayed_share"))
+
+
+def airline_daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay of each airline over the seven days that end on each of its flight dates."""
+    return aggregate.trailing_days_mean(dedup.distinct_rows(_flights(spark, data_dir)), ["airline"], "flight_date",
+                                        "arrival_delay", 7, "n_delays_7d", "mean_delay_7d")
+
+
+# --- weather at the time of arrival ---------------------------------------------
+
+def add_weather_at_arrival(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every flight with the last reading at its arrival airport before it was due.
+
+    A flight is due at its scheduled arrival: on its flight date, or the day
+    after if it was to leave later in the day than it was to arrive. Readings
+    older than 24 hours don't count.
+    """
+    overnight = F.coalesce(clock_time("departure_schedule") > clock_time("arrival_schedule"), F.lit(False))
+    due_day = F.date_add("flight_date", F.when(overnight, 1).otherwise(0))
+    due = flights.withColumn("__due", at_clock_time(due_day, "arrival_schedule"))
+    taken = weather.withColumn("reading_at", at_clock_time("weather_date", "obs_time"))
+    return asof.latest_within_a_day(due, taken, "arrival_airport", "airport", "__due", "reading_at",
+                                    ["temperature", "snow", "wind"]).drop("__due")
+
+
+def weather_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight, copies included, with the weather reading that was current when it was due."""
+    return add_weather_at_arrival(_flights(spark, data_dir), _weather(spark, data_dir))

@@ -53,6 +53,12 @@ LANDED_LINES = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
+# Where a stored row came from, and the tables that ingest writes.
+LINE_ORIGIN = LANDED_LINES.fields[:3]
+INGESTED_FLIGHTS = T.StructType([*LINE_ORIGIN, *FLIGHTS.fields])
+INGESTED_WEATHER = T.StructType([*LINE_ORIGIN, *WEATHER.fields])
+QUARANTINE = T.StructType([*LANDED_LINES.fields, T.StructField("reason", T.StringType(), True)])
+
 # Keys used throughout: a flight is identified by date, airline code and route;
 # flights meet weather on arrival airport and date.
 FLIGHT_KEY = ["flight_date", "airline_code", "route"]

@@ -39,6 +39,26 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return text_as_landed(texts.join(starts, ["__file", "__block"]), F.expr("__id - __first + __before + 1"))
 
 
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Landed lines of text files that were read whole (Spark's ``wholetext`` option).
+
+    Needs no other row of the file than its own, so it works on streams too.
+    Only a line feed ends a line. One task reads a file, which must be smaller
+    than 2 GB; :func:`read_text_lines` has no such limit.
+    """
+    parts = F.split("value", "\n", -1)
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    exploded = files.select("_metadata", F.posexplode(lines).alias("__pos", "value"))
+    return text_as_landed(exploded, F.col("__pos") + 1)
+
+
+def name_below(file_name: str | Column, folder: str) -> Column:
+    """The part of a file's path below ``folder``, whose path carries no scheme or host."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    decoded = F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.locate(f"{folder.rstrip('/')}/", decoded) + len(folder.rstrip("/")) + 1)
+
+
 def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed lines stored as a Parquet table or as plain text files."""
     if fmt == "parquet":

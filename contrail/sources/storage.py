@@ -23,6 +23,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, without scheme and host."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

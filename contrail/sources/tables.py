@@ -9,6 +9,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A glob that matches only table ``name``, for streams, which take a single file in no other way."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{base_dir}/{name}.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))

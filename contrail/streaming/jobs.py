@@ -1,4 +1,8 @@
-"""Streaming jobs: ingest, line dedup, late-aware daily counts, join, enrichment, monitor."""
+"""Streaming jobs: landing, ingest, line dedup, late-aware daily counts, join, enrichment, monitor.
+
+Unless told otherwise, a query takes all files that are there and stops;
+started again, it goes on where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.parsing import field, parse_date
 from contrail.operators import parse
-from contrail.plans.file_queries import INGEST_FLIGHT_COLUMNS, INGEST_WEATHER_COLUMNS, QUARANTINE_COLUMNS
 from contrail.plans.jobs import enrich_text
-from contrail.schemas import LANDED_LINES
+from contrail.schemas import INGESTED_FLIGHTS, INGESTED_WEATHER, LANDED_LINES, QUARANTINE
 from contrail.sources import storage
-from contrail.sources.lines import is_empty, normalize_lines, text_as_landed
+from contrail.sources.lines import is_empty, name_below, normalize_lines, numbered_lines
+
+#: How long after a later line a line may still come in, where time closes windows or days.
+DISORDER = "1 day"
 
 
 def landed_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
                        fmt: str = "parquet") -> DataFrame:
-    """A stream of landed lines from files appearing below ``landing_path``.
+    """A stream of landed lines from files appearing below ``landing_path``, a folder or glob.
 
-    ``fmt`` is ``parquet`` for tables of landed lines or ``text`` for the
-    plain files, whose lines have no ``line_no`` in a stream.
+    ``fmt`` is ``parquet`` for tables of landed lines or ``text`` for plain
+    text files of less than 2 GB each.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "text":
-        return text_as_landed(reader.option("lineSep", "\n").text(landing_path))
+        return numbered_lines(reader.text(landing_path, wholetext=True))
     return reader.schema(LANDED_LINES).parquet(landing_path)
 
 
@@ -79,6 +85,18 @@ def _start(df: DataFrame, writer, trigger: dict | None) -> StreamingQuery:
                 spark.conf.set(k, v)
 
 
+def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet") -> StreamingQuery:
+    """Append ``df`` to the files below ``path``; Spark's log there names what readers may see."""
+    return _start(df, df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+                  .outputMode("append"), trigger)
+
+
+def finish(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until queries that stop by themselves have stopped; raise what made one fail."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Commit one micro-batch's rows below ``root`` once.
 
@@ -102,35 +120,40 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_committed(spark, root)
 
 
-# --- ingest ---------------------------------------------------------------------------
+# --- landing and ingest ------------------------------------------------------------------
 
-def _ingest(lines: DataFrame, validate, columns: list[str], table_root: str, quarantine_root: str,
-            checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    validated = validate(lines)
+def start_text_landing(spark: SparkSession, landing_path: str, table_path: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append text files as they arrive below a folder to a table of landed lines.
+
+    ``file_name`` is the file's path below that folder, ``line_no`` counts
+    from 1 and ``received_at`` is when the file was last modified.
+    """
+    lines = landed_line_stream(spark, landing_path, max_files_per_trigger, "text")
+    folder = storage.plain_path(spark, landing_path)
+    return _append(lines.withColumn("file_name", name_below("file_name", folder)), table_path, checkpoint, trigger)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("reason").isNull()).select(*columns), table_root, batch_id)
-            write_batch(batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_root, batch_id)
-        finally:
-            batch.unpersist()
 
-    return _start(validated, validated.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+def _ingest(checked: DataFrame, columns: list[str], table_path: str, quarantine_path: str, checkpoints: str,
+            trigger: dict | None) -> list[StreamingQuery]:
+    valid = checked.where(F.col("reason").isNull()).select(*columns)
+    invalid = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
+    return [_append(valid, table_path, f"{checkpoints}/valid", trigger),
+            _append(invalid, quarantine_path, f"{checkpoints}/quarantine", trigger)]
 
 
-def start_flight_ingest(lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Validate streamed flight lines; append typed rows and quarantined lines per batch."""
-    return _ingest(lines, parse.validate_flight_lines, INGEST_FLIGHT_COLUMNS, table_root, quarantine_root,
-                   checkpoint, trigger)
+def start_flight_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkpoints: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Append valid flight lines, typed, to one table and invalid ones, with a reason, to another."""
+    return _ingest(parse.validate_flight_lines(lines), INGESTED_FLIGHTS.fieldNames(), table_path, quarantine_path,
+                   checkpoints, trigger)
 
 
-def start_weather_ingest(lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Validate streamed weather lines; append typed rows and quarantined lines per batch."""
-    return _ingest(lines, parse.validate_weather_lines, INGEST_WEATHER_COLUMNS, table_root, quarantine_root,
-                   checkpoint, trigger)
+def start_weather_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkpoints: str,
+                         trigger: dict | None = None) -> list[StreamingQuery]:
+    """Append valid weather lines, typed, to one table and invalid ones, with a reason, to another."""
+    return _ingest(parse.validate_weather_lines(lines), INGESTED_WEATHER.fieldNames(), table_path, quarantine_path,
+                   checkpoints, trigger)
 
 
 # --- distinct lines ----------------------------------------------------------------------
@@ -145,8 +168,7 @@ def start_line_dedup(lines: DataFrame, distinct_path: str, stats_root: str, chec
     """
     data = parse.flight_data_lines(lines).select(F.col("text").alias("line"), "received_at")
     first = data.dropDuplicates(["line"])
-    q1 = _start(first, first.writeStream.format("parquet").option("path", distinct_path)
-                .option("checkpointLocation", f"{checkpoints}/distinct").outputMode("append"), trigger)
+    q1 = _append(first, distinct_path, f"{checkpoints}/distinct", trigger)
     stats = data.groupBy("line").agg(F.min("received_at").alias("first_received_at"),
                                       F.count(F.lit(1)).alias("copies"))
     q2 = _start(stats, stats.writeStream.outputMode("update")
@@ -168,48 +190,43 @@ def _dated(lines: DataFrame) -> DataFrame:
                        field("fields", 1).alias("airline"), parse_date(field("fields", 0)).alias("flight_date"))
 
 
-def on_time(received_at: Column, flight_date: Column, days: int) -> Column:
-    """True when the line arrived before midnight ``days`` days after its flight day."""
-    due = F.to_timestamp_ntz(F.date_add(flight_date, days).cast("string"))
-    return received_at < due
+def _clock(c: str) -> Column:
+    """Wall-clock time ``c`` read as UTC, which has no shifts; watermarks need a zone-aware time."""
+    return F.expr(f"TIMESTAMP '1970-01-01 00:00:00Z' + ({c} - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
-def start_daily_counts_late(lines: DataFrame, counts_root: str, late_path: str, checkpoints: str,
-                            allowed_days: int = 3, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_daily_counts_late(lines: DataFrame, counts_path: str, late_path: str, checkpoints: str,
+                            allowed_days: int = 3, disorder: str = DISORDER,
+                            trigger: dict | None = None) -> list[StreamingQuery]:
     """Count distinct on-time lines per (airline, flight date); set late lines aside.
 
     A line is on time when it arrives before its flight day plus
     ``allowed_days`` + 1 days (so within three days after the flight day by
-    default). Late lines go to a Parquet file sink; on-time lines are
-    deduplicated by text and counted, the changed counts written per batch.
-    A group is final once the stream has passed its flight day's deadline
-    (see :func:`final_daily_counts`).
+    default). Late lines go to a table of their own.
+
+    Each day is written once: when lines received ``disorder`` after its
+    deadline show that no on-time line can still come. Its state is dropped
+    then. Time is told by when lines were received, so a mistyped flight date
+    closes no other day. A line's session lasts from its arrival until its
+    day's deadline, which makes copies one and ends all sessions of a day at
+    the same moment.
     """
     dated = _dated(lines).where(F.col("flight_date").isNotNull())
-    ok = on_time(F.col("received_at"), F.col("flight_date"), allowed_days + 1)
-    late = dated.where(~ok)
-    q1 = _start(late, late.writeStream.format("parquet").option("path", late_path)
-                .option("checkpointLocation", f"{checkpoints}/late").outputMode("append"), trigger)
-    counted = (dated.where(ok).dropDuplicates(["line"])
-               .groupBy("airline", "flight_date").agg(F.count(F.lit(1)).alias("n_flights"),
-                                                      F.max("received_at").alias("last_received_at")))
-    q2 = _start(counted, counted.writeStream.outputMode("update")
-                .foreachBatch(lambda df, bid: write_batch(df, counts_root, bid))
-                .option("checkpointLocation", f"{checkpoints}/counts"), trigger)
-    return [q1, q2]
-
-
-def daily_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    """Latest count of every (airline, flight_date) group."""
-    latest = latest_per_key(read_batches(spark, counts_root), ["airline", "flight_date"])
-    return latest.select("airline", "flight_date", "n_flights")
+    deadline = F.date_add("flight_date", allowed_days + 1).cast("timestamp_ntz")
+    late = dated.where(F.col("received_at") >= deadline)
+    left = F.concat(F.expr("timestampdiff(MICROSECOND, received_at, __deadline)").cast("string"), F.lit(" microseconds"))
+    timed = (dated.withColumn("__deadline", deadline).where("received_at < __deadline")
+             .withColumn("__clock", _clock("received_at")).withWatermark("__clock", disorder))
+    once = timed.groupBy("line", "airline", "flight_date", F.session_window("__clock", left)).agg(F.count(F.lit(1)))
+    counts = (once.groupBy("airline", "flight_date", F.window(F.window_time("session_window"), "1 day"))
+              .agg(F.count(F.lit(1)).alias("n_flights")).select("airline", "flight_date", "n_flights"))
+    return [_append(late, late_path, f"{checkpoints}/late", trigger),
+            _append(counts, counts_path, f"{checkpoints}/counts", trigger)]
 
 
-def final_daily_counts(spark: SparkSession, counts_root: str, progress: Column | str, allowed_days: int = 3) -> DataFrame:
-    """Counts whose flight day can no longer receive an on-time line at ``progress``."""
-    counts = daily_counts(spark, counts_root)
-    p = F.lit(progress) if isinstance(progress, str) else progress
-    return counts.where(~on_time(p.cast("timestamp_ntz"), F.col("flight_date"), allowed_days + 1))
+def daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts of every day that is closed."""
+    return spark.read.schema("airline string, flight_date date, n_flights long").parquet(counts_path)
 
 
 # --- join of two streams ---------------------------------------------------------------
@@ -242,8 +259,7 @@ def start_weather_join(flight_lines: DataFrame, weather_lines: DataFrame, output
             & (wl["w_event"] >= fl["f_event"] - loose) & (wl["w_event"] <= fl["f_event"] + loose)
             & (wl["w_at"] >= fl["f_at"] - exact) & (wl["w_at"] <= fl["f_at"] + exact))
     pairs = fl.join(wl, cond, "inner").select("airport", "flight_date", "flight_line", "weather_line")
-    return _start(pairs, pairs.writeStream.format("parquet").option("path", output_path)
-                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+    return _append(pairs, output_path, checkpoint, trigger)
 
 
 # --- enrichment -----------------------------------------------------------------------
@@ -252,31 +268,27 @@ def start_enrichment(lines: DataFrame, output_path: str, checkpoint: str, trigge
     """Append each distinct non-empty line, enriched, to a text folder when first seen."""
     norm = normalize_lines(lines).where(~is_empty("text")).select("text")
     enriched = enrich_text(norm.dropDuplicates(["text"]))
-    return _start(enriched, enriched.writeStream.format("text").option("path", output_path)
-                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+    return _append(enriched, output_path, checkpoint, trigger, "text")
 
 
 # --- arrival monitor --------------------------------------------------------------------
 
-def start_hourly_arrivals(lines: DataFrame, output_path: str, checkpoint: str, delay: str = "0 seconds",
+def start_hourly_arrivals(lines: DataFrame, output_path: str, checkpoint: str, disorder: str = DISORDER,
                           trigger: dict | None = None) -> StreamingQuery:
     """Lines and distinct files landing per clock hour of ``received_at``.
 
     Each hour is written once, to a Parquet file sink, when a line received
-    ``delay`` after its end has shown that it has passed; its state is dropped
+    ``disorder`` after its end has shown that it has passed; its state is dropped
     then. Hours are the wall-clock hours of ``received_at``, whatever the
     session time zone. State is one row per open hour with the set of file
     names that landed in it (a handful), so files are counted exactly.
     """
-    # Watermarks need a zone-aware time: the wall clock read as UTC, which has no shifts.
-    clock = F.expr("TIMESTAMP '1970-01-01 00:00:00Z' + (received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
     hour = F.expr("received_at - make_dt_interval(0, 0, minute(received_at), extract(SECOND FROM received_at))")
-    hours = (lines.select("file_name", hour.alias("window_start"), clock.alias("clock")).withWatermark("clock", delay)
+    hours = (lines.select("file_name", hour.alias("window_start"), _clock("received_at").alias("clock")).withWatermark("clock", disorder)
              .groupBy(F.window("clock", "1 hour"), "window_start")
              .agg(F.size(F.collect_set("file_name")).cast("long").alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
              .select("window_start", "n_files", "n_lines"))
-    return _start(hours, hours.writeStream.format("parquet").option("path", output_path)
-                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+    return _append(hours, output_path, checkpoint, trigger)
 
 
 def hourly_arrivals(spark: SparkSession, output_path: str) -> DataFrame:

@@ -5,11 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import parse
-from contrail.plans import batches, jobs
-from contrail.plans.file_queries import audit_files, duplicate_lines, ingest_flight_lines, late_lines, read_ingested
-from contrail.schemas import LANDED_LINES
+from contrail.plans import airport_report, batches, jobs
+from contrail.plans.file_queries import audit_files, duplicate_lines, landing_gaps, late_lines
+from contrail.schemas import FLIGHT_COLUMNS, LANDED_LINES
 from contrail.sources import storage
 from contrail.sources.lines import read_text_lines
 
@@ -168,11 +169,73 @@ def test_lines_that_land_later_in_a_period_are_merged(spark, sample_lines):
         got = sorted(map(str, merge(spark, whole, state, "month").collect()))
         assert got == sorted(map(str, merge(spark, whole, fresh, "month").collect()))
         assert got == sorted(map(str, merge(spark, whole, state, "month").collect()))
-    out = tempfile.mkdtemp(prefix="contrail-test-ingest-")
-    for lines in (early, whole, whole):
-        ingest_flight_lines(lines, out)
-    stored = [(r.file_name, r.line_no) for r in read_ingested(spark, out, "flights", ["file_name", "line_no"]).collect()]
-    assert len(stored) == len(set(stored)) == whole.where("line not like 'Date%'").count()
+
+
+def test_lines_that_land_with_a_merged_time_are_merged(spark):
+    at = dt.datetime(2018, 3, 10)
+    # Made-up lines: the second landing has a line received at the first one's last time, the third a new month.
+    landings = [[("a.csv", 1, at - dt.timedelta(days=1), flight("2018/3/8")), ("a.csv", 2, at, flight("2018/3/9", delay="20"))],
+                [("b.csv", 1, at, flight("2018/3/9", delay="21")), ("b.csv", 2, at, flight("2018/3/8"))],
+                [("c.csv", 1, at + dt.timedelta(days=40), flight("2018/3/8", delay="50"))]]
+    landed_so_far = [spark.createDataFrame(sum(landings[:n], []), LANDED_LINES) for n in (1, 2, 3)]
+    for merge in (batches.merge_daily_counts, batches.merge_flight_upserts, batches.merge_flight_versions):
+        state, fresh = (tempfile.mkdtemp(prefix="contrail-test-state-") for _ in range(2))
+        for lines in landed_so_far:
+            got = sorted(map(str, merge(spark, lines, state, "month").collect()))
+        assert got == sorted(map(str, merge(spark, landed_so_far[-1], fresh, "month").collect()))
+
+
+def test_versions_of_a_flight_follow_each_other_without_gaps(spark):
+    day = lambda n: dt.datetime(2018, 3, n)
+    sent = [(9, "20"), (10, "20"), (11, "30"), (13, "20"), (14, "20")]
+    # Made-up lines of one flight; on the 13th another file says 40, but its name comes first.
+    rows = [("f.csv", i + 1, day(n), flight("2018/3/8", delay=d)) for i, (n, d) in enumerate(sent)]
+    rows.append(("e.csv", 1, day(13), flight("2018/3/8", delay="40")))
+    state = tempfile.mkdtemp(prefix="contrail-test-state-")
+    for lines in (rows[:2], rows[:3], rows, rows):
+        table = batches.merge_flight_versions(spark, spark.createDataFrame(lines, LANDED_LINES), state, "day")
+    got = sorted((r.valid_from, r.valid_to, r.arrival_delay) for r in table.collect())
+    assert got == [(day(9), day(11), 20), (day(11), day(13), 30), (day(13), None, 20)]
+
+
+def test_a_late_line_can_take_back_a_version(spark):
+    at = dt.datetime(2018, 3, 10)
+    first = [("a.csv", 1, at - dt.timedelta(hours=1), flight("2018/3/8")), ("a.csv", 2, at, flight("2018/3/8", delay="60"))]
+    state = tempfile.mkdtemp(prefix="contrail-test-state-")
+    assert batches.merge_flight_versions(spark, spark.createDataFrame(first, LANDED_LINES), state).count() == 2
+    # A later file of the same time says what was known before, so nothing has changed at all.
+    lines = spark.createDataFrame([*first, ("b.csv", 1, at, flight("2018/3/8"))], LANDED_LINES)
+    assert [(r.valid_from, r.valid_to) for r in batches.merge_flight_versions(spark, lines, state).collect()] == [(first[0][2], None)]
+
+
+def test_rerun_of_the_airport_report_replaces_only_its_days(spark, tmp_path):
+    at = dt.datetime(2018, 3, 10)
+    # Made-up lines of both feeds, each with an invalid one.
+    flights = [("f", 1, at, flight("2018/3/8", delay="10")), ("f", 2, at, flight("2018/3/8", delay="10")),
+               ("f", 3, at, flight("2018/3/9", delay="-4")), ("f", 4, at, "2018/3/9,QX")]
+    weather = [("w", 1, at, "2018/3/8,BOI,0520,-2,1.5"), ("w", 2, at, "2018/3/8,BOI,0920,3,0"), ("w", 3, at, "2018/3/8,BOI")]
+    table = lambda rows: spark.createDataFrame(rows, LANDED_LINES)
+    out = str(tmp_path)
+    airport_report.run_airport_report(table(flights), table(weather), out)
+    later = at + dt.timedelta(days=1)
+    flights.append(("g", 1, later, flight("2018/3/8", delay="20")))
+    airport_report.run_airport_report(table(flights), table(weather), out, received_since=later)
+    report = {(r.airport, r.report_date.day): tuple(r)[2:] for r in airport_report.read_airport_report(spark, out).collect()}
+    arrival, departure = flight("2018/3/8").split(",")[3], flight("2018/3/8").split(",")[5]
+    assert report[arrival, 8][:3] == (2, 0, 15.0) and report[arrival, 9][:3] == (1, 0, -4.0)
+    assert report[departure, 8][:3] == (0, 2, None) and report["BOI", 8][3:] == (-2.0, 3.0, 1.5)
+    assert len(report) == airport_report.read_airport_report(spark, out).count()
+    runs = spark.read.parquet(f"{out}/report").groupBy("run").agg(F.collect_set("report_date").alias("days")).orderBy("run").collect()
+    assert [len(r.days) for r in runs] == [2, 1]
+    assert sorted((r.feed, r.line_no) for r in airport_report.read_report_quarantine(spark, out).collect()) == [("flights", 4), ("weather", 3)]
+
+
+def test_landing_gaps_count_hours_outside_all_landings(spark):
+    typed = parse.validate_flight_lines(landed(spark, [flight("2018/1/9"), flight("2018/1/9"), flight("2018/1/10")]))
+    leaves = typed.first().departure_schedule // 100
+    lines = landed(spark, ["", ""], dt.datetime(2018, 1, 10, leaves, 59, 30))
+    gaps = landing_gaps(lines, typed.select(*FLIGHT_COLUMNS)).collect()
+    assert [tuple(r) for r in gaps] == [(dt.datetime(2018, 1, 9, leaves), 1)]
 
 
 def test_a_batch_writes_only_its_flight_months(spark):

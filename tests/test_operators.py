@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contrail.functions.geo import GEOHASH_ALPHABET
 from contrail.functions.text import pad_right
 from contrail.operators import aggregate, dedup, enrich, graph, joins, sample, sequence
+from contrail.plans.flight_queries import add_weather_at_arrival
 
 
 def bisection_geohash(lat, lon, precision=12):
@@ -183,3 +184,17 @@ def test_graph_algorithms_on_a_small_network(spark):
     ranks = {r.id: r.rank for r in graph.pagerank(verts, weighted, "w").collect()}
     assert abs(sum(ranks.values()) - 1.0) < 1e-6
     assert ranks["E"] > ranks["F"]
+
+
+def test_weather_at_arrival_looks_back_24_hours(spark):
+    day = dt.date(2018, 3, 8)
+    # Made-up flights: due 09:25; due 00:10 the day after; at an impossible time; at an airport without readings.
+    flights = spark.createDataFrame([(day, "BOI", 711, 925), (day, "BOI", 2330, 10), (day, "BOI", 711, 1270), (day, None, 711, 925)],
+                                    "flight_date date, arrival_airport string, departure_schedule int, arrival_schedule int")
+    earlier = day - dt.timedelta(days=1)
+    readings = [(earlier, "BOI", 925, 5.0), (earlier, "BOI", 924, 4.0), (day, "BOI", 926, 7.0), (day, "BOI", 926, 6.0), (day, "GEG", 900, 1.0)]
+    weather = spark.createDataFrame([(*r, None, None) for r in readings],
+                                    "weather_date date, airport string, obs_time int, temperature double, snow double, wind double")
+    got = add_weather_at_arrival(flights, weather).orderBy("arrival_schedule", F.desc("arrival_airport")).collect()
+    assert [(r.reading_at, r.temperature) for r in got] == [
+        (dt.datetime(2018, 3, 8, 9, 26), 6.0), (dt.datetime(2018, 3, 7, 9, 25), 5.0), (None, None), (None, None)]

@@ -5,7 +5,7 @@ Runs on the small tables with nulls, repeated rows and repeated keys.
 
 import pytest
 
-from contrail.plans import batches, file_queries, flight_queries, jobs, reference_sql
+from contrail.plans import airport_report, batches, file_queries, flight_queries, jobs, reference_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -18,20 +18,21 @@ CASES = [
         "order_by_key_list", "sum_per_key", "balanced_split_per_key", "merge_airports", "pad_path_order",
         "pad_path_order_as_written", "add_geohash", "add_geohash_as_written", "composite_keys",
         "enrich_flight_records", "airport_components", "hops_from_hub", "route_delay_summary",
-        "weather_delay_effect", "project_key_value",
+        "weather_delay_effect", "project_key_value", "airline_daily_delay_trend", "weather_at_arrival",
     ]
 ] + [
     (file_queries, n) for n in [
         "parse_flight_lines", "parse_weather_lines", "ingest_flight_files", "ingest_weather_files",
         "file_audit", "late_line_report", "duplicate_line_report", "quarantine_summary",
-        "drop_header_rows", "classify_lines", "rewrite_header",
+        "drop_header_rows", "classify_lines", "rewrite_header", "file_landing_gaps",
     ]
 ] + [
     (jobs, n) for n in [
         "job_distinct_lines", "job_daily_counts", "job_airline_counts", "job_dedup_flights",
         "job_median_dates", "job_enrich_flights", "job_join_weather",
     ]
-] + [(batches, "incremental_daily_counts"), (batches, "merge_flight_batches")]
+] + [(batches, "incremental_daily_counts"), (batches, "merge_flight_batches"), (batches, "flight_version_history"),
+     (airport_report, "job_airport_day_report")]
 
 
 @pytest.fixture(scope="module")

@@ -20,12 +20,6 @@ def drop(spark, folder, name, rows):
     spark.createDataFrame(rows, LANDED_LINES).write.parquet(f"{folder}/{name}")
 
 
-def run(queries):
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        assert q.exception() is None
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions():
     sj.set_state_partitions(4)
@@ -36,41 +30,47 @@ def few_state_partitions():
 def test_ingest_restarts_keep_each_line_once(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
     drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, "2016/3/1,QX")])
-    run(sj.start_flight_ingest(sj.landed_line_stream(spark, land), f"{out}/t", f"{out}/q", f"{out}/c"))
+    sj.finish(sj.start_flight_ingest(sj.landed_line_stream(spark, land), f"{out}/t", f"{out}/q", f"{out}/c"))
     drop(spark, land, "p2", [("b", 1, T0 + dt.timedelta(hours=1), flight("2016/3/1", delay="5"))])
     for _ in range(2):
-        run(sj.start_flight_ingest(sj.landed_line_stream(spark, land), f"{out}/t", f"{out}/q", f"{out}/c"))
-    rows = sorted((r.file_name, r.line_no) for r in sj.read_batches(spark, f"{out}/t").collect())
+        sj.finish(sj.start_flight_ingest(sj.landed_line_stream(spark, land), f"{out}/t", f"{out}/q", f"{out}/c"))
+    rows = sorted((r.file_name, r.line_no) for r in spark.read.parquet(f"{out}/t").collect())
     assert rows == [("a", 1), ("b", 1)]
-    assert sj.read_batches(spark, f"{out}/q").count() == 1
+    assert [r.reason for r in spark.read.parquet(f"{out}/q").collect()] == ["too_few_fields"]
 
 
 def test_line_dedup_counts_copies_across_restarts(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
     drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, flight("2016/3/2"))])
-    run(sj.start_line_dedup(sj.landed_line_stream(spark, land), f"{out}/d", f"{out}/s", f"{out}/c"))
+    sj.finish(sj.start_line_dedup(sj.landed_line_stream(spark, land), f"{out}/d", f"{out}/s", f"{out}/c"))
     later = T0 + dt.timedelta(days=1)
     drop(spark, land, "p2", [("b", 1, later, flight("2016/3/1")), ("b", 2, later, flight("2016/3/1") + "\r")])
-    run(sj.start_line_dedup(sj.landed_line_stream(spark, land), f"{out}/d", f"{out}/s", f"{out}/c"))
+    sj.finish(sj.start_line_dedup(sj.landed_line_stream(spark, land), f"{out}/d", f"{out}/s", f"{out}/c"))
     got = {r.line: (r.first_received_at, r.copies) for r in sj.line_copies(spark, f"{out}/s").collect()}
     assert got == {flight("2016/3/1"): (T0, 3), flight("2016/3/2"): (T0, 1)}
     assert spark.read.parquet(f"{out}/d").count() == 2
 
 
-def test_daily_counts_set_late_lines_aside(spark, tmp_path):
+def test_days_are_counted_once_after_their_deadline(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
-    rows = [("a", 1, dt.datetime(2016, 3, 4, 23, 59), flight("2016/3/1")),
-            ("a", 2, dt.datetime(2016, 3, 5, 0, 0), flight("2016/3/1", delay="7")),
-            ("a", 3, dt.datetime(2016, 3, 2), flight("2016/3/1")),
-            ("a", 4, dt.datetime(2016, 3, 2), flight("2016/2/30"))]
-    drop(spark, land, "p1", rows)
-    run(sj.start_daily_counts_late(sj.landed_line_stream(spark, land), f"{out}/n", f"{out}/late", f"{out}/c"))
-    counts = {(r.airline, r.flight_date): r.n_flights for r in sj.daily_counts(spark, f"{out}/n").collect()}
-    assert counts == {("QX", dt.date(2016, 3, 1)): 1}
-    assert [r.line_no for r in spark.read.parquet(f"{out}/late").collect()] == [2]
-    final = sj.final_daily_counts(spark, f"{out}/n", "2016-03-05 00:00:00").count()
-    early = sj.final_daily_counts(spark, f"{out}/n", "2016-03-04 12:00:00").count()
-    assert (final, early) == (1, 0)
+    day = dt.date(2016, 3, 1)
+
+    def counts_after(name, rows):
+        drop(spark, land, name, rows)
+        late, counts = sj.start_daily_counts_late(sj.landed_line_stream(spark, land), f"{out}/n", f"{out}/late", f"{out}/c")
+        sj.finish([late, counts])
+        kept = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in counts.recentProgress if p["stateOperators"]]
+        return sorted((r.flight_date, r.n_flights) for r in sj.daily_counts(spark, f"{out}/n").collect()), kept[-1]
+
+    # Made-up lines; one has a mistyped year, another an impossible date.
+    rows = [("a", 1, dt.datetime(2016, 3, 2), flight("2016/3/1")), ("a", 2, dt.datetime(2016, 3, 2), flight("2061/3/1")),
+            ("a", 3, dt.datetime(2016, 3, 3), flight("2016/3/1")), ("a", 4, dt.datetime(2016, 3, 2), flight("2016/2/30"))]
+    assert counts_after("p1", rows) == ([], 2)
+    assert counts_after("p2", [("b", 1, dt.datetime(2016, 3, 5, 0, 0), flight("2016/3/1", delay="7"))]) == ([], 2)
+    # Several batches later, but on time and within a day of the latest line.
+    assert counts_after("p3", [("c", 1, dt.datetime(2016, 3, 4, 23, 59), flight("2016/3/1", delay="8"))]) == ([], 3)
+    assert counts_after("p4", [("d", 1, dt.datetime(2016, 3, 6, 1), flight("2016/3/6"))]) == ([(day, 2)], 2)
+    assert [r.file_name for r in spark.read.parquet(f"{out}/late").collect()] == ["b"]
 
 
 def test_stream_join_pairs_lines_within_bound(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_stream_join_pairs_lines_within_bound(spark, tmp_path):
     # Made-up weather lines: one within 48 hours, one three days later.
     drop(spark, wl, "p1", [("w", 1, T0 + dt.timedelta(hours=47), "2016/3/1,BOI,0520,-2,0"),
                            ("w", 2, T0 + dt.timedelta(days=3), "2016/3/1,BOI,1740,6,0")])
-    run(sj.start_weather_join(sj.landed_line_stream(spark, fl), sj.landed_line_stream(spark, wl),
+    sj.finish(sj.start_weather_join(sj.landed_line_stream(spark, fl), sj.landed_line_stream(spark, wl),
                               f"{out}/pairs", f"{out}/c"))
     pairs = spark.read.parquet(f"{out}/pairs").collect()
     assert [(r.airport, r.weather_line) for r in pairs] == [("BOI", "2016/3/1,BOI,0520,-2,0")]
@@ -91,8 +91,8 @@ def test_each_hour_is_written_once_after_its_end(spark, tmp_path):
 
     def hours_after(name, rows):
         drop(spark, land, name, rows)
-        query = sj.start_hourly_arrivals(sj.landed_line_stream(spark, land), f"{out}/h", f"{out}/c")
-        run(query)
+        query = sj.start_hourly_arrivals(sj.landed_line_stream(spark, land), f"{out}/h", f"{out}/c", disorder="0 seconds")
+        sj.finish(query)
         kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
         return sorted(tuple(r) for r in sj.hourly_arrivals(spark, f"{out}/h").collect()), kept[-1]
 
@@ -102,11 +102,20 @@ def test_each_hour_is_written_once_after_its_end(spark, tmp_path):
     assert hours_after("p3", [("c", 1, T0 + 5 * hour, "")]) == ([first, (T0 + hour, 1, 1)], 1)
 
 
+def test_lines_that_land_batches_later_count_for_their_hour(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    times = [T0, T0 + dt.timedelta(hours=5), T0 + dt.timedelta(hours=9), T0 + dt.timedelta(minutes=10), T0 + dt.timedelta(days=3)]
+    for i, at in enumerate(times):
+        drop(spark, land, f"p{i}", [(f"f{i}", 1, at, "")])
+        sj.finish(sj.start_hourly_arrivals(sj.landed_line_stream(spark, land), f"{out}/h", f"{out}/c"))
+    assert sorted(tuple(r) for r in sj.hourly_arrivals(spark, f"{out}/h").collect())[0] == (T0, 2, 2)
+
+
 def test_enrichment_writes_distinct_lines(spark, tmp_path):
     land, out = str(tmp_path / "land"), str(tmp_path / "out")
     drop(spark, land, "p1", [("a", 1, T0, flight("2016/3/1")), ("a", 2, T0, ""), ("b", 1, T0, flight("2016/3/1")),
                              ("b", 2, T0, flight("2016/3/2"))])
-    run(sj.start_enrichment(sj.landed_line_stream(spark, land), f"{out}/e", f"{out}/c2"))
+    sj.finish(sj.start_enrichment(sj.landed_line_stream(spark, land), f"{out}/e", f"{out}/c2"))
     lines = sorted(r.value for r in spark.read.text(f"{out}/e").collect())
     assert len(lines) == 2 and all(v.endswith(",1000000000,9ydwnvvxhkwq") for v in lines)
 
@@ -115,5 +124,19 @@ def test_streams_read_text_files(spark, tmp_path):
     land, out = tmp_path / "land", str(tmp_path / "out")
     land.mkdir()
     (land / "a.csv").write_bytes(f"{flight('2016/3/1')}\r\n\n{flight('2016/3/1')}\n".encode())
-    run(sj.start_line_dedup(sj.landed_line_stream(spark, str(land), fmt="text"), f"{out}/d", f"{out}/s", f"{out}/c"))
+    sj.finish(sj.start_line_dedup(sj.landed_line_stream(spark, str(land), fmt="text"), f"{out}/d", f"{out}/s", f"{out}/c"))
     assert [(r.line, r.copies) for r in sj.line_copies(spark, f"{out}/s").collect()] == [(flight("2016/3/1"), 2)]
+
+
+def test_text_files_land_as_numbered_lines(spark, tmp_path):
+    land, out = tmp_path / "to land", str(tmp_path / "out")
+    # Made-up files: line ends of both kinds, an empty line, Unicode line separators, and none or only a last line feed.
+    files = {"2016/a+b %41.csv": "x\r\n\n ü\u2028y \n", "2016/b.csv": "x", "c.csv": "", "d.csv": "\n"}
+    for name, text in files.items():
+        (land / name).parent.mkdir(parents=True, exist_ok=True)
+        (land / name).write_bytes(text.encode())
+        for _ in range(2):
+            sj.finish(sj.start_text_landing(spark, str(land), f"{out}/t", f"{out}/c"))
+    assert sorted((r.file_name, r.line_no, r.line) for r in spark.read.parquet(f"{out}/t").collect()) == [
+        ("2016/a+b %41.csv", 1, "x\r"), ("2016/a+b %41.csv", 2, ""), ("2016/a+b %41.csv", 3, " ü\u2028y "),
+        ("2016/b.csv", 1, "x"), ("d.csv", 1, "")]
