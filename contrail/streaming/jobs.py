@@ -13,9 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.functions.parsing import field, parse_date
 from contrail.operators import parse
 from contrail.plans.jobs import enrich_text
-from contrail.schemas import INGESTED_FLIGHTS, INGESTED_WEATHER, LANDED_LINES, QUARANTINE
+from contrail.schemas import (
+    FLIGHT_HEADER_FIELD,
+    FLIGHT_HEADER_LABEL,
+    INGESTED_FLIGHTS,
+    INGESTED_WEATHER,
+    LANDED_LINES,
+    QUARANTINE,
+)
 from contrail.sources import storage
-from contrail.sources.lines import is_empty, name_below, normalize_lines, numbered_lines
+from contrail.sources.lines import is_empty, is_header, name_below, normalize_lines, numbered_lines
 
 #: How long after a later line a line may still come in, where time closes windows or days.
 DISORDER = "1 day"
@@ -211,12 +218,17 @@ def start_daily_counts_late(lines: DataFrame, counts_path: str, late_path: str,
     day's deadline, which makes copies one and ends all sessions of a day at
     the same moment.
     """
-    dated = _dated(lines).where(F.col("flight_date").isNotNull())
-    deadline = F.date_add("flight_date", allowed_days + 1).cast("timestamp_ntz")
-    late = dated.where(F.col("received_at") >= deadline)
+    days = allowed_days + 1
+    late = _dated(lines).where(F.col("received_at") >= F.date_add("flight_date", days).cast("timestamp_ntz"))
+
+    # Every line tells the time. Spark moves filters below the watermark unless they read its column.
+    timed = normalize_lines(lines.withColumn("__clock", _clock("received_at")).withWatermark("__clock", disorder))
+    is_data = ~is_empty("text") & ~is_header(FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL)
+    timed = timed.select("__clock", "received_at", F.col("text").alias("line"), field("fields", 1).alias("airline"),
+                         F.when(is_data, parse_date(field("fields", 0))).alias("flight_date"))
+    timed = timed.withColumn("__deadline", F.date_add("flight_date", days).cast("timestamp_ntz"))
+    timed = timed.where(F.col("__clock") < _clock("__deadline"))
     left = F.concat(F.expr("timestampdiff(MICROSECOND, received_at, __deadline)").cast("string"), F.lit(" microseconds"))
-    timed = (dated.withColumn("__deadline", deadline).where("received_at < __deadline")
-             .withColumn("__clock", _clock("received_at")).withWatermark("__clock", disorder))
     once = timed.groupBy("line", "airline", "flight_date", F.session_window("__clock", left)).agg(F.count(F.lit(1)))
     counts = (once.groupBy("airline", "flight_date", F.window(F.window_time("session_window"), "1 day"))
               .agg(F.count(F.lit(1)).alias("n_flights")).select("airline", "flight_date", "n_flights"))

@@ -69,7 +69,7 @@ def test_days_are_counted_once_after_their_deadline(spark, tmp_path):
     assert counts_after("p2", [("b", 1, dt.datetime(2016, 3, 5, 0, 0), flight("2016/3/1", delay="7"))]) == ([], 2)
     # Several batches later, but on time and within a day of the latest line.
     assert counts_after("p3", [("c", 1, dt.datetime(2016, 3, 4, 23, 59), flight("2016/3/1", delay="8"))]) == ([], 3)
-    assert counts_after("p4", [("d", 1, dt.datetime(2016, 3, 6, 1), flight("2016/3/6"))]) == ([(day, 2)], 2)
+    assert counts_after("p4", [("d", 1, dt.datetime(2016, 3, 6, 1), "")]) == ([(day, 2)], 1)
     assert [r.file_name for r in spark.read.parquet(f"{out}/late").collect()] == ["b"]
 
 
