@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: How the tokenizers with rank files split texts into words.
@@ -155,10 +155,10 @@ class BytePairs:
         return out
 
 
-def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+def load_ranks(path: str) -> dict[bytes, int]:
     """Byte strings and ranks of a ``.tiktoken`` file: a base64 string and a number on each line."""
-    lines = (r[0].split() for r in spark.read.text(path).collect())
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
 class _Encoder:

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.bpe import BytePairs, bpe_decode, bpe_encode, load_ranks
 from contrail.llm.common import documents
 from contrail.llm.decontaminate import find_benchmark_passages
+from contrail.llm.divergence import source_divergence
 from contrail.llm.fingerprints import add_fingerprint, as_text, likeness, with_next_text
 from contrail.llm.language import fit_languages, language_of
 from contrail.llm.licenses import find_licenses, known_licenses
@@ -110,3 +112,18 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     marked = docs.join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
     scored = score_documents(docs.select("doc_id", "text"), loss_differences(marked, F.col("good")))
     return scored.select("doc_id", "lm.n_tokens", "lm.score")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: digests of its token ids and of what they decode to."""
+    ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    vocabulary = spark.sparkContext.broadcast(BytePairs(ranks))
+    coded = documents(spark, base_dir).select("doc_id", bpe_encode(vocabulary, F.col("text")).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(bpe_decode(vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def differing_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source of a language: how much it differs from the others, and the terms that it uses more than they do."""
+    return source_divergence(documents(spark, base_dir))

@@ -13,7 +13,7 @@ from contrail.llm import bpe
 @pytest.fixture(scope="module")
 def vocabulary(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return spark.sparkContext.broadcast(bpe.BytePairs(bpe.load_ranks(spark, path)))
+    return spark.sparkContext.broadcast(bpe.BytePairs(bpe.load_ranks(path)))
 
 
 def test_ids_and_round_trip(spark, vocabulary):
