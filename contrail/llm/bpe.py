@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 
 #: How the tokenizers with rank files split texts into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task remembers (about 100 MB).
-REMEMBERED = 500_000
+#: Words whose ids a task remembers (about 90 MB).
+REMEMBERED = 400_000
 #: Characters of texts that are split at a time.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 #: Bytes of the longest word merged in a matrix, whose time grows with the square of the length.
 WIDEST = 256
 #: Cells of a matrix, for bounded memory.
-CELLS = 4_000_000
+CELLS = 200_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -83,8 +84,8 @@ class BytePairs:
                       if t[:i] in ranks and t[i:] in ranks}
         self.table = PairTable(self.pairs)
 
-    def _merge_rows(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of words of similar length."""
+    def _merge_rows(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of similar length, as 32-bit integers."""
         width, n = max(map(len, words)), len(words)
         lengths = np.fromiter(map(len, words), np.int64, n)
         padded = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(n, width)
@@ -97,9 +98,10 @@ class BytePairs:
             every = np.arange(len(rows))
             lowest = ranks[every, at]
             ended = lowest == NO_RANK
-            for i in np.flatnonzero(ended):
-                done[rows[i]] = ids[i, :lengths[i]]
             if ended.any():
+                whole, row = ids[ended].astype("<i4").tobytes(), 4 * ids.shape[1]
+                for i, (word, n) in enumerate(zip(rows[ended].tolist(), lengths[ended].tolist())):
+                    done[word] = whole[i * row:i * row + 4 * n]
                 go = ~ended
                 ids, ranks, rows, lengths, at, lowest = ids[go], ranks[go], rows[go], lengths[go], at[go], lowest[go]
                 every = np.arange(len(rows))
@@ -117,8 +119,8 @@ class BytePairs:
                     ranks[every[~has], at[~has]] = NO_RANK
         return done
 
-    def _merge_long(self, word: bytes) -> np.ndarray:
-        """Ids of one long word, by a heap of its pairs."""
+    def _merge_long(self, word: bytes) -> bytes:
+        """Ids of one long word, by a heap of its pairs, as 32-bit integers."""
         ids = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
         n, after, before = len(ids), list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(r, i, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (r := self.pairs.get((a, b))) is not None]
@@ -134,24 +136,24 @@ class BytePairs:
             for k in (before[i], i):
                 if k >= 0 and after[k] < n and (r := self.pairs.get((ids[k], ids[after[k]]))) is not None:
                     heapq.heappush(heap, (r, k, ids[k], ids[after[k]]))
-        return np.array([i for i in ids if i >= 0])
+        return np.array([i for i in ids if i >= 0], "<i4").tobytes()
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of different words, each as little-endian 32-bit integers."""
-        out, buckets = {}, {}
+        out, buckets = {}, defaultdict(list)
         for word in words:
             raw = word.encode()
-            if raw in self.ranks:
-                out[word] = np.array([self.ranks[raw]], "<i4").tobytes()
+            rank = self.ranks.get(raw)
+            if rank is not None:
+                out[word] = rank.to_bytes(4, "little")
             elif len(raw) > WIDEST:
-                out[word] = self._merge_long(raw).astype("<i4").tobytes()
+                out[word] = self._merge_long(raw)
             else:
-                buckets.setdefault((len(raw) - 1).bit_length(), []).append((word, raw))
+                buckets[(len(raw) - 1).bit_length()].append((word, raw))
         for bits, bucket in buckets.items():
             rows = max(1, CELLS >> bits)
             for some in (bucket[k:k + rows] for k in range(0, len(bucket), rows)):
-                for (word, _), ids in zip(some, self._merge_rows([raw for _, raw in some])):
-                    out[word] = ids.astype("<i4").tobytes()
+                out.update(zip((word for word, _ in some), self._merge_rows([raw for _, raw in some])))
         return out
 
 
@@ -167,10 +169,11 @@ class _Encoder:
     def __init__(self, vocabulary: BytePairs):
         import regex
 
-        self.vocabulary, self.words, self.known = vocabulary, regex.compile(vocabulary.pattern).findall, {}
+        self.vocabulary, self.words = vocabulary, regex.compile(vocabulary.pattern).findall
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Ids of each text. Words that are new to a thousand texts, or a few long ones, are merged together."""
+        """Ids of each text. Words that are new to a thousand texts, or to a few long ones, are merged together."""
         start, size = 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text or "")

@@ -36,4 +36,4 @@ def test_long_words_are_merged_alike_by_matrix_and_heap(vocabulary):
     for size in (2, 3, 50, bpe.WIDEST):
         words = ["".join(r.choices("aab.s", k=size)).encode() for _ in range(50)]
         for word, ids in zip(words, vocabulary.value._merge_rows(words)):
-            assert ids.tolist() == vocabulary.value._merge_long(word).tolist()
+            assert ids == vocabulary.value._merge_long(word)
