@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -157,10 +156,9 @@ class BytePairs:
         return out
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ranks of a ``.tiktoken`` file: a base64 string and a number on each line."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def read_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Byte strings and ranks from what a ``.tiktoken`` file holds: a base64 string and a number on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
 class _Encoder:
@@ -188,28 +186,39 @@ class _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Broadcast) -> _Encoder:
-    return _Encoder(vocabulary.value)
+def _encoder(ranks: bytes, pattern: str) -> _Encoder:
+    return _Encoder(BytePairs(read_ranks(ranks), pattern))
 
 
-def bpe_encode(vocabulary: Broadcast, text: Column) -> Column:
-    """Token ids of ``text`` as an array; empty for null and empty texts.
+@lru_cache(maxsize=1)
+def _tokens(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
+def _decoded(tokens: list[bytes] | dict[int, bytes], rows: Iterable[np.ndarray | None]) -> Iterator[bytes]:
+    return (b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows)
+
+
+def bpe_encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
+    """``ids``, the token ids of ``text``, and ``decoded``, the bytes that they stand for.
 
-    ``vocabulary`` is a broadcast :class:`BytePairs`. A text of any length is
-    encoded whole, and special tokens in it are ordinary text.
+    ``ranks`` is what a ``.tiktoken`` file holds. Null and empty texts have no
+    ids. A text of any length is encoded whole, and special tokens in it are
+    ordinary text.
     """
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoder(vocabulary).encode(list(texts))), dtype=object)
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(ranks, pattern)
+        ids = list(encoder.encode(list(texts)))
+        return pd.DataFrame({"ids": ids, "decoded": list(_decoded(encoder.vocabulary.tokens, ids))}, dtype=object)
 
     return encode(text)
 
 
-def bpe_decode(vocabulary: Broadcast, ids: Column) -> Column:
-    """The bytes that token ids stand for; none for null."""
+def bpe_decode(ids: Column, ranks: bytes) -> Column:
+    """The bytes that an array of token ids stands for; none for null."""
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        tokens = vocabulary.value.tokens
-        return pd.Series([b"" if r is None else b"".join(map(tokens.__getitem__, r.tolist())) for r in rows], dtype=object)
+        return pd.Series(list(_decoded(_tokens(ranks), rows)), dtype=object)
 
     return decode(ids)
