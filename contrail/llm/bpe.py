@@ -17,15 +17,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How the tokenizers with rank files split texts into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers (about 90 MB).
 REMEMBERED = 400_000
-#: Characters of texts that are split at a time.
-TOGETHER = 1_000_000
+#: Bytes of texts that are split at a time.
+TOGETHER = 2_000_000
 #: Bytes of the longest word merged in a matrix, whose time grows with the square of the length.
 WIDEST = 256
 #: Cells of a matrix, for bounded memory.
@@ -170,19 +172,13 @@ class _Encoder:
         self.vocabulary, self.words = vocabulary, regex.compile(vocabulary.pattern).findall
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Ids of each text. Words that are new to a thousand texts, or to a few long ones, are merged together."""
-        start, size = 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if end - start == 1000 or size > TOGETHER or end == len(texts):
-                split = [self.words(t or "") for t in texts[start:end]]
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                self.known.update(self.vocabulary.encode_words(set().union(*split).difference(self.known)))
-                for words in split:
-                    yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
-                start, size = end, 0
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers. Words that are new to all these texts are merged together."""
+        split = [self.words(t or "") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.known.update(self.vocabulary.encode_words(set().union(*split).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -195,30 +191,38 @@ def _tokens(ranks: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(ranks).items()}
 
 
-def _decoded(tokens: list[bytes] | dict[int, bytes], rows: Iterable[np.ndarray | None]) -> Iterator[bytes]:
-    return (b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows)
-
-
-def bpe_encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
-    """``ids``, the token ids of ``text``, and ``decoded``, the bytes that they stand for.
+def encode_documents(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text",
+                     pattern: str = PATTERN) -> DataFrame:
+    """The id of each document, ``ids``, its token ids, and ``decoded``, the bytes that they stand for.
 
     ``ranks`` is what a ``.tiktoken`` file holds. Null and empty texts have no
-    ids. A text of any length is encoded whole, and special tokens in it are
-    ordinary text.
+    tokens, repeated rows are encoded each for itself, and special tokens in a
+    text are ordinary text. A text is encoded whole, however long.
     """
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks, pattern)
-        ids = list(encoder.encode(list(texts)))
-        return pd.DataFrame({"ids": ids, "decoded": list(_decoded(encoder.vocabulary.tokens, ids))}, dtype=object)
-
-    return encode(text)
+        tokens = encoder.vocabulary.tokens
+        for batch in batches:
+            # Some texts at a time, as ids take more memory than texts.
+            part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for some in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:])):
+                coded = encoder.encode(some["text"].to_pylist())
+                ids, ends = np.frombuffer(b"".join(coded), "<i4"), np.cumsum([0, *map(len, coded)]) // 4
+                decoded = [b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([some["id"], pa.ListArray.from_arrays(ends.astype("int32"), ids),
+                                                  pa.array(decoded, pa.binary())], ["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(of, f"id {kind}, ids array<int>, decoded binary").withColumnRenamed("id", id_column)
 
 
 def bpe_decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that an array of token ids stands for; none for null."""
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series(list(_decoded(_tokens(ranks), rows)), dtype=object)
+        tokens = _tokens(ranks)
+        return pd.Series([b"" if r is None else b"".join(map(tokens.__getitem__, r.tolist())) for r in rows], dtype=object)
 
     return decode(ids)

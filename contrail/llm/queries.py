@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.bpe import bpe_encode
+from contrail.llm.bpe import encode_documents
 from contrail.llm.common import documents
 from contrail.llm.decontaminate import find_benchmark_passages
 from contrail.llm.divergence import source_divergence
@@ -117,10 +117,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: digests of its token ids and of what they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
-        coded = documents(spark, base_dir).select("doc_id", bpe_encode(F.col("text"), file.read()).alias("bpe"))
-    return coded.select("doc_id", F.size("bpe.ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("bpe.decoded", 256).alias("decoded_sha256"))
+        coded = encode_documents(documents(spark, base_dir), file.read())
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def differing_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def test_ids_and_round_trip(spark, ranks):
     made = ["".join(r.choices("aaabcdeé  \n\t.,!'st12漢字İ́\U0001f600\x00", k=r.choice([1, 5, 40, 400]))) for _ in range(500)]
     texts = [None, "", " ", "same", "same", "<|endoftext|>", "It's 42 tests.\r\n\n  End", "a" * 3000, " " * 700 + "x", "ab" * 400, *made]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
-    coded = docs.select("doc_id", bpe.bpe_encode(F.col("text"), ranks).alias("bpe")).select("doc_id", "bpe.*")
+    coded = bpe.encode_documents(docs, ranks)
     coded = coded.withColumn("back", bpe.bpe_decode(F.col("ids"), ranks))
     plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
     rows = coded.collect()
