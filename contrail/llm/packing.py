@@ -56,18 +56,23 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         """Find the ids of new words; letters and the marks after them are separate tokens."""
-        known, parts = self.known, set()
+        known, new, marked, whole = self.known, [], [], []
         for w in words:
+            if w.isalpha():
+                new.append(w)
+                continue
             core = w.rstrip(_MARKS)
-            if core.isalpha() or core.decode().isalpha():
-                parts.add(core)
-                parts.add(w[len(core):])
-        parts.discard(b"")
-        new = [p for p in parts if p not in known]
+            # The tokenizer's lower case can end in an accent, which it joins to the marks.
+            if not core or core.isalpha() or core.decode().lower().isalpha():
+                marked.append((w, core, w[len(core):]))
+            else:
+                whole.append(w)
+        parts = {core for _, core, _ in marked} | {marks for _, _, marks in marked}
+        new += [p for p in parts if p and p not in known]
         for at in range(0, len(new), 1000):
             some = new[at:at + 1000]
             joined = self._ids(b" ".join(some).decode())
@@ -76,22 +81,22 @@ class WordTokens:
                 known.update(zip(some, [joined[a:b] for a, b in zip([0, *ends], ends)]))
             else:
                 known.update((part, self._ids(part.decode())) for part in some)
-        for w in words - parts:
-            core = w.rstrip(_MARKS)
-            known[w] = known[core] + known[w[len(core):]] if core in parts and core != w else self._ids(w.decode())
+        known[b""] = b""
+        known.update((w, known[core] + known[marks]) for w, core, marks in marked)
+        known.update((w, self._ids(w.decode())) for w in whole)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         known = self.known
         for at in range(0, len(texts), 100):
-            some = [(t or "").encode() for t in texts[at:at + 100]]
-            split = [t.lower().split() for t in some]
+            some = [(t or "").encode().lower() for t in texts[at:at + 100]]
+            split = [t.split() for t in some]
             if len(known) > REMEMBERED:
                 known.clear()
             self._learn({w for w in set().union(*split) if w not in known})
-            for text, words in zip(some, split):
+            for text, lower, words in zip(texts[at:at + 100], some, split):
                 # Special tokens in a text are told apart by case.
-                special = any(t in text.lower() for t in self.special)
-                yield self._ids(text.decode()) if special else b"".join(map(known.__getitem__, words))
+                special = any(t in lower for t in self.special)
+                yield self._ids(text) if special else b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -12,12 +13,13 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from contrail.llm import queries
 from contrail.llm.common import documents
 from contrail.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
 from contrail.llm.language import fit_languages, language_of
-from contrail.llm.packing import pack_documents, plan_packing
+from contrail.llm.packing import WordTokens, pack_documents, plan_packing
 from contrail.llm.secrets import Rule, find_secrets, mask_secrets, scan_blobs
 from contrail.llm.simhash import chain_masks, near_duplicate_groups
 
@@ -263,6 +265,15 @@ def test_packing_keeps_every_token_and_wastes_few(spark, odd_dir):
     assert used <= 1.01 * tokens / 2048 + 1
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    r, source = random.Random(2), open(tokenizer_file(), encoding="utf-8").read()
+    words, plain = WordTokens(source), Tokenizer.from_str(source)
+    # Made-up texts of letters that change with case, accents and marks.
+    texts = ["".join(r.choices("abİİ.,'é́̇ß 1２ſKΣς<", k=r.randrange(1, 9))) for _ in range(5000)]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_of_odd_rows(spark):
     texts = {1: None, 2: "", 3: "don't <|endoftext|> re,&&& ÉTÉ İ é Σας x \x1c1 word<|endoftext|>", 4: "hello, World. " * 2000, 5: "a" * 3000}
     docs = spark.createDataFrame([(*r, 1) for r in texts.items()], DOCS + ", length int")
