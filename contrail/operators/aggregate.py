@@ -116,3 +116,22 @@ def trailing_days_mean(df: DataFrame, keys: Sequence[str], day: str, value: str,
     window = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(1 - days, Window.currentRow)
     summed = daily.select(*keys, day, F.sum("__n").over(window).alias(count_name), F.sum("__sum").over(window).alias("__sum"))
     return summed.select(*keys, day, count_name, F.try_divide("__sum", count_name).alias(mean_name))
+
+
+def outliers(df: DataFrame, keys: Sequence[str], value: str, times: float, least_rows: int, least_spread: float,
+             middle_name: str, spread_name: str) -> DataFrame:
+    """Rows whose ``value`` lies more than ``times`` the spread of their group away from its median.
+
+    The spread is the median distance from the median, but at least
+    ``least_spread``. Both are added to each row. Groups of fewer than
+    ``least_rows`` rows have no outliers. Medians are exact and gather no group
+    (see :func:`median_per_key`). Keys and values must not be null.
+    """
+    def median(rows: DataFrame, of: str, name: str) -> DataFrame:
+        found = median_per_key(rows, keys, of, count_name="__rows").where(F.col("__rows") >= least_rows)
+        return found.select(*keys, ((F.col("median_lo") + F.col("median_hi")) / 2).alias(name))
+
+    away = df.join(median(df, value, middle_name), list(keys)).withColumn("__away", F.abs(F.col(value) - F.col(middle_name)))
+    spread = median(away, "__away", "__spread").select(*keys, F.greatest("__spread", F.lit(least_spread)).alias(spread_name))
+    # Distances are sums of rounded numbers, so the border has a little width.
+    return away.join(spread, list(keys)).where(F.col("__away") > times * F.col(spread_name) + 1e-6).drop("__away")

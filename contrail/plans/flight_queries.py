@@ -398,3 +398,36 @@ def add_weather_at_arrival(flights: DataFrame, weather: DataFrame) -> DataFrame:
 def weather_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight, copies included, with the weather reading that was current when it was due."""
     return add_weather_at_arrival(_flights(spark, data_dir), _weather(spark, data_dir))
+
+
+def suspect_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose temperature is implausible for their airport and calendar month."""
+    readings = dedup.distinct_rows(_weather(spark, data_dir)).where(
+        "airport is not null and weather_date is not null and abs(temperature) < double('infinity')")
+    monthly = readings.withColumn("__month", F.month("weather_date"))
+    found = aggregate.outliers(monthly, ["airport", "__month"], "temperature", 5, 10, 1.0, "normal_temperature", "spread")
+    return found.select(*WEATHER_COLUMNS, "normal_temperature", "spread")
+
+
+# --- runs of late departures ------------------------------------------------------
+
+def late_runs(flights: DataFrame, late_minutes: int = 15, apart_minutes: int = 60) -> DataFrame:
+    """Unbroken runs of late departures per airport: each leaves at most ``apart_minutes`` after the one before.
+
+    Departures are first summed per airport and minute, so that runs are made
+    of minutes, however many flights a busy airport has.
+    """
+    left = at_clock_time("flight_date", "departure_schedule") + F.make_dt_interval(mins="departure_delay")
+    late = flights.where(F.col("departure_delay") >= late_minutes).select("departure_airport", left.alias("__left"), "departure_delay")
+    minutes = late.where("departure_airport is not null and __left is not null").groupBy("departure_airport", "__left").agg(
+        F.count(F.lit(1)).alias("n_late"), F.max("departure_delay").alias("max_delay"))
+    # Flights leave at whole minutes, and a session ends just before its gap is over.
+    run = F.session_window("__left", f"{apart_minutes + 1} minutes")
+    return minutes.groupBy("departure_airport", run).agg(
+        F.min("__left").alias("started_at"), F.max("__left").alias("ended_at"), F.sum("n_late").alias("n_late"),
+        F.max("max_delay").alias("max_delay")).drop("session_window")
+
+
+def late_departure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which an airport's flights kept leaving 15 or more minutes late."""
+    return late_runs(dedup.distinct_rows(_flights(spark, data_dir)))

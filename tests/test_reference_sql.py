@@ -19,6 +19,7 @@ CASES = [
         "pad_path_order_as_written", "add_geohash", "add_geohash_as_written", "composite_keys",
         "enrich_flight_records", "airport_components", "hops_from_hub", "route_delay_summary",
         "weather_delay_effect", "project_key_value", "airline_daily_delay_trend", "weather_at_arrival",
+        "suspect_weather_readings", "late_departure_runs",
     ]
 ] + [
     (file_queries, n) for n in [
