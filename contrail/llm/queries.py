@@ -106,11 +106,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how much more a model of good documents expects it than a model of the rest."""
-    docs = documents(spark, base_dir)
+    docs = documents(spark, base_dir).select("doc_id", "text")
     good = read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
     # Labels grow with the corpus, so they are never broadcast.
     marked = docs.join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
-    scored = score_documents(docs.select("doc_id", "text"), loss_differences(marked, F.col("good")))
+    scored = score_documents(docs, loss_differences(marked, F.col("good")))
     return scored.select("doc_id", "lm.n_tokens", "lm.score")
 
 

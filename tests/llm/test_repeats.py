@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import queries
 from contrail.llm.common import documents
-from contrail.llm.lm_score import loss_differences, score_documents, words
+from contrail.llm.lm_score import FOLDS, loss_differences, score_documents, words
 from contrail.llm.repeats import find_repeats, run_hashes
 
 DOCS = "doc_id long, text string"
@@ -62,44 +62,51 @@ def test_run_hashes_depend_on_their_bytes_alone():
         assert (got[:8] == got[8:16]).all()
 
 
-def test_losses_equal_plain_smoothing(spark):
+def test_scores_equal_plain_smoothing(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(rng.choice(["a", "A", "b", "é", "ô", "1", "2!", "?", "日本"], 30)), i % 3 == 0) for i in range(20)]
-    docs = spark.createDataFrame([*rows, (20, None, True), (21, " ", None)], DOCS + ", good boolean")
-    pairs, alone, before = ([Counter(), Counter()] for _ in range(3))
-    for _, text, good in rows:
-        for v, w in zip(["", *words(text)], words(text)):
-            for count, key in ((pairs, (v, w)), (alone, w), (before, v)):
-                count[good][key] += 1
-    n_words = len(alone[0] | alone[1])
-
-    def loss(good: bool, v: str, w: str) -> float:
-        chance = (alone[good][w] + 5 / n_words) / (sum(alone[good].values()) + 5)
-        return -np.log((pairs[good][v, w] + 5 * chance) / (before[good][v] + 5))
-
+    rows += [(20, rows[0][1], False), (21, rows[0][1], True)]
+    docs = spark.createDataFrame([*rows, (22, None, True), (23, " ", None)], DOCS + ", good boolean")
+    part = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(FOLDS))).collect())
     differences = loss_differences(docs, F.col("good"))
-    assert differences.count() == len(pairs[0] | pairs[1])
+    assert differences.count() == len({w for _, text, _ in rows for w in words(text)})
     got = {r.doc_id: r.lm for r in score_documents(docs, differences).collect()}
     for doc, text, _ in rows:
-        each = [loss(True, v, w) - loss(False, v, w) for v, w in zip(["", *words(text)], words(text))]
+        seen = {good: Counter(w for d, t, g in rows if g is good and part[d] != part[doc] for w in words(t)) for good in (True, False)}
+        every = seen[True].total() + seen[False].total()
+        rate = lambda good, w: seen[good][w] / seen[good].total() + 5 / every
+        each = [np.log(rate(False, w) / rate(True, w)) for w in words(text)]
         assert got[doc].n_tokens == len(each) and abs(got[doc].score - np.mean(each)) < 1e-6
 
 
-def test_words_keep_what_tells_them_apart():
-    assert words("Été, été! 12 13\n日本") == ["Été", ",", "été", "!", "12", "13", "日", "本"]
+def test_documents_score_alike_with_and_without_a_label(spark):
+    rng = np.random.default_rng(7)
+    # Made-up texts: good ones use the first half of the words more often. Only half of the good ones are labelled.
+    vocabulary = np.array([f"w{i}" for i in range(400)])
+    chance = np.where(np.arange(400) < 200, 3, 2) / 1000
+    rows = [(i, " ".join(rng.choice(vocabulary, 80, p=chance if i % 2 else chance[::-1])), i % 4 == 1) for i in range(800)]
+    docs = spark.createDataFrame(rows, DOCS + ", good boolean")
+    score = np.array([r.lm.score for r in score_documents(docs, loss_differences(docs, F.col("good"))).orderBy("doc_id").collect()])
+    labelled, hidden, bad = score[1::4], score[3::4], score[::2]
+    above = lambda low, high: (low[:, None] < high).mean()
+    assert 0.4 < above(labelled, hidden) < 0.6
+    assert above(labelled, bad) > 0.8 and above(hidden, bad) > 0.8
 
 
-def test_a_rare_word_tells_texts_apart(spark):
-    rows = [(i, f"the same thing is {w} here", w == "fête") for i, w in enumerate(["fête", "fôte"] * 5)]
-    docs = spark.createDataFrame(rows, DOCS + ", good boolean")
-    scored = score_documents(docs, loss_differences(docs, F.col("good"))).collect()
-    assert len(scored) == 10 and all((r.lm.score < 0) == r.good and r.lm.n_tokens == 6 for r in scored)
+def test_words_keep_what_tells_them_apart():
+    assert words("Été, été! 12 13\n日本") == ["Été", ",", "été", "!", "12", "13", "日", "本"]
 
 
 def test_scores_tell_target_texts_apart(spark):
-    rows = [(i, "the good thing of the ring " * 5, True) for i in range(9)] + [(i, "zxq wvk jjq " * 9, None) for i in range(9)]
+    rows = [(i, "the good thing of the ring " * (i + 1), True) for i in range(12)] + [(i, "zxq wvk jjq " * (i + 1), None) for i in range(12)]
     docs = spark.createDataFrame([*rows, (20, None, None), (21, "", True)], DOCS + ", lm boolean")
     scored = score_documents(docs.drop("lm"), loss_differences(docs, F.col("lm"))).select("text", "lm.*").collect()
-    assert all((r.score < 0) == r.text.startswith("the") for r in scored if r.text)
+    assert len(scored) == 26 and all((r.score < 0) == r.text.startswith("the") for r in scored if r.text)
     assert all(r.score is None and r.n_tokens == 0 for r in scored if not r.text)
     assert score_documents(docs.limit(0), loss_differences(docs.limit(0), F.col("lm"))).count() == 0
+
+
+def test_quality_scores_cover_every_document(spark, odd_dir):
+    scored = queries.quality_scores(spark, odd_dir).collect()
+    assert len(scored) == documents(spark, odd_dir).count()
+    assert all((r.score is None) == (r.n_tokens == 0) for r in scored)
