@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.llm import queries
+from contrail.llm import lm_score, queries
 from contrail.llm.common import documents
 from contrail.llm.lm_score import FOLDS, loss_differences, score_documents, words
 from contrail.llm.repeats import find_repeats, run_hashes
@@ -62,7 +62,9 @@ def test_run_hashes_depend_on_their_bytes_alone():
         assert (got[:8] == got[8:16]).all()
 
 
-def test_scores_equal_plain_smoothing(spark):
+@pytest.mark.parametrize("frequent", [0, 3, 100])
+def test_scores_equal_plain_smoothing(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(rng.choice(["a", "A", "b", "é", "ô", "1", "2!", "?", "日本"], 30)), i % 3 == 0) for i in range(20)]
     rows += [(20, rows[0][1], False), (21, rows[0][1], True)]
