@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from contrail.functions.parsing import field, parse_date, parse_double, parse_int
 from contrail.schemas import (
+    FLIGHT_COLUMNS,
     FLIGHT_DOUBLE_FIELDS,
     FLIGHT_FIELDS,
     FLIGHT_HEADER_FIELD,
     FLIGHT_HEADER_LABEL,
     FLIGHT_INT_FIELDS,
     FLIGHT_LATITUDE_FIELDS,
-    FLIGHT_LONGITUDE_FIELDS,
     WEATHER_FIELDS,
     WEATHER_HEADER_FIELD,
     WEATHER_HEADER_LABEL,
@@ -114,30 +114,32 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def flight_invalid_reason(fields: str = "fields") -> Column:
-    """Why a flight data line is invalid, or null when it is valid."""
-    n = F.size(F.col(fields))
-    dates_bad = parse_date(field(fields, 0)).isNull()
-    ints_bad = F.lit(False)
-    for i in FLIGHT_INT_FIELDS:
-        ints_bad = ints_bad | parse_int(field(fields, i)).isNull()
-    nums_bad = F.lit(False)
-    for i in FLIGHT_DOUBLE_FIELDS:
-        nums_bad = nums_bad | parse_double(field(fields, i)).isNull()
-    out_of_range = F.lit(False)
-    for i in FLIGHT_LATITUDE_FIELDS:
-        out_of_range = out_of_range | ~parse_double(field(fields, i)).between(-90.0, 90.0)
-    for i in FLIGHT_LONGITUDE_FIELDS:
-        out_of_range = out_of_range | ~parse_double(field(fields, i)).between(-180.0, 180.0)
+def _whole_numbers(fields: str) -> Column:
+    """The integer fields of a flight line, parsed in one array; written out they would be too much code to compile."""
+    return F.transform(F.slice(fields, FLIGHT_INT_FIELDS[0] + 1, len(FLIGHT_INT_FIELDS)), lambda x: parse_int(x))
+
+
+def _coordinates(fields: str) -> Column:
+    """The coordinates of a flight line, parsed in one array."""
+    return F.transform(F.slice(fields, FLIGHT_DOUBLE_FIELDS[0] + 1, len(FLIGHT_DOUBLE_FIELDS)), lambda x: parse_double(x))
+
+
+def _flight_reason(fields: str, day: Column, whole_numbers: Column, coordinates: Column) -> Column:
+    limits = F.array(*[F.lit(90.0 if i in FLIGHT_LATITUDE_FIELDS else 180.0) for i in FLIGHT_DOUBLE_FIELDS])
     return _first_reason([
-        (n < len(FLIGHT_FIELDS), REASON_TOO_FEW_FIELDS),
-        (dates_bad, REASON_BAD_DATE),
-        (ints_bad, REASON_BAD_INTEGER),
-        (nums_bad, REASON_BAD_NUMBER),
-        (out_of_range, REASON_OUT_OF_RANGE),
+        (F.size(fields) < len(FLIGHT_FIELDS), REASON_TOO_FEW_FIELDS),
+        (day.isNull(), REASON_BAD_DATE),
+        (F.exists(whole_numbers, lambda x: x.isNull()), REASON_BAD_INTEGER),
+        (F.exists(coordinates, lambda x: x.isNull()), REASON_BAD_NUMBER),
+        (F.exists(F.zip_with(coordinates, limits, lambda x, limit: F.abs(x) > limit), lambda x: x), REASON_OUT_OF_RANGE),
     ])
 
 
+def flight_invalid_reason(fields: str = "fields") -> Column:
+    """Why a flight data line is invalid, or null when it is valid."""
+    return _flight_reason(fields, parse_date(field(fields, 0)), _whole_numbers(fields), _coordinates(fields))
+
+
 def weather_invalid_reason(fields: str = "fields") -> Column:
     """Why a weather data line is invalid, or null when it is valid.
 
@@ -158,9 +160,19 @@ def weather_invalid_reason(fields: str = "fields") -> Column:
 
 def validate_flight_lines(lines: DataFrame) -> DataFrame:
     """Flight data lines with ``reason`` (null when valid) and typed columns."""
-    data = flight_data_lines(lines)
-    return data.select("file_name", "line_no", "received_at", F.col("text").alias("line"),
-                       flight_invalid_reason().alias("reason"), *flight_columns())
+    data = flight_data_lines(lines).withColumns({
+        "__day": parse_date(field("fields", 0)), "__whole": _whole_numbers("fields"), "__coordinates": _coordinates("fields")})
+
+    def typed(i: int) -> Column:
+        if i in FLIGHT_INT_FIELDS:
+            return F.get("__whole", i - FLIGHT_INT_FIELDS[0])
+        if i in FLIGHT_DOUBLE_FIELDS:
+            return F.get("__coordinates", i - FLIGHT_DOUBLE_FIELDS[0])
+        return field("fields", i) if i else F.col("__day")
+
+    reason = _flight_reason("fields", F.col("__day"), F.col("__whole"), F.col("__coordinates"))
+    return data.select("file_name", "line_no", "received_at", F.col("text").alias("line"), reason.alias("reason"),
+                       *[typed(i).alias(name) for i, name in enumerate(FLIGHT_COLUMNS)])
 
 
 def validate_weather_lines(lines: DataFrame) -> DataFrame:

@@ -76,7 +76,6 @@ FLIGHT_DATE_HEADER_FIELD, FLIGHT_DATE_HEADER_LABEL = 0, "Date"
 # Field positions of the flight coordinates and the columns that are validated.
 FLIGHT_INT_FIELDS = range(7, 13)
 FLIGHT_DOUBLE_FIELDS = range(13, 17)
-FLIGHT_LONGITUDE_FIELDS = (13, 15)
 FLIGHT_LATITUDE_FIELDS = (14, 16)
 
 # Text appended to an enriched header line, spelled as the jobs have always
