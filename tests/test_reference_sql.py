@@ -4,8 +4,10 @@ Runs on the small tables with nulls, repeated rows and repeated keys.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
-from contrail.plans import airport_report, batches, file_queries, flight_queries, jobs, reference_sql
+from contrail.plans import (airport_report, batches, connection_report, file_queries, flight_queries, jobs, reference_sql,
+                            weather_completion)
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -33,7 +35,7 @@ CASES = [
         "job_median_dates", "job_enrich_flights", "job_join_weather",
     ]
 ] + [(batches, "incremental_daily_counts"), (batches, "merge_flight_batches"), (batches, "flight_version_history"),
-     (airport_report, "job_airport_day_report")]
+     (airport_report, "job_airport_day_report"), (connection_report, "job_missed_connections")]
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +46,9 @@ def con(odd_dir):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, odd_dir, con, module, name):
     assert_same_rows(getattr(module, name)(spark, odd_dir), con, reference_sql(name))
+
+
+def test_completed_weather_matches_reference_sql(spark, odd_dir, con):
+    # The last digits of long distances depend on the engine's trigonometry.
+    found = weather_completion.job_fill_weather(spark, odd_dir).withColumn("distance_km", F.round("distance_km", 5))
+    assert_same_rows(found, con, f"SELECT * REPLACE (round(distance_km, 5) AS distance_km) FROM ({reference_sql('job_fill_weather')})")
