@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
+#: Characters of a text that are cut out of it together.
+BLOCK = 4096
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
@@ -29,17 +34,33 @@ def with_text(apart: DataFrame, text: Column, columns: list[str], text_column: s
     return apart.select(*[text.alias(c) if c == text_column else F.col("__row")[c].alias(c) for c in columns])
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often it is used inside of lambda functions."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """An array with all numbers up to each place merged, such as running sums or maxima.
+
+    Each pass merges in a neighbour twice as far away, so that the time is
+    nearly linear; adding to a growing array would copy it for every number.
+    """
+    steps = F.lit([1 << b for b in range(31)])
+    return bound(numbers, lambda all_: F.aggregate(
+        F.filter(steps, lambda step: step < F.size(all_)), all_,
+        lambda done, step: F.transform(done, lambda x, i: F.when(i >= step, merge(F.get(done, i - step), x)).otherwise(x))))
+
+
 def merged_spans(spans: Column) -> Column:
-    """Spans (structs of ``start`` and ``end``) in order, overlapping ones made one."""
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"]),
-                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(
-                          F.concat(done, F.array(span)))
+    """Spans (structs of ``start`` and ``end``) in order, overlapping and touching ones made one."""
+    def merge(plain: Column, reach: Column) -> Column:
+        firsts = F.filter(F.transform(plain, lambda s, i: i), lambda i: (i == 0) | (F.get(reach, i - 1) < F.get(plain, i)["start"]))
+        return bound(firsts, lambda f: F.transform(f, lambda i, n: F.struct(
+            F.get(plain, i)["start"].alias("start"),
+            F.get(reach, F.coalesce(F.get(f, n + 1), F.size(plain)) - 1).alias("end"))))
 
     plain = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    return F.aggregate(plain, F.expr("cast(array() as array<struct<start:int,end:int>>)"), add)
+    return bound(plain, lambda p: bound(running(F.transform(p, lambda s: s["end"]), F.greatest), lambda reach: merge(p, reach)))
 
 
 def replace_spans(text: Column, spans: Column, mark: str) -> Column:
@@ -47,11 +68,20 @@ def replace_spans(text: Column, spans: Column, mark: str) -> Column:
 
     Spans are an array of structs whose ``start`` (from 0) and ``end``
     (exclusive) count code points, in ascending order and without overlap.
+    What is kept is cut from blocks of the text, as finding a place takes
+    time that grows with its distance from the start.
     """
-    def kept(span: Column, i: Column) -> Column:
-        before = F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])
-        return F.substring(text, before + 1, span["start"] - before)
-
-    tail = F.substring(text, F.element_at(spans, -1)["end"] + 1, F.length(text))
-    joined = F.array_join(F.concat(F.transform(spans, kept), F.array(tail)), mark)
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        def part(block: Column) -> Column:
+            lo = F.greatest(start - block * BLOCK, F.lit(0))
+            return F.substring(F.get(blocks, block), lo + 1, F.least(end - block * BLOCK, F.lit(BLOCK)) - lo)
+        touched = F.sequence(F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int"))
+        return F.when(end > start, F.array_join(F.transform(touched, part), "")).otherwise("")
+
+    def replaced(all_: Column, blocks: Column) -> Column:
+        kept = F.transform(all_, lambda s, i: between(blocks, F.when(i == 0, 0).otherwise(F.get(all_, i - 1)["end"]), s["start"]))
+        tail = between(blocks, F.element_at(all_, -1)["end"], F.length(text))
+        return F.array_join(F.concat(kept, F.array(tail)), mark)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return bound(spans, lambda s: F.when(F.size(s) > 0, bound(blocks, lambda b: replaced(s, b))).otherwise(text))

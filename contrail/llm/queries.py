@@ -17,15 +17,16 @@ from contrail.llm.licenses import find_licenses, known_licenses
 from contrail.llm.lm_score import loss_differences, score_documents
 from contrail.llm.packing import pack_documents
 from contrail.llm.repeats import find_repeats
-from contrail.llm.secrets import RULES, find_secrets
+from contrail.llm.secrets import RULES, find_secrets_once
 from contrail.llm.sharding import shard_documents
 from contrail.llm.simhash import near_duplicate_groups
+from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: secrets of each kind, their spans, and a digest of the spans."""
-    found = find_secrets(documents(spark, base_dir).select("doc_id", "text")).select("doc_id", "secrets")
+    found = find_secrets_once(documents(spark, base_dir).select("doc_id", "text"), scratch_path(spark, "secret-ledger"))
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"cast(size(filter(secrets, s -> s.kind = '{r.kind}')) as long)").alias(f"n_{r.kind}") for r in RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import merged_spans, replace_spans, text_apart, with_text
+from contrail.llm.common import bound, merged_spans, replace_spans, running, text_apart, with_text
 
 
 @dataclass(frozen=True)
@@ -43,22 +43,23 @@ RULES = (
 )
 
 SPANS = "array<struct<start:int,end:int>>"
+LEDGER = "blob string, scanned array<string>, secrets array<struct<rule:string,start:int,end:int>>"
 
 
 def _spans(text: Column, matches: Column, rule: Rule) -> Column:
     """Where the matches of a rule lie in the text, in code points."""
     gaps = F.split(text, rule.pattern, -1)
     values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else matches
-    parts = F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g"), values.alias("v"))
+    sizes = F.transform(F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g"), values.alias("v")), lambda p: F.struct(
+        F.length(p["g"]).alias("gap"), F.length(p["m"]).alias("match"), F.length(p["v"]).alias("value")))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["g"])
-        end = start + F.length(part["m"])
-        found = F.when(F.length(part["v"]) >= rule.least, F.array(F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.coalesce(found, F.expr(f"cast(array() as {SPANS})"))).alias("spans"))
+    def placed(all_: Column) -> Column:
+        ends = running(F.transform(all_, lambda p: p["gap"] + p["match"]), lambda a, b: a + b)
+        spans = F.zip_with(all_, ends, lambda p, end: F.when(p["value"] >= rule.least, F.struct(
+            (end - p["match"]).alias("start"), end.alias("end"))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
-    return F.aggregate(parts, start, add, lambda done: done["spans"])
+    return bound(sizes, placed)
 
 
 def _found_by(rule: Rule) -> Column:
@@ -105,9 +106,30 @@ def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules: tu
     """
     entries = scan_blobs(versions, ledger, rules, text_column)
     if ledger is not None:
-        entries = entries.select("blob", "secrets").union(ledger.select("blob", "secrets")).groupBy("blob").agg(
-            F.flatten(F.collect_list("secrets")).alias("secrets"))
-    entries = entries.where(F.size("secrets") > 0).select(F.col("blob").alias("__blob"), F.col("secrets").alias("__found"))
+        entries = entries.unionByName(ledger)
+    return _with_findings(versions, entries, rules, text_column)
+
+
+def find_secrets_once(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES,
+                      text_column: str = "text") -> DataFrame:
+    """What :func:`find_secrets` returns, with a ledger kept at ``ledger_path``.
+
+    The ledger is made if there is none. Findings in texts that it lacks are
+    appended to it first; a run cut short adds nothing, and findings that two
+    runs add at the same time count once.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(ledger_path)
+    stored = lambda: spark.read.schema(LEDGER).parquet(ledger_path)
+    scan_blobs(versions, stored(), rules, text_column).write.mode("append").parquet(ledger_path)
+    return _with_findings(versions, stored(), rules, text_column)
+
+
+def _with_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...], text_column: str) -> DataFrame:
+    """``versions`` with the secrets that ``ledger`` lists for their texts."""
+    entries = ledger.where(F.size("secrets") > 0).dropDuplicates(["blob", "scanned"]).groupBy("blob").agg(
+        F.flatten(F.collect_list("secrets")).alias("secrets"))
+    entries = entries.select(F.col("blob").alias("__blob"), F.col("secrets").alias("__found"))
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.name), F.struct(
         F.lit(i).alias("place"), F.lit(r.kind).alias("kind")))])
     ranked = F.array_sort(F.transform(F.filter("__found", lambda s: F.array_contains(F.map_keys(order), s["rule"])), lambda s: F.struct(

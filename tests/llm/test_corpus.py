@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contrail.llm import queries
-from contrail.llm.common import documents
+from contrail.llm.common import documents, merged_spans
 from contrail.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
 from contrail.llm.language import fit_languages, language_of
 from contrail.llm.packing import WordTokens, pack_documents, plan_packing
-from contrail.llm.secrets import Rule, find_secrets, mask_secrets, scan_blobs
+from contrail.llm.secrets import RULES, Rule, find_secrets, find_secrets_once, mask_secrets, scan_blobs
 from contrail.llm.simhash import chain_masks, near_duplicate_groups
 
 DOCS = "doc_id long, text string"
@@ -300,3 +301,41 @@ def test_plans_place_every_piece_once():
         for s in spans.values():
             s.sort()
             assert s[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(s, s[1:])) and sum(s[-1]) <= capacity
+
+
+def test_a_text_may_hold_very_many_secrets(spark):
+    # Made-up digests between words that take more than one byte a character.
+    digests = [hashlib.sha256(str(i).encode()).hexdigest()[:40] for i in range(100_000)]
+    text = "é" * 5000 + "".join(f"{d} né\n" for d in digests)
+    docs = spark.createDataFrame([(1, text), (2, ""), (3, None)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r.secrets for r in find_secrets(docs).collect()}
+    assert [(s.start, s.end) for s in found[1]] == [(5000 + 44 * i, 5040 + 44 * i) for i in range(100_000)]
+    assert found[2] == found[3] == []
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked == {1: "é" * 5000 + "[secret] né\n" * 100_000, 2: "", 3: None}
+    assert time.monotonic() - started < 60
+
+
+def test_a_stored_ledger_is_read_instead_of_the_texts(spark, tmp_path):
+    # Made-up secrets.
+    docs = spark.createDataFrame([(1, "token = abcdefgh1"), (2, "nothing"), (3, "token = abcdefgh1")], "doc_id long, text string")
+    path = str(tmp_path / "ledger")
+    found = lambda rows, rules=RULES: {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets_once(rows, path, rules).collect()}
+    assert found(docs) == {1: [("assign", 0, 17)], 2: [], 3: [("assign", 0, 17)]}
+    ledger = spark.read.parquet(path)
+    assert ledger.count() == 2
+    assert found(docs)[3] == [("assign", 0, 17)]
+    assert spark.read.parquet(path).count() == 2
+    more = docs.union(spark.createDataFrame([(4, "new")], docs.schema))
+    assert found(more, (*RULES, Rule("word", "n[a-z]+"))) == {1: [("assign", 0, 17)], 2: [("word", 0, 7)], 3: [("assign", 0, 17)], 4: [("word", 0, 3)]}
+    # Findings that two runs have added at the same time count once.
+    spark.read.parquet(path).coalesce(1).checkpoint().write.mode("append").parquet(path)
+    assert found(docs)[1] == [("assign", 0, 17)]
+
+
+def test_overlapping_and_touching_spans_are_merged(spark):
+    spans = [(5, 9), (1, 3), (3, 4), (6, 7), (20, 30), (8, 12)]
+    rows = spark.createDataFrame([(spans,), ([],), (None,)], "spans array<struct<start:int,end:int>>")
+    got = [r[0] if r[0] is None else [tuple(s) for s in r[0]] for r in rows.select(merged_spans(F.col("spans"))).collect()]
+    assert got == [[(1, 4), (5, 12), (20, 30)], [], None]
