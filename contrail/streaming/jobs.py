@@ -214,24 +214,27 @@ def start_daily_counts_late(lines: DataFrame, counts_path: str, late_path: str,
     Each day is written once: when lines received ``disorder`` after its
     deadline show that no on-time line can still come. Its state is dropped
     then. Time is told by when lines were received, so a mistyped flight date
-    closes no other day. A line's session lasts from its arrival until its
-    day's deadline, which makes copies one and ends all sessions of a day at
-    the same moment.
+    closes no other day. Each distinct line is one row of state until its
+    day's deadline, found by its key alone, so a batch takes time for its own
+    lines and not for those that are waiting.
     """
     days = allowed_days + 1
     late = _dated(lines).where(F.col("received_at") >= F.date_add("flight_date", days).cast("timestamp_ntz"))
 
-    # Every line tells the time. Spark moves filters below the watermark unless they read its column.
-    timed = normalize_lines(lines.withColumn("__clock", _clock("received_at")).withWatermark("__clock", disorder))
+    norm = normalize_lines(lines)
     is_data = ~is_empty("text") & ~is_header(FLIGHT_HEADER_FIELD, FLIGHT_HEADER_LABEL)
-    timed = timed.select("__clock", "received_at", F.col("text").alias("line"), field("fields", 1).alias("airline"),
-                         F.when(is_data, parse_date(field("fields", 0))).alias("flight_date"))
-    timed = timed.withColumn("__deadline", F.date_add("flight_date", days).cast("timestamp_ntz"))
-    timed = timed.where(F.col("__clock") < _clock("__deadline"))
-    left = F.concat(F.expr("timestampdiff(MICROSECOND, received_at, __deadline)").cast("string"), F.lit(" microseconds"))
-    once = timed.groupBy("line", "airline", "flight_date", F.session_window("__clock", left)).agg(F.count(F.lit(1)))
-    counts = (once.groupBy("airline", "flight_date", F.window(F.window_time("session_window"), "1 day"))
-              .agg(F.count(F.lit(1)).alias("n_flights")).select("airline", "flight_date", "n_flights"))
+    dated = norm.select(F.col("text").alias("line"), field("fields", 1).alias("airline"), _clock("received_at").alias("__clock"),
+                        F.when(is_data, parse_date(field("fields", 0))).alias("flight_date"))
+    dated = dated.withColumn("__end", F.date_add("flight_date", days).cast("timestamp_ntz")).withColumn("__end", _clock("__end"))
+    # Of two watermarks the lesser counts. That of the lines' own times is it, as no line's deadline is before its time,
+    # and lines that aren't counted stand with their time. Spark moves filters below a watermark unless they read its column.
+    timed = dated.withColumn("__deadline", F.greatest("__end", "__clock")).withWatermark("__deadline", "0 seconds")
+    timed = timed.where(F.col("__clock") < F.col("__deadline"))
+    clock = dated.withColumn("__deadline", F.col("__clock")).withWatermark("__deadline", disorder)
+    clock = clock.where(F.col("__deadline") < F.lit("0001-01-01 00:00:00Z").cast("timestamp"))
+    once = timed.union(clock).groupBy("line", "airline", "flight_date", "__deadline").agg(F.count(F.lit(1)))
+    counts = (once.groupBy("airline", "flight_date", "__deadline").agg(F.count(F.lit(1)).alias("n_flights"))
+              .select("airline", "flight_date", "n_flights"))
     return [_append(late, late_path, f"{checkpoints}/late", trigger),
             _append(counts, counts_path, f"{checkpoints}/counts", trigger)]
 

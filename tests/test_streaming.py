@@ -73,6 +73,15 @@ def test_days_are_counted_once_after_their_deadline(spark, tmp_path):
     assert [r.file_name for r in spark.read.parquet(f"{out}/late").collect()] == ["b"]
 
 
+def test_waiting_lines_are_found_by_their_key(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    drop(spark, land, "p1", [("a", 1, dt.datetime(2016, 3, 2), flight("2016/3/1"))])
+    queries = sj.start_daily_counts_late(sj.landed_line_stream(spark, land), f"{out}/n", f"{out}/late", f"{out}/c")
+    sj.finish(queries)
+    # Windows that merge would scan the state for each line.
+    assert {o["operatorName"] for p in queries[1].recentProgress for o in p["stateOperators"]} == {"stateStoreSave"}
+
+
 def test_stream_join_pairs_lines_within_bound(spark, tmp_path):
     fl, wl, out = str(tmp_path / "f"), str(tmp_path / "w"), str(tmp_path / "out")
     drop(spark, fl, "p1", [("f", 1, T0, flight("2016/3/1")), ("f", 2, T0, flight("2016/3/1", airport="GEG"))])
