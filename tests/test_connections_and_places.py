@@ -4,6 +4,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pandas as pd
+
+from contrail.operators import connections
 from contrail.operators.connections import count_connections
 from contrail.operators.nearest import EARTH_RADIUS_KM, nearest
 
@@ -57,3 +61,21 @@ def test_nearest_place_equals_a_search_of_all_places(spark):
         near = min(((km(r.latitude, r.longitude, lat, lon), name) for day, name, lat, lon in offered if day == r.day),
                    default=None) if r.latitude is not None else None
         assert (r.name is None and r.distance_km is None) if near is None else (r.name == near[1] and abs(r.distance_km - near[0]) < 1e-6)
+
+
+def test_blocks_are_counted_whole_however_rows_arrive(monkeypatch):
+    rng = np.random.default_rng(6)
+    # Made-up departures and arrivals of two airports, sorted by airport and block as the operator does it.
+    rows = pd.DataFrame({"airport": np.repeat(["A", "B"], 300), "block": np.tile(np.repeat([7, 8, 9], 100), 2), "other": rng.choice(list("CDE"), 600)})
+    rows["first"] = rows["block"] * 256 + rng.integers(0, 256, 600)
+    rows["day"] = np.where(rng.random(600) < 0.5, 1.0, np.nan)
+    rows["last"] = rows["first"] + np.where(rows["day"].notna(), 210, 0)
+    rows["at"] = rows["first"] + rng.integers(-30, 300, 600)
+
+    def counted(size, at_once):
+        monkeypatch.setattr(connections, "AT_ONCE", at_once)
+        parts = connections._count_blocks(8)(rows[i:i + size].reset_index(drop=True) for i in range(0, len(rows), size))
+        return pd.concat(parts).groupby(["airport", "day"]).sum().to_dict()
+
+    assert counted(600, 10**6) == counted(7, 20) == counted(130, 1)
+    assert all(n > 0 for n in counted(600, 10**6)["n_missed"].values())
