@@ -167,8 +167,9 @@ def _merge_months(lines: DataFrame, root: str, period: str,
     for b in sorted(done):
         table |= _month_folders(spark, done[b])
     for n, (start, last, batch_lines) in enumerate(batches_of(lines, period, _merged_until(done)), len(done)):
-        validated = parse.validate_flight_lines(batch_lines)
-        rows = _with_month(validated.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER)).persist()
+        # Kept with the invalid lines, as Spark would parse each line a second time to leave them out before.
+        checked = _with_month(parse.validate_flight_lines(batch_lines).select(*FLIGHT_COLUMNS, *_ARRIVAL_ORDER, "reason")).persist()
+        rows = checked.where(F.col("reason").isNull()).drop("reason")
 
         def merged(rows=rows, start=start) -> DataFrame:
             folders = [table[month] for month in _months(rows) if month in table]
@@ -178,7 +179,7 @@ def _merge_months(lines: DataFrame, root: str, period: str,
         try:
             table |= _month_folders(spark, storage.run_once(spark, root, _name(last, n), merged, ["flight_month"]))
         finally:
-            rows.unpersist()
+            checked.unpersist()
     return spark.read.parquet(*table.values()) if table else None
 
 
