@@ -71,13 +71,21 @@ def test_scores_equal_plain_smoothing(spark, monkeypatch, frequent):
     docs = spark.createDataFrame([*rows, (22, None, True), (23, " ", None)], DOCS + ", good boolean")
     part = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(FOLDS))).collect())
     differences = loss_differences(docs, F.col("good"))
-    assert differences.count() == len({w for _, text, _ in rows for w in words(text)})
+    assert differences.where("not pair").count() == len({w for _, text, _ in rows for w in words(text)})
+    pairs = lambda text: list(zip(words(text), words(text)[1:]))
+    where = {(pair, part[doc]) for doc, text, _ in rows for pair in pairs(text)}
+    assert differences.where("pair").count() == sum(n > 1 for n in Counter(pair for pair, _ in where).values())
     got = {r.doc_id: r.lm for r in score_documents(docs, differences).collect()}
     for doc, text, _ in rows:
         seen = {good: Counter(w for d, t, g in rows if g is good and part[d] != part[doc] for w in words(t)) for good in (True, False)}
         every = seen[True].total() + seen[False].total()
         rate = lambda good, w: seen[good][w] / seen[good].total() + 5 / every
         each = [np.log(rate(False, w) / rate(True, w)) for w in words(text)]
+        after = {good: Counter(p for d, t, g in rows if g is good and part[d] != part[doc] for p in pairs(t)) for good in (True, False)}
+        for i, (a, b) in enumerate(pairs(text), 1):
+            alone = {good: seen[good].total() * rate(good, a) * rate(good, b) for good in (True, False)}
+            found = {good: after[good][a, b] + 5 * alone[good] / sum(alone.values()) for good in (True, False)}
+            each[i] += np.log(found[False] / alone[False]) - np.log(found[True] / alone[True])
         assert got[doc].n_tokens == len(each) and abs(got[doc].score - np.mean(each)) < 1e-6
 
 
@@ -95,6 +103,15 @@ def test_documents_score_alike_with_and_without_a_label(spark):
     assert above(labelled, bad) > 0.8 and above(hidden, bad) > 0.8
 
 
+def test_scores_depend_on_the_word_before(spark):
+    rng = np.random.default_rng(8)
+    # Made-up texts: all have the same words equally often, and only their order tells the good ones apart.
+    rows = [(i, ("a b c " if i % 2 else "c b a ") * 20 + str(rng.integers(1 << 40)), i % 2 == 1) for i in range(80)]
+    docs = spark.createDataFrame(rows, DOCS + ", good boolean")
+    score = [r.lm.score for r in score_documents(docs, loss_differences(docs, F.col("good"))).orderBy("doc_id").collect()]
+    assert max(score[1::2]) < min(score[::2])
+
+
 def test_words_keep_what_tells_them_apart():
     assert words("Été, été! 12 13\n日本") == ["Été", ",", "été", "!", "12", "13", "日", "本"]
 
