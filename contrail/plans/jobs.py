@@ -167,9 +167,10 @@ def run_enrich_flights(spark: SparkSession, input_path: str, output_path: str, f
 
 def run_join_weather(spark: SparkSession, flight_path: str, weather_path: str, output_path: str,
                      fmt: str = "parquet") -> None:
+    """Write every pair as a line of compressed text; a line recurs in all of its pairs, which would take most of the room."""
     flights = read_landed_lines(spark, flight_path, fmt)
     weather = read_landed_lines(spark, weather_path, fmt)
-    write_lines(join_weather_lines(flights, weather), output_path)
+    write_lines(join_weather_lines(flights, weather), output_path, compression="gzip")
 
 
 # --- the jobs run on a data folder, results read back --------------------------

@@ -91,12 +91,13 @@ def data_lines(lines: DataFrame, header_field: int, label: str) -> DataFrame:
     return norm.where(~is_empty("text") & ~is_header(header_field, label))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "value", compression: str = "none") -> None:
     """Write one text line per row into a new folder of part files.
 
     Fails if ``path`` exists, so a finished result is never overwritten.
+    ``compression`` is a codec of Spark's text files, such as ``gzip``.
     """
-    df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
+    df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path, compression=compression)
 
 
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -89,6 +89,17 @@ def test_join_job(spark, sample_lines):
     assert out[0].startswith("BOI-2018/1/9\t2018/1/9,QX") and out[0].endswith("\t2018/1/9,BOI,1630,-4,2.5")
 
 
+def test_joined_lines_take_little_room(spark, tmp_path):
+    flights = [flight("2018/1/9", path=str(i)) for i in range(100)]
+    weather = [f"2018/1/9,BOI,{i:04},-4,2.5" for i in range(50)]
+    for name, lines in (("flights", flights), ("weather", weather)):
+        landed(spark, lines).write.parquet(f"{tmp_path}/{name}")
+    jobs.run_join_weather(spark, f"{tmp_path}/flights", f"{tmp_path}/weather", f"{tmp_path}/out")
+    out = values(spark.read.text(f"{tmp_path}/out"))
+    assert out == sorted(f"BOI-2018/1/9\t{f}\t{w}" for f in flights for w in weather)
+    assert sum(p.stat().st_size for p in (tmp_path / "out").glob("part-*")) < sum(map(len, out)) / 5
+
+
 def test_job_fails_if_output_exists(spark, sample_lines):
     src = tempfile.mkdtemp(prefix="contrail-test-in-")
     landed(spark, sample_lines).write.parquet(f"{src}/lines")
