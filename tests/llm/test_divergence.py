@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from contrail.llm.divergence import source_divergence
+from contrail.llm.divergence import source_divergence, term_counts
 
 DOCS = "text string, lang string, source string, value int, n int"
 
@@ -46,3 +46,9 @@ def test_equals_a_direct_computation(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert source_divergence(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_sources_of_a_term_meet_in_one_shuffle(spark):
+    docs = spark.createDataFrame([("a b", "en", "x", 1, 1)], DOCS)
+    plan = term_counts(docs).groupBy("lang", "term").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
