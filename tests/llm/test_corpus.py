@@ -275,6 +275,16 @@ def test_words_have_the_ids_of_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_many_texts_are_looked_up_together():
+    words, learned = WordTokens(open(tokenizer_file(), encoding="utf-8").read()), []
+    learn = words._learn
+    words._learn = lambda new: (learned.append(new), learn(new))
+    texts = [f" some Words, {'' if i % 2 else 'more '}" for i in range(1000)] + [None, "", " "]
+    found = list(words.encode(texts))
+    assert [new - {b""} for new in learned] == [{b"some", b"words,", b"more"}]
+    assert len(found) == len(texts) and found[-3:] == [b""] * 3 and len(set(found)) == 3
+
+
 def test_packing_of_odd_rows(spark):
     texts = {1: None, 2: "", 3: "don't <|endoftext|> re,&&& ÉTÉ İ é Σας x \x1c1 word<|endoftext|>", 4: "hello, World. " * 2000, 5: "a" * 3000}
     docs = spark.createDataFrame([(*r, 1) for r in texts.items()], DOCS + ", length int")
