@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contrail.llm import lm_score, queries
 from contrail.llm.common import documents
 from contrail.llm.lm_score import FOLDS, loss_differences, score_documents, words
-from contrail.llm.repeats import find_repeats, run_hashes
+from contrail.llm.repeats import _look_up, different_stretches, find_repeats, run_hashes, with_repeated
 
 DOCS = "doc_id long, text string"
 
@@ -54,6 +54,24 @@ def test_repeats_of_odd_rows(spark, limit):
     assert find_repeats(df.limit(0), 50).count() == 0
 
 
+def test_copies_of_a_stretch_are_looked_up_once(spark):
+    rows = [(1, 7, bytearray([i]), 0, 5, 2) for i in range(9)] + [(1, 8, bytearray([9]), 3, 4, 1)]
+    met = spark.createDataFrame(rows, "digit long, bytes long, blob binary, first int, n int, before int")
+    got = sorted(tuple(r) for r in different_stretches(met, 2).collect())
+    assert got == [(1, 7, 9, bytearray([0]), 0, 5, 2, False), (1, 8, 1, bytearray([9]), 3, 4, 1, False)]
+
+
+def test_each_string_of_a_large_group_is_looked_up_once(spark):
+    # Neighbours share all strings but their first, which is found in one block only.
+    rows = [(1, 1, bytearray([i]), 10 * i, [-1 - i, *range(i // 2 * 5, i // 2 * 5 + 5)]) for i in range(40)]
+    blocks = spark.createDataFrame(rows, "digit long, shared long, blob binary, first int, strings array<long>")
+    for lookup in (1, 7, 1000):
+        pairs = with_repeated(blocks, lookup)
+        assert pairs.count() <= sum(len(r[4]) for r in rows)
+        found = pairs.mapInPandas(_look_up, "blob binary, first int, n int").collect()
+        assert sorted((r.blob[0], r.first + k) for r in found for k in range(r.n)) == [(i, 10 * i + k) for i in range(40) for k in range(1, 6)]
+
+
 def test_run_hashes_depend_on_their_bytes_alone():
     data = np.frombuffer(b"abcdefgh" * 20, np.uint8)
     for size in (1, 5, 32, 40, 41):
