@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm import queries
+from contrail.llm import packing, queries
 from contrail.llm.common import documents, merged_spans
 from contrail.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
 from contrail.llm.language import fit_languages, language_of
@@ -285,6 +285,16 @@ def test_words_of_many_texts_are_looked_up_together():
     assert len(found) == len(texts) and found[-3:] == [b""] * 3 and len(set(found)) == 3
 
 
+def test_words_found_again_are_kept_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 2)
+    words, learned = WordTokens(open(tokenizer_file(), encoding="utf-8").read()), []
+    learn = words._learn
+    words._learn = lambda new: (learned.append(new), learn(new))
+    first, _, again = [list(words.encode([text]))[0] for text in ("often once here", "often now", "often once here")]
+    assert [new - {b""} for new in learned] == [{b"often", b"once", b"here"}, {b"now"}, {b"once", b"here"}]
+    assert first == again and b"once" in words.known
+
+
 def test_packing_of_odd_rows(spark):
     texts = {1: None, 2: "", 3: "don't <|endoftext|> re,&&& ÉTÉ İ é Σας x \x1c1 word<|endoftext|>", 4: "hello, World. " * 2000, 5: "a" * 3000}
     docs = spark.createDataFrame([(*r, 1) for r in texts.items()], DOCS + ", length int")
